@@ -44,7 +44,7 @@ def emp_years(c: Column) -> Column:
 def month_year_date(c: Column, fmt: str = "MMM-yyyy") -> Column:
     """First day of the month of 'Mon-yyyy' text; null when absent or unparsable."""
     t = F.trim(c)
-    return F.when(t.rlike(r"^[A-Za-z]{3}-\d{4}$"), F.try_to_date(t, F.lit(fmt)))
+    return F.when(t.rlike(r"^[A-Za-z]{3}-\d{4}$"), F.try_to_date(t, fmt))
 
 
 def zip3(c: Column) -> Column:
