@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+import pandas as pd
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -52,9 +54,15 @@ def zip3(c: Column) -> Column:
     return F.substring(c, 1, 3)
 
 
+@F.pandas_udf("string")
+def nfkc(s: pd.Series) -> pd.Series:
+    """Unicode NFKC normal form (Spark has no built-in for it); Arrow-batched."""
+    return s.str.normalize("NFKC")
+
+
 def normalize_title(c: Column) -> Column:
     """Unicode NFKC, lower case, runs of white space to one space, trimmed; empty -> null."""
-    t = F.lower(F.normalize(c, F.lit("NFKC")))
+    t = F.lower(nfkc(c))
     t = F.regexp_replace(t, rf"{_SPACE_CLASS}+", " ")
     t = F.trim(t)
     return F.when(t != "", t)
