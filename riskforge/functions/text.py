@@ -8,6 +8,7 @@ import pandas as pd
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # White space including Unicode spaces such as the no-break space.
 _SPACE_CLASS = r"[\s\p{Z}\x{FEFF}]"
@@ -54,7 +55,7 @@ def zip3(c: Column) -> Column:
     return F.substring(c, 1, 3)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def nfkc(s: pd.Series) -> pd.Series:
     """Unicode NFKC normal form (Spark has no built-in for it); Arrow-batched."""
     return s.str.normalize("NFKC")

@@ -108,3 +108,232 @@ def customer_features(spark: SparkSession, root: str, out: str | None = None) ->
             f"feature table has {check['rows']} rows and {check['ids']} ids for {applications} applications"
         )
     return written
+
+
+# Reference SQL (DuckDB, raw tables registered as views under their names):
+# independent statements of what each job returns, used by the tests.
+
+BUREAU_EXPOSURE_SQL = """
+WITH b AS (
+  SELECT *, CASE WHEN isnan(amt_credit_sum_debt) THEN NULL ELSE amt_credit_sum_debt END AS debt,
+            CASE WHEN isnan(amt_credit_sum) THEN NULL ELSE amt_credit_sum END AS credit
+  FROM bureau),
+g AS (
+  SELECT sk_id_curr, credit_currency, count(*) AS credits,
+         count(*) FILTER (WHERE credit_active = 'Active') AS active_credits,
+         count(*) FILTER (WHERE credit_active = 'Closed') AS closed_credits,
+         sum(credit) AS total_credit, sum(debt) AS total_debt,
+         max(credit_day_overdue) AS max_days_overdue,
+         count(*) FILTER (WHERE debt IS NULL) AS unreported_debt
+  FROM b GROUP BY sk_id_curr, credit_currency)
+SELECT sk_id_curr, credit_currency, credits, active_credits, closed_credits, total_credit, total_debt,
+       total_debt / nullif(total_credit, 0) AS debt_ratio, max_days_overdue, unreported_debt
+FROM g
+"""
+
+CREDIT_DELINQUENCY_SQL = """
+WITH d AS (SELECT DISTINCT sk_id_bureau, months_balance, status FROM bureau_balance),
+g AS (
+  SELECT sk_id_bureau, count(DISTINCT months_balance) AS months,
+         count(*) FILTER (WHERE trim(status) IN ('0','1','2','3','4','5')) AS known_months,
+         count(*) FILTER (WHERE trim(status) IN ('1','2','3','4','5')) AS arrears_months,
+         count(*) FILTER (WHERE trim(status) = '0') AS current_months,
+         count(*) FILTER (WHERE trim(status) = 'C') AS closed_months,
+         count(*) FILTER (WHERE trim(status) = 'X') AS unknown_months,
+         max(CASE WHEN trim(status) IN ('0','1','2','3','4','5') THEN CAST(trim(status) AS INTEGER) END) AS worst_level
+  FROM d GROUP BY sk_id_bureau)
+SELECT *, arrears_months / nullif(known_months, 0) AS arrears_share,
+          current_months / nullif(known_months, 0) AS current_share
+FROM g
+"""
+
+CUSTOMER_DELINQUENCY_SQL = """
+WITH c AS (""" + CREDIT_DELINQUENCY_SQL + """),
+j AS (SELECT b.sk_id_curr, c.* EXCLUDE (sk_id_bureau) FROM bureau b LEFT JOIN c USING (sk_id_bureau))
+SELECT sk_id_curr, count(*) AS credits, count(months) AS credits_with_history,
+       CAST(coalesce(sum(known_months), 0) AS BIGINT) AS known_months,
+       CAST(coalesce(sum(arrears_months), 0) AS BIGINT) AS arrears_months,
+       sum(arrears_months) / nullif(sum(known_months), 0) AS arrears_share,
+       max(worst_level) AS worst_level,
+       count(*) FILTER (WHERE arrears_months > 0) AS credits_ever_late
+FROM j GROUP BY sk_id_curr
+"""
+
+STATUS_TRANSITIONS_SQL = """
+WITH d AS (SELECT DISTINCT sk_id_bureau, months_balance, status FROM bureau_balance),
+p AS (SELECT a.status AS from_status, b.status AS to_status
+      FROM d a JOIN d b ON a.sk_id_bureau = b.sk_id_bureau AND b.months_balance = a.months_balance + 1),
+g AS (SELECT from_status, to_status, count(*) AS transitions FROM p GROUP BY ALL)
+SELECT *, transitions / sum(transitions) OVER (PARTITION BY from_status) AS probability FROM g
+"""
+
+APPLICATION_OUTCOMES_SQL = """
+WITH p AS (SELECT *, CASE WHEN isnan(amt_application) THEN NULL ELSE amt_application END AS req,
+                     CASE WHEN isnan(amt_credit) THEN NULL ELSE amt_credit END AS granted
+           FROM previous_application),
+g AS (
+  SELECT sk_id_curr, count(*) AS applications,
+         count(*) FILTER (WHERE name_contract_status = 'Approved') AS approved,
+         count(*) FILTER (WHERE name_contract_status = 'Refused') AS refused,
+         count(*) FILTER (WHERE name_contract_status = 'Canceled') AS canceled,
+         count(*) FILTER (WHERE name_contract_status = 'Unused offer') AS unused,
+         avg(req) AS mean_requested,
+         avg(granted) FILTER (WHERE name_contract_status = 'Approved') AS mean_granted,
+         sum(granted) FILTER (WHERE name_contract_status = 'Approved' AND req > 0)
+           / nullif(sum(req) FILTER (WHERE name_contract_status = 'Approved' AND req > 0), 0) AS granted_ratio
+  FROM p GROUP BY sk_id_curr)
+SELECT sk_id_curr, applications, approved, refused, canceled, unused,
+       approved / applications AS approval_rate, refused / applications AS refusal_rate,
+       canceled / applications AS cancel_rate, mean_requested, mean_granted, granted_ratio
+FROM g
+"""
+
+APPLICATION_CADENCE_SQL = """
+WITH p AS (
+  SELECT sk_id_prev, sk_id_curr, days_decision,
+         CASE WHEN isnan(amt_application) THEN NULL ELSE amt_application END AS amt
+  FROM previous_application),
+w AS (
+  SELECT *, row_number() OVER o AS seq, days_decision - lag(days_decision) OVER o AS gap,
+         amt - lag(amt) OVER o AS amount_change
+  FROM p WINDOW o AS (PARTITION BY sk_id_curr ORDER BY days_decision, sk_id_prev))
+SELECT sk_id_prev, sk_id_curr, CAST(seq AS INTEGER) AS sequence, CAST(gap AS BIGINT) AS days_since_previous,
+       amount_change, avg(gap) OVER (PARTITION BY sk_id_curr) AS mean_gap_days
+FROM w
+"""
+
+PRODUCT_PREFERENCE_SQL = """
+WITH c AS (SELECT sk_id_curr, product_combination AS p, count(*) AS n
+           FROM previous_application WHERE product_combination IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY sk_id_curr ORDER BY n DESC, p) AS rk,
+             count(*) OVER (PARTITION BY sk_id_curr) AS products FROM c),
+cust AS (SELECT DISTINCT sk_id_curr FROM previous_application)
+SELECT cust.sk_id_curr, r.p AS product, coalesce(r.n, 0) AS requests, coalesce(r.products, 0) AS products
+FROM cust LEFT JOIN r ON cust.sk_id_curr = r.sk_id_curr AND r.rk = 1
+"""
+
+CHANNEL_OUTCOMES_SQL = """
+WITH g AS (
+  SELECT channel_type, name_client_type, count(*) AS applications,
+         count(*) FILTER (WHERE name_contract_status = 'Approved') AS approved,
+         count(*) FILTER (WHERE name_contract_status = 'Refused') AS refused
+  FROM previous_application GROUP BY ALL),
+r AS (
+  SELECT channel_type, name_client_type, code_reject_reason AS code, count(*) AS n
+  FROM previous_application WHERE name_contract_status = 'Refused' AND code_reject_reason IS NOT NULL GROUP BY ALL),
+t AS (SELECT *, row_number() OVER (PARTITION BY channel_type, name_client_type ORDER BY n DESC, code) AS rk FROM r)
+SELECT g.channel_type, g.name_client_type, g.applications, g.approved, g.approved / g.applications AS approval_rate,
+       g.refused, t.code AS top_refusal_reason, t.n / nullif(g.refused, 0) AS top_reason_share,
+       g.applications / sum(g.applications) OVER (PARTITION BY g.channel_type) AS channel_share
+FROM g LEFT JOIN t ON g.channel_type IS NOT DISTINCT FROM t.channel_type
+  AND g.name_client_type IS NOT DISTINCT FROM t.name_client_type AND t.rk = 1
+"""
+
+SETTLE_INSTALLMENTS_SQL = """
+WITH p AS (
+  SELECT *, CASE WHEN isnan(amt_payment) THEN NULL ELSE amt_payment END AS paid FROM installments_payments),
+g AS (
+  SELECT sk_id_prev, num_instalment_version, num_instalment_number, max(sk_id_curr) AS sk_id_curr,
+         max(amt_instalment) AS amount_due, max(days_instalment) AS due_day, count(paid) AS payments,
+         coalesce(sum(paid), 0.0) AS total_paid,
+         max(CASE WHEN isnan(days_entry_payment) THEN NULL ELSE days_entry_payment END) AS last_payment_day
+  FROM p GROUP BY sk_id_prev, num_instalment_version, num_instalment_number)
+SELECT *, CASE WHEN payments > 0 THEN last_payment_day - due_day END AS days_late,
+       CASE WHEN payments = 0 THEN 'unpaid'
+            WHEN round(total_paid, 3) < round(amount_due, 3) THEN 'partial'
+            WHEN round(total_paid, 3) = round(amount_due, 3) THEN 'full' ELSE 'over' END AS state
+FROM g
+"""
+
+PAYMENT_BEHAVIOR_SQL = """
+WITH s AS (""" + SETTLE_INSTALLMENTS_SQL + """),
+g AS (
+  SELECT sk_id_curr, count(*) AS instalments, count(*) FILTER (WHERE state = 'unpaid') AS unpaid,
+         sum(total_paid) AS total_paid,
+         avg(days_late) FILTER (WHERE state <> 'unpaid') AS mean_days_late,
+         max(days_late) FILTER (WHERE state <> 'unpaid') AS worst_days_late,
+         count(*) FILTER (WHERE state <> 'unpaid' AND days_late > 0) AS late,
+         count(*) FILTER (WHERE state <> 'unpaid' AND days_late <= 0) AS on_time,
+         count(*) FILTER (WHERE state = 'partial') AS short
+  FROM s GROUP BY sk_id_curr)
+SELECT sk_id_curr, instalments, instalments - unpaid AS paid, unpaid, total_paid,
+       total_paid / nullif(instalments - unpaid, 0) AS mean_paid,
+       mean_days_late, worst_days_late,
+       late / nullif(instalments - unpaid, 0) AS late_share,
+       on_time / nullif(instalments - unpaid, 0) AS on_time_share,
+       short / nullif(instalments - unpaid, 0) AS short_share
+FROM g
+"""
+
+CARD_UTILIZATION_SQL = """
+SELECT sk_id_curr, count(*) AS months,
+       avg(amt_balance / amt_credit_limit_actual) FILTER (WHERE amt_credit_limit_actual > 0) AS mean_utilization,
+       avg(amt_balance) AS mean_balance, max(amt_total_receivable) AS peak_receivable,
+       sum(amt_payment_total_current) / nullif(sum(amt_inst_min_regularity), 0) AS payment_ratio,
+       count(*) FILTER (WHERE sk_dpd > 0) / count(*) AS past_due_share
+FROM credit_card_balance GROUP BY sk_id_curr
+"""
+
+CARD_DRAWING_MIX_SQL = """
+SELECT sk_id_curr, sum(amt_drawings_current) AS total_drawings,
+       sum(amt_drawings_atm_current) / nullif(sum(amt_drawings_current), 0) AS atm_share,
+       sum(amt_drawings_pos_current) / nullif(sum(amt_drawings_current), 0) AS pos_share,
+       sum(amt_drawings_other_current) / nullif(sum(amt_drawings_current), 0) AS other_share,
+       count(*) FILTER (WHERE amt_drawings_atm_current IS NULL AND amt_drawings_pos_current IS NULL
+                        AND amt_drawings_other_current IS NULL) AS months_without_split
+FROM credit_card_balance GROUP BY sk_id_curr
+"""
+
+MONTHLY_TREND_SQL = """
+WITH b AS (SELECT sk_id_prev, months_balance, max(amt_balance) AS value FROM credit_card_balance GROUP BY ALL),
+s AS (SELECT sk_id_prev, CASE WHEN count(DISTINCT months_balance) >= 2
+                              THEN regr_slope(value, months_balance) END AS slope
+      FROM b WHERE value IS NOT NULL GROUP BY sk_id_prev)
+SELECT b.sk_id_prev, b.months_balance, b.value,
+       (SELECT avg(x.value) FROM b x WHERE x.sk_id_prev = b.sk_id_prev
+          AND x.months_balance BETWEEN b.months_balance - 2 AND b.months_balance) AS moving_mean,
+       b.value - (SELECT x.value FROM b x WHERE x.sk_id_prev = b.sk_id_prev
+          AND x.months_balance = b.months_balance - 1) AS change,
+       s.slope
+FROM b LEFT JOIN s USING (sk_id_prev)
+"""
+
+POS_PROGRESS_SQL = """
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY sk_id_prev ORDER BY months_balance DESC) AS rk FROM pos_cash_balance),
+l AS (
+  SELECT sk_id_prev, sk_id_curr, cnt_instalment AS term, cnt_instalment_future AS lft,
+         name_contract_status AS status, sk_dpd AS dpd
+  FROM r WHERE rk = 1)
+SELECT sk_id_curr, count(*) AS loans,
+       avg(CASE WHEN term <> 0 THEN 1 - lft / term END) AS mean_progress, avg(lft) AS mean_remaining,
+       count(*) FILTER (WHERE status = 'Active') AS active_loans,
+       count(*) FILTER (WHERE status = 'Completed') AS completed_loans,
+       count(*) FILTER (WHERE dpd > 0) / count(*) AS late_share
+FROM l GROUP BY sk_id_curr
+"""
+
+RISK_BY_CONTRACT_STATUS_SQL = """
+SELECT 'pos_cash_balance' AS table_name, name_contract_status, count(*) AS rows, avg(sk_dpd) AS mean_dpd,
+       max(sk_dpd) AS max_dpd, avg(sk_dpd_def) AS mean_dpd_def, max(sk_dpd_def) AS max_dpd_def,
+       count(*) FILTER (WHERE sk_dpd > 0) / count(*) AS dpd_share,
+       count(*) FILTER (WHERE sk_dpd_def > 0) / count(*) AS dpd_def_share
+FROM pos_cash_balance GROUP BY name_contract_status
+UNION ALL
+SELECT 'credit_card_balance', name_contract_status, count(*), avg(sk_dpd), max(sk_dpd), avg(sk_dpd_def),
+       max(sk_dpd_def), count(*) FILTER (WHERE sk_dpd > 0) / count(*),
+       count(*) FILTER (WHERE sk_dpd_def > 0) / count(*)
+FROM credit_card_balance GROUP BY name_contract_status
+"""
+
+EXPOSURE_BY_PRODUCT_SQL = """
+SELECT CASE GROUPING(credit_type, credit_active) WHEN 0 THEN 'type_state' WHEN 1 THEN 'type'
+            WHEN 2 THEN 'state' ELSE 'currency' END AS level,
+       credit_currency, credit_type, credit_active, count(*) AS credits,
+       sum(CASE WHEN isnan(amt_credit_sum) THEN NULL ELSE amt_credit_sum END) AS total_credit,
+       sum(CASE WHEN isnan(amt_credit_sum_debt) THEN NULL ELSE amt_credit_sum_debt END) AS total_debt,
+       count(*) FILTER (WHERE credit_active = 'Active') / count(*) AS active_share
+FROM bureau
+GROUP BY GROUPING SETS ((credit_currency, credit_type, credit_active), (credit_currency, credit_type),
+                        (credit_currency, credit_active), (credit_currency))
+"""

@@ -31,17 +31,16 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for written tables: the session's checkpoint folder.
 
     On a cluster this is the shared location named by ``spark.checkpoint.dir``
-    (or set with ``SparkContext.setCheckpointDir``); it is never a machine-local
-    temporary folder.
+    (or set with ``SparkContext.setCheckpointDir``).  When neither is set, a
+    folder under the SQL warehouse (also shared storage on a cluster) is used
+    and registered as the checkpoint folder.
     """
     sc = spark.sparkContext
-    path = sc.getCheckpointDir()
+    path = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not path:
-        path = sc.getConf().get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError(
-            "set spark.checkpoint.dir (a shared folder) before running jobs that write tables"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        path = f"{warehouse}/riskforge_work"
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
