@@ -78,3 +78,162 @@ def rejected_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def application_trend(spark: SparkSession, root: str) -> DataFrame:
     return L.application_trend(_apps(spark, root))
+
+
+# Reference SQL (DuckDB, raw tables registered as views under their names).
+
+_LOANS = "(SELECT * FROM accepted WHERE loan_amnt IS NOT NULL)"
+_BAD = "('Charged Off', 'Default', 'Policy exception. Status:Charged Off')"
+_FINAL = "('Charged Off', 'Default', 'Policy exception. Status:Charged Off', 'Fully Paid', 'Policy exception. Status:Fully Paid')"
+
+DEFAULT_RATE_BY_SEGMENT_SQL = f"""
+WITH g AS (
+  SELECT CASE GROUPING(grade, purpose) WHEN 1 THEN 'grade' WHEN 2 THEN 'purpose' ELSE 'all' END AS level,
+         grade, purpose, count(*) AS loans, avg(funded_amnt) AS mean_funded,
+         count(*) FILTER (WHERE loan_status IN {_FINAL}) AS final_loans,
+         count(*) FILTER (WHERE loan_status IN {_BAD}) AS bad_loans
+  FROM {_LOANS} GROUP BY GROUPING SETS ((grade), (purpose), ()))
+SELECT *, bad_loans / nullif(final_loans, 0) AS default_rate FROM g
+"""
+
+FUNDING_GAP_SQL = f"""
+WITH g AS (
+  SELECT CASE GROUPING(grade) WHEN 0 THEN 'grade' ELSE 'all' END AS level, grade, count(*) AS loans,
+         sum(loan_amnt) AS requested, sum(funded_amnt) AS funded, sum(funded_amnt_inv) AS funded_by_investors,
+         count(*) FILTER (WHERE funded_amnt < loan_amnt) AS underfunded_loans
+  FROM {_LOANS} GROUP BY GROUPING SETS ((grade), ()))
+SELECT level, grade, loans, requested, funded, funded_by_investors, funded / nullif(requested, 0) AS funding_ratio,
+       funded_by_investors / nullif(funded, 0) AS investor_ratio, underfunded_loans
+FROM g
+"""
+
+PRICING_BY_GRADE_SQL = f"""
+SELECT CASE GROUPING(grade, sub_grade) WHEN 0 THEN 'sub_grade' WHEN 1 THEN 'grade' ELSE 'all' END AS level,
+       grade, sub_grade, count(*) AS loans, avg(int_rate) AS mean_rate,
+       sum(int_rate * funded_amnt) / nullif(sum(funded_amnt), 0) AS weighted_rate,
+       min(int_rate) AS min_rate, max(int_rate) AS max_rate
+FROM {_LOANS} GROUP BY ROLLUP (grade, sub_grade)
+"""
+
+HISTORY_BY_GRADE_SQL = f"""
+SELECT grade, count(*) AS loans, avg((fico_range_low + fico_range_high) / 2) AS mean_fico,
+       avg(delinq_2yrs) AS mean_delinq_2yrs, avg(pub_rec) AS mean_pub_rec, avg(inq_last_6mths) AS mean_inq_last_6mths,
+       count(*) FILTER (WHERE delinq_2yrs > 0) / nullif(count(delinq_2yrs), 0) AS share_with_delinq
+FROM {_LOANS} GROUP BY grade
+"""
+
+TERM_RATE_RISK_SQL = f"""
+WITH l AS (
+  SELECT TRY_CAST(nullif(regexp_extract(trim(term), '^(\\d+)( +months?)?$', 1), '') AS INTEGER) AS term_months,
+         CASE WHEN int_rate IS NULL THEN NULL WHEN int_rate < 10 THEN '<10' WHEN int_rate < 15 THEN '10-15'
+              WHEN int_rate < 20 THEN '15-20' WHEN int_rate < 25 THEN '20-25' ELSE '>=25' END AS rate_band,
+         loan_status
+  FROM {_LOANS}),
+g AS (
+  SELECT CASE GROUPING(term_months, rate_band) WHEN 0 THEN 'term_band' WHEN 1 THEN 'term' WHEN 2 THEN 'band' ELSE 'all' END AS level,
+         term_months, rate_band, count(*) AS loans,
+         count(*) FILTER (WHERE loan_status IN {_FINAL}) AS final_loans,
+         count(*) FILTER (WHERE loan_status IN {_BAD}) AS bad_loans
+  FROM l GROUP BY CUBE (term_months, rate_band))
+SELECT *, bad_loans / nullif(final_loans, 0) AS default_rate FROM g
+"""
+
+RECOVERY_EFFECTIVENESS_SQL = f"""
+WITH l AS (SELECT coalesce(settlement_status, 'none') AS s, * FROM {_LOANS}
+           WHERE loan_status IN ('Charged Off', 'Policy exception. Status:Charged Off')),
+g AS (
+  SELECT CASE GROUPING(s) WHEN 1 THEN 'all' ELSE s END AS settlement_status, count(*) AS loans,
+         sum(funded_amnt - total_rec_prncp) AS unpaid_principal, sum(recoveries) AS recoveries,
+         sum(collection_recovery_fee) AS fees, count(*) FILTER (WHERE recoveries > 0) AS loans_with_recovery
+  FROM l GROUP BY GROUPING SETS ((s), ()))
+SELECT settlement_status, loans, unpaid_principal, recoveries, fees, recoveries - fees AS net_recoveries,
+       (recoveries - fees) / nullif(unpaid_principal, 0) AS recovery_rate, loans_with_recovery
+FROM g
+"""
+
+PORTFOLIO_RETURN_SQL = f"""
+WITH g AS (
+  SELECT CASE GROUPING(grade) WHEN 0 THEN 'grade' ELSE 'all' END AS level, grade,
+         sum(funded_amnt) AS funded, sum(total_pymnt) AS received, sum(total_rec_int) AS interest,
+         sum(total_rec_prncp) AS principal, sum(recoveries) AS recoveries
+  FROM {_LOANS} GROUP BY GROUPING SETS ((grade), ()))
+SELECT *, received / nullif(funded, 0) AS return_ratio, interest / nullif(funded, 0) AS interest_ratio,
+       principal / nullif(funded, 0) AS principal_ratio
+FROM g
+"""
+
+VINTAGE_PERFORMANCE_SQL = f"""
+WITH l AS (
+  SELECT CAST(try_strptime(trim(issue_d), '%b-%Y') AS DATE) AS cohort,
+         CAST(try_strptime(trim(last_pymnt_d), '%b-%Y') AS DATE) AS last, loan_status
+  FROM {_LOANS}),
+m AS (
+  SELECT cohort, CASE WHEN last IS NULL OR datediff('month', cohort, last) < 0 THEN 0
+                      ELSE datediff('month', cohort, last) END AS mob, loan_status
+  FROM l WHERE cohort IS NOT NULL),
+g AS (SELECT cohort, mob, count(*) AS n, count(*) FILTER (WHERE loan_status IN {_BAD}) AS defaults_at_mob
+      FROM m GROUP BY ALL)
+SELECT cohort, CAST(mob AS INTEGER) AS mob, sum(n) OVER (PARTITION BY cohort) AS cohort_loans, defaults_at_mob,
+       sum(defaults_at_mob) OVER (PARTITION BY cohort ORDER BY mob) AS cumulative_defaults,
+       sum(defaults_at_mob) OVER (PARTITION BY cohort ORDER BY mob) / sum(n) OVER (PARTITION BY cohort) AS cumulative_default_rate
+FROM g
+"""
+
+UNIFIED_APPLICATIONS_SQL = f"""
+SELECT true AS approved, loan_amnt AS amount, CAST(try_strptime(trim(issue_d), '%b-%Y') AS DATE) AS app_date,
+       (fico_range_low + fico_range_high) / 2 AS score, dti, trim(addr_state) AS state, substr(zip_code, 1, 3) AS zip3,
+       CASE WHEN trim(emp_length) = '< 1 year' THEN 0
+            ELSE TRY_CAST(nullif(regexp_extract(trim(emp_length), '^(\\d+)\\+? +years?$', 1), '') AS INTEGER) END AS emp_years
+FROM {_LOANS}
+UNION ALL
+SELECT false, amount_requested, TRY_CAST(trim(application_date) AS DATE), risk_score,
+       TRY_CAST(nullif(regexp_extract(trim(debt_to_income_ratio), '^([+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?)\\s*%?$', 1), '') AS DOUBLE),
+       trim(state), substr(zip_code, 1, 3),
+       CASE WHEN trim(employment_length) = '< 1 year' THEN 0
+            ELSE TRY_CAST(nullif(regexp_extract(trim(employment_length), '^(\\d+)\\+? +years?$', 1), '') AS INTEGER) END
+FROM rejected
+"""
+
+REJECTION_RATES_SQL = f"""
+WITH a AS ({UNIFIED_APPLICATIONS_SQL}),
+d AS (
+  SELECT 'dti_band' AS dimension,
+         CASE WHEN dti IS NULL THEN 'unknown' WHEN dti < 10 THEN '<10' WHEN dti < 20 THEN '10-20'
+              WHEN dti < 30 THEN '20-30' WHEN dti < 40 THEN '30-40' ELSE '>=40' END AS band, approved FROM a
+  UNION ALL SELECT 'emp_years', coalesce(CAST(emp_years AS VARCHAR), 'unknown'), approved FROM a
+  UNION ALL SELECT 'state', coalesce(state, 'unknown'), approved FROM a)
+SELECT dimension, band, count(*) AS applications, count(*) FILTER (WHERE NOT approved) AS rejected,
+       count(*) FILTER (WHERE NOT approved) / count(*) AS rejection_rate
+FROM d GROUP BY ALL
+"""
+
+SCORE_COMPARISON_SQL = f"""
+WITH a AS ({UNIFIED_APPLICATIONS_SQL})
+SELECT approved, count(*) AS applications, count(score) AS with_score, count(score) / count(*) AS coverage,
+       min(score) AS min_score, quantile_cont(score, 0.25) AS p25, quantile_cont(score, 0.5) AS median,
+       quantile_cont(score, 0.75) AS p75, max(score) AS max_score, avg(score) AS mean_score
+FROM a GROUP BY approved
+"""
+
+APPLICATION_TREND_SQL = f"""
+WITH a AS ({UNIFIED_APPLICATIONS_SQL}),
+m AS (SELECT CAST(date_trunc('month', app_date) AS DATE) AS month, approved, count(*) AS applications,
+             sum(amount) AS total_amount, avg(score) AS mean_score
+      FROM a WHERE app_date IS NOT NULL GROUP BY ALL)
+SELECT m.*, m.applications / p.applications - 1 AS yoy_change
+FROM m LEFT JOIN m p ON p.approved = m.approved AND p.month = CAST(m.month - INTERVAL 12 MONTH AS DATE)
+"""
+
+GEOGRAPHIC_PERFORMANCE_SQL = f"""
+WITH acc AS (
+  SELECT CASE GROUPING(addr_state, z) WHEN 0 THEN 'zip' WHEN 1 THEN 'state' ELSE 'all' END AS level,
+         addr_state AS state, z AS zip3, count(*) AS records, sum(funded_amnt) AS total_amount, avg(funded_amnt) AS mean_amount,
+         count(*) FILTER (WHERE loan_status IN {_BAD}) / nullif(count(*) FILTER (WHERE loan_status IN {_FINAL}), 0) AS default_rate
+  FROM (SELECT *, substr(zip_code, 1, 3) AS z FROM {_LOANS}) GROUP BY ROLLUP (addr_state, z)),
+rej AS (
+  SELECT CASE GROUPING(state, z) WHEN 0 THEN 'zip' WHEN 1 THEN 'state' ELSE 'all' END AS level,
+         state, z AS zip3, count(*) AS records, sum(amount_requested) AS total_amount, avg(amount_requested) AS mean_amount,
+         CAST(NULL AS DOUBLE) AS default_rate
+  FROM (SELECT *, substr(zip_code, 1, 3) AS z FROM rejected) GROUP BY ROLLUP (state, z))
+SELECT 'accepted' AS table_name, * FROM acc UNION ALL SELECT 'rejected', * FROM rej
+"""
