@@ -10,8 +10,6 @@ or as windows over bounded groups, never as a window over a whole customer.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, LongType, StringType
+from pyspark.sql.types import DoubleType, FloatType, StringType
 
 from riskforge.functions.codes import arrears_level, status_state
 from riskforge.functions.missing import nan_to_null
@@ -161,17 +161,18 @@ def _silver_column(name: str, dtype, table: str):
     return c.alias(out)
 
 
-def _silver_table(bronze: DataFrame, table: str) -> tuple[DataFrame, Observation, Observation]:
-    """Silver frame for one lender table, with observations of what the steps changed."""
+def _silver_table(bronze: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
+    """(Silver frame, one-row counts of placeholders and NaN nulled) for one lender table.
+
+    Exact repeats are removed from the raw rows first, so rows that differ only
+    by a placeholder are never merged.
+    """
     text = [f.name for f in bronze.schema.fields if isinstance(f.dataType, StringType)]
     floats = [f.name for f in bronze.schema.fields if isinstance(f.dataType, (DoubleType, FloatType))]
-    before, after = Observation(f"{table}_in"), Observation(f"{table}_out")
-    observed = bronze.observe(before, F.count(F.lit(1)).alias("rows_in"))
-    deduped = observed.distinct()
+    deduped = bronze.distinct()
     placeholders = sum((F.count_if(F.trim(qcol(c)).isin(*PLACEHOLDER_TOKENS)) for c in text), F.lit(0))
     nans = sum((F.count_if(F.isnan(qcol(c))) for c in floats), F.lit(0))
-    deduped = deduped.observe(
-        after,
+    counts = deduped.agg(
         F.count(F.lit(1)).alias("rows_out"),
         placeholders.cast("bigint").alias("placeholders_nulled"),
         nans.cast("bigint").alias("nan_nulled"),
@@ -179,22 +180,25 @@ def _silver_table(bronze: DataFrame, table: str) -> tuple[DataFrame, Observation
     silver = deduped.select(*[_silver_column(f.name, f.dataType, table) for f in bronze.schema.fields])
     if table == "bureau_balance":
         silver = silver.select("*", status_state(F.col("status")).alias("status_state"), arrears_level(F.col("status")).alias("arrears_level"))
-    return silver, before, after
+    return silver, counts
 
 
 def silver_lender_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the seven Silver lender tables and report rows in/out, duplicates, placeholders and NaN nulled.
 
-    The counts are observed while each table is written, so every table is
-    read once.
+    The deduplicated rows are cached while they are both counted and written.
     """
     base = out or run_dir(spark, "silver_lender_tables")
     rows = []
     for t in LENDER_TABLES:
-        silver, before, after = _silver_table(read_table(spark, root, t), t)
+        bronze = read_table(spark, root, t)
+        silver, counts = _silver_table(bronze, t)
+        silver.cache()
         silver.write.mode("overwrite").parquet(f"{base}/{t}")
-        a, b = before.get, after.get
-        rows.append((t, a["rows_in"], b["rows_out"], a["rows_in"] - b["rows_out"], b["placeholders_nulled"], b["nan_nulled"]))
+        c = counts.first()
+        silver.unpersist()
+        rows_in = bronze.count()
+        rows.append((t, rows_in, c["rows_out"], rows_in - c["rows_out"], c["placeholders_nulled"], c["nan_nulled"]))
     return parameter_table(
         spark,
         rows,
@@ -244,3 +248,76 @@ def silver_rejected_loans(spark: SparkSession, root: str, out: str | None = None
     ).withColumn("application_year", F.year("application_date"))
     typed.write.mode("overwrite").partitionBy("application_year").parquet(f"{base}/rejected")
     return spark.read.parquet(f"{base}/rejected").drop("application_year")
+
+
+# Reference SQL (DuckDB, raw tables registered as views under their names).
+
+PARSE_PERCENT_SQL = """
+SELECT debt_to_income_ratio AS dti_text,
+       TRY_CAST(nullif(regexp_extract(trim(debt_to_income_ratio), '^([+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?)\\s*%?$', 1), '') AS DOUBLE) AS dti,
+       count(*) AS rows
+FROM rejected GROUP BY debt_to_income_ratio
+"""
+
+TYPE_LOAN_FIELDS_SQL = """
+SELECT id,
+       TRY_CAST(nullif(regexp_extract(trim(term), '^(\\d+)( +months?)?$', 1), '') AS INTEGER) AS term_months,
+       CASE WHEN trim(emp_length) = '< 1 year' THEN 0
+            ELSE TRY_CAST(nullif(regexp_extract(trim(emp_length), '^(\\d+)\\+? +years?$', 1), '') AS INTEGER) END AS emp_years,
+       CAST(try_strptime(trim(issue_d), '%b-%Y') AS DATE) AS issue_date,
+       CAST(try_strptime(trim(earliest_cr_line), '%b-%Y') AS DATE) AS earliest_cr_line_date,
+       CAST(try_strptime(trim(last_pymnt_d), '%b-%Y') AS DATE) AS last_pymnt_date
+FROM accepted
+"""
+
+NULL_PLACEHOLDERS_SQL = """
+SELECT sk_id_prev,
+       CASE WHEN name_contract_type = 'XNA' THEN NULL ELSE name_contract_type END AS name_contract_type,
+       CASE WHEN name_client_type = 'XNA' THEN NULL ELSE name_client_type END AS name_client_type,
+       CASE WHEN name_portfolio = 'XNA' THEN NULL ELSE name_portfolio END AS name_portfolio,
+       CASE WHEN name_payment_type = 'XNA' THEN NULL ELSE name_payment_type END AS name_payment_type,
+       CASE WHEN code_reject_reason = 'XNA' THEN NULL ELSE code_reject_reason END AS code_reject_reason
+FROM previous_application
+"""
+
+DEDUPLICATE_SQL = """
+SELECT sk_id_bureau, months_balance, min(status) AS status FROM bureau_balance GROUP BY sk_id_bureau, months_balance
+"""
+
+CLASSIFY_NULLS_SQL = """
+SELECT 'bureau' AS table_name, 'days_enddate_fact' AS column_name, count(*) AS rows,
+       count(*) FILTER (WHERE days_enddate_fact IS NULL OR isnan(days_enddate_fact)) AS null_total,
+       count(*) FILTER (WHERE (days_enddate_fact IS NULL OR isnan(days_enddate_fact)) AND NOT coalesce(credit_active <> 'Active', false)) AS not_applicable,
+       count(*) FILTER (WHERE (days_enddate_fact IS NULL OR isnan(days_enddate_fact)) AND coalesce(credit_active <> 'Active', false)) AS real_gaps,
+       count(*) FILTER (WHERE NOT (days_enddate_fact IS NULL OR isnan(days_enddate_fact)) AND NOT coalesce(credit_active <> 'Active', false)) AS filled_not_applicable
+FROM bureau
+UNION ALL
+SELECT 'application_train', 'own_car_age', count(*),
+       count(*) FILTER (WHERE own_car_age IS NULL OR isnan(own_car_age)),
+       count(*) FILTER (WHERE (own_car_age IS NULL OR isnan(own_car_age)) AND NOT coalesce(flag_own_car = 'Y', false)),
+       count(*) FILTER (WHERE (own_car_age IS NULL OR isnan(own_car_age)) AND coalesce(flag_own_car = 'Y', false)),
+       count(*) FILTER (WHERE NOT (own_car_age IS NULL OR isnan(own_car_age)) AND NOT coalesce(flag_own_car = 'Y', false))
+FROM application_train
+UNION ALL
+SELECT 'application_train', 'days_employed', count(*),
+       count(*) FILTER (WHERE days_employed IS NULL OR isnan(days_employed)),
+       count(*) FILTER (WHERE (days_employed IS NULL OR isnan(days_employed)) AND NOT coalesce(name_income_type NOT IN ('Pensioner', 'Unemployed'), false)),
+       count(*) FILTER (WHERE (days_employed IS NULL OR isnan(days_employed)) AND coalesce(name_income_type NOT IN ('Pensioner', 'Unemployed'), false)),
+       count(*) FILTER (WHERE NOT (days_employed IS NULL OR isnan(days_employed)) AND NOT coalesce(name_income_type NOT IN ('Pensioner', 'Unemployed'), false))
+FROM application_train
+UNION ALL
+SELECT 'previous_application', 'amt_down_payment', count(*),
+       count(*) FILTER (WHERE amt_down_payment IS NULL OR isnan(amt_down_payment)),
+       count(*) FILTER (WHERE (amt_down_payment IS NULL OR isnan(amt_down_payment)) AND NOT coalesce(name_contract_type = 'Consumer loans', false)),
+       count(*) FILTER (WHERE (amt_down_payment IS NULL OR isnan(amt_down_payment)) AND coalesce(name_contract_type = 'Consumer loans', false)),
+       count(*) FILTER (WHERE NOT (amt_down_payment IS NULL OR isnan(amt_down_payment)) AND NOT coalesce(name_contract_type = 'Consumer loans', false))
+FROM previous_application
+"""
+
+NORMALIZE_STATUS_SQL = """
+SELECT sk_id_bureau, months_balance, status,
+       CASE WHEN status IS NULL THEN NULL WHEN trim(status) = 'C' THEN 'closed' WHEN trim(status) = 'X' THEN 'unknown'
+            WHEN trim(status) = '0' THEN 'current' WHEN trim(status) IN ('1','2','3','4','5') THEN 'arrears' ELSE 'invalid' END AS status_state,
+       CASE WHEN trim(status) IN ('0','1','2','3','4','5') THEN CAST(trim(status) AS INTEGER) END AS arrears_level
+FROM bureau_balance
+"""

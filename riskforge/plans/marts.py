@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskforge.operators import marts as D
@@ -34,13 +34,12 @@ def build_facts(spark: SparkSession, root: str, out: str | None = None) -> DataF
     tables = _tables(spark, root)
     rows = []
     for name, df in D.build_facts(tables).items():
-        seen = Observation(name)
-        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(f"{base}/{name}")
+        df.write.mode("overwrite").parquet(f"{base}/{name}")
         source_name = D.FACT_SOURCES[name]
         source = tables[source_name]
         if source_name == "accepted":
             source = source.where(F.col("loan_amnt").isNotNull())
         n_source = source.count()
-        n_fact = int(seen.get["rows"])
+        n_fact = spark.read.parquet(f"{base}/{name}").count()
         rows.append((name, source_name, n_source, n_fact, n_source == n_fact))
     return parameter_table(spark, rows, "fact string, source_table string, source_rows bigint, fact_rows bigint, grain_kept boolean")

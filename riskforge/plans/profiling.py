@@ -147,3 +147,55 @@ def table_profile(spark: SparkSession, root: str) -> DataFrame:
     """Full profile of the bureau credits with their candidate keys."""
     keys = [["sk_id_bureau"], ["sk_id_curr"], ["sk_id_curr", "sk_id_bureau"]]
     return P.table_profile(read_table(spark, root, "bureau"), keys)
+
+
+# Reference SQL (DuckDB, raw tables registered as views under their names).
+
+DUPLICATE_ROWS_SQL = """
+WITH d AS (SELECT *, count(*) AS n FROM rejected GROUP BY ALL)
+SELECT CAST(coalesce(sum(n), 0) AS BIGINT) AS rows, count(*) AS distinct_rows,
+       CAST(coalesce(sum(n), 0) AS BIGINT) - count(*) AS duplicate_rows,
+       (coalesce(sum(n), 0) - count(*)) * 100.0 / nullif(coalesce(sum(n), 0), 0) AS duplicate_pct
+FROM d
+"""
+
+ROWS_PER_PARENT_SQL = "\nUNION ALL".join(
+    f"""
+SELECT '{t}' AS table_name, '{fk}' AS fk_column, count(*) AS rows, count(DISTINCT {fk}) AS parents,
+       count(*) / nullif(count(DISTINCT {fk}), 0) AS rows_per_parent FROM {t}"""
+    for t, fk in CHILD_FOREIGN_KEYS
+)
+
+VALUE_SHARES_SQL = "\nUNION ALL".join(
+    f"""
+SELECT '{t}' AS table_name, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, count(*) AS count,
+       round_even(count(*) * 100.0 / sum(count(*)) OVER (), 2) AS pct,
+       count(*) * 100.0 / sum(count(*)) OVER () AS pct_exact
+FROM {t} WHERE {c} IS NOT NULL GROUP BY {c}"""
+    for t, c in STATUS_COLUMNS
+)
+
+PREVIEW_ROWS_SQL = f"""
+SELECT {", ".join(BUREAU_PREVIEW_COLUMNS)} FROM bureau ORDER BY sk_id_bureau LIMIT 5
+"""
+
+KEY_PROFILE_SQL = """
+WITH k AS (
+  SELECT 'sk_id_bureau' AS key_columns, count(*) AS rows,
+         (SELECT count(*) FROM (SELECT DISTINCT sk_id_bureau FROM bureau_balance)) AS "distinct",
+         count(*) FILTER (WHERE sk_id_bureau IS NULL) AS null_rows
+  FROM bureau_balance
+  UNION ALL
+  SELECT 'sk_id_bureau,months_balance', count(*),
+         (SELECT count(*) FROM (SELECT DISTINCT sk_id_bureau, months_balance FROM bureau_balance)),
+         count(*) FILTER (WHERE sk_id_bureau IS NULL OR months_balance IS NULL)
+  FROM bureau_balance
+  UNION ALL
+  SELECT 'sk_id_bureau,months_balance,status', count(*),
+         (SELECT count(*) FROM (SELECT DISTINCT sk_id_bureau, months_balance, status FROM bureau_balance)),
+         count(*) FILTER (WHERE sk_id_bureau IS NULL OR months_balance IS NULL OR status IS NULL)
+  FROM bureau_balance)
+SELECT key_columns, rows, "distinct", rows - "distinct" AS duplicates, null_rows,
+       rows = "distinct" AND null_rows = 0 AS is_key
+FROM k
+"""

@@ -150,3 +150,64 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
     path = f"{run_dir(spark, 'quality_report')}/report"
     _union(rows).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# Reference SQL (DuckDB, raw tables registered as views under their names).
+
+
+def _references_sql(child: str, fk: str, parent: str) -> str:
+    return f"""
+SELECT '{child}' AS child, '{fk}' AS fk, '{parent}' AS parent,
+  (SELECT count(*) FROM {child} c WHERE c.{fk} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{fk} = c.{fk})) AS orphan_rows,
+  (SELECT count(DISTINCT c.{fk}) FROM {child} c WHERE c.{fk} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{fk} = c.{fk})) AS orphan_keys,
+  (SELECT count(*) FROM {parent} p WHERE p.{fk} IS NULL OR NOT EXISTS (SELECT 1 FROM {child} c WHERE c.{fk} = p.{fk})) AS childless_parents,
+  (SELECT count(*) FROM {child} c WHERE c.{fk} IS NULL) AS null_fk_rows"""
+
+
+CHECK_REFERENCES_SQL = "\nUNION ALL".join(_references_sql(c, fk, p) for c, fk, p in RELATIONS)
+
+
+def _continuity_sql(table: str, entity: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, {entity} AS entity_id, count(DISTINCT months_balance) AS months,
+       min(months_balance) AS first_month, max(months_balance) AS last_month,
+       max(months_balance) - min(months_balance) + 1 - count(DISTINCT months_balance) AS missing_months,
+       (SELECT count(*) FROM (SELECT DISTINCT months_balance AS m FROM {table} x
+                              WHERE x.{entity} = t.{entity} AND x.months_balance IS NOT NULL) d
+         WHERE d.m < max(t.months_balance) AND NOT EXISTS (
+           SELECT 1 FROM {table} y WHERE y.{entity} = t.{entity} AND y.months_balance = d.m + 1)) AS gaps,
+       count(months_balance) - count(DISTINCT months_balance) AS repeated_rows,
+       count(*) - count(months_balance) AS null_month_rows
+FROM {table} t GROUP BY {entity}"""
+
+
+CHECK_MONTH_CONTINUITY_SQL = "\nUNION ALL".join(_continuity_sql(t, e) for t, e in PANELS)
+
+DUPLICATE_IMPACT_SQL = """
+WITH d AS (SELECT *, count(*) AS n FROM rejected GROUP BY ALL)
+SELECT CASE GROUPING(state) WHEN 1 THEN 'all' ELSE 'state' END AS scope, state,
+       sum(n) AS rows, count(*) AS distinct_rows, sum(n) - count(*) AS duplicate_rows,
+       sum(amount_requested * n) AS amount_total, sum(amount_requested) AS amount_dedup,
+       sum(amount_requested * n) - sum(amount_requested) AS amount_inflation
+FROM d GROUP BY GROUPING SETS ((state), ())
+"""
+
+CHECK_FRESHNESS_SQL = """
+WITH r AS (SELECT 'rejected' AS table_name, max(TRY_CAST(trim(application_date) AS DATE)) AS newest_date FROM rejected
+           UNION ALL
+           SELECT 'accepted', max(CAST(try_strptime(trim(issue_d), '%b-%Y') AS DATE)) FROM accepted)
+SELECT table_name, newest_date, CAST(DATE '2019-01-31' - newest_date AS INTEGER) AS age_days,
+       coalesce(DATE '2019-01-31' - newest_date <= 45, false) AS fresh
+FROM r
+"""
+
+CHECK_RULES_SQL = """
+SELECT 'R1' AS rule_id, 'bureau' AS table_name, count(*) AS checked, count(*) FILTER (WHERE sk_id_bureau IS NULL) AS failed FROM bureau
+UNION ALL SELECT 'R2', 'bureau', (SELECT count(*) FROM bureau),
+  coalesce((SELECT sum(n) FROM (SELECT count(*) AS n FROM bureau GROUP BY sk_id_bureau) WHERE n > 1), 0)
+UNION ALL SELECT 'R3', 'bureau', count(*), count(*) FILTER (WHERE NOT coalesce(credit_active IN ('Active', 'Closed', 'Sold', 'Bad debt'), false)) FROM bureau
+UNION ALL SELECT 'R4', 'bureau', count(*), count(*) FILTER (WHERE NOT coalesce(NOT isnan(amt_credit_sum_debt) AND amt_credit_sum_debt >= 0, false)) FROM bureau
+UNION ALL SELECT 'R5', 'bureau', count(*), count(*) FILTER (WHERE credit_active = 'Active' AND days_enddate_fact IS NOT NULL) FROM bureau
+UNION ALL SELECT 'R6', 'previous_application', count(*), count(*) FILTER (WHERE NOT coalesce(NOT isnan(amt_credit) AND amt_credit >= 0, false)) FROM previous_application
+UNION ALL SELECT 'R7', 'previous_application', count(*), count(*) FILTER (WHERE NOT coalesce(name_contract_status IN ('Approved', 'Canceled', 'Refused', 'Unused offer'), false)) FROM previous_application
+"""

@@ -69,3 +69,30 @@ def assert_matches(spark_df, sql: str, root: str, keys: Sequence[str], rel: floa
             if not _same(rec[c], w[k][c], rel, abs_):
                 bad.append((k, c, rec[c], w[k][c]))
     assert not bad, f"{len(bad)} differing values, e.g. {bad[:5]}"
+
+
+def _cell(v) -> str:
+    if v is None or v is pd.NaT:
+        return "<null>"
+    try:
+        if pd.isna(v):
+            return "<null>"
+    except (TypeError, ValueError):
+        pass
+    if isinstance(v, (bool, str)):
+        return str(v)
+    if isinstance(v, (int, float)) or hasattr(v, "dtype"):
+        return f"{float(v):.6f}"
+    return str(v)[:10]
+
+
+def assert_same_rows(spark_df, sql: str, root: str) -> None:
+    """Same multiset of rows (columns in Spark's order), for results without a key."""
+    got = spark_df.toPandas()
+    want = duckdb_frame(sql, root)[list(got.columns)]
+
+    def rows(df):
+        return sorted(tuple(_cell(v) for v in r) for r in df.itertuples(index=False))
+
+    assert len(got) == len(want), f"{len(got)} rows, reference has {len(want)}"
+    assert rows(got) == rows(want)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from riskforge.plans import portfolio as J
-from tests.compare import assert_matches
+from tests.compare import assert_matches, assert_same_rows
 from tests.conftest import data_root
 
 CASES = [
@@ -31,27 +31,8 @@ def test_job_matches_reference_sql(spark, job, sql, keys, folder):
     assert_matches(job(spark, root), sql, root, keys, rel=1e-7, abs_=1e-6)
 
 
-def test_unified_applications_match_reference_rows(spark):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_unified_applications_match_reference_rows(spark, folder):
     """The unified table has no key: compare it as a multiset of rows."""
-    import pandas as pd
-
-    from tests.compare import duckdb_frame
-
-    root = f"{data_root()}/odd"
-    got = J.unify_applications(spark, root).toPandas()
-    want = duckdb_frame(J.UNIFIED_APPLICATIONS_SQL, root)
-    assert len(got) == len(want)
-
-    def cell(v):
-        if pd.isna(v):
-            return "<null>"
-        if isinstance(v, (bool, str)):
-            return str(v)
-        if isinstance(v, (int, float)) or hasattr(v, "dtype"):
-            return f"{float(v):.6f}"
-        return str(v)[:10]
-
-    def rows(df):
-        return sorted(tuple(cell(v) for v in r) for r in df.itertuples(index=False))
-
-    assert rows(got) == rows(want)
+    root = f"{data_root()}/{folder}"
+    assert_same_rows(J.unify_applications(spark, root), J.UNIFIED_APPLICATIONS_SQL, root)
