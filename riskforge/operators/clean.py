@@ -17,7 +17,7 @@ from pyspark.sql.types import DataType, DoubleType, FloatType, StringType
 from riskforge.functions.codes import arrears_level, status_state
 from riskforge.functions.missing import clean_numeric, is_missing, nan_to_null
 from riskforge.functions.text import normalize_title, snake_case, trim_text
-from riskforge.operators.common import attach_total, explode_structs, parameter_table, qcol
+from riskforge.operators.common import attach_total, parameter_table, qcol, unpivot
 from riskforge.operators.profile import column_stats
 
 OTHER = "other"
@@ -76,8 +76,7 @@ def standardize_schema(
     names = [n for n in schema if n in fields]
     if not fails:
         return out, parameter_table(df.sparkSession, [], "column_name string, failed_casts bigint")
-    structs = [F.struct(F.lit(n).alias("column_name"), F.col(n).alias("failed_casts")) for n in names]
-    return out, explode_structs(df.agg(*fails), structs)
+    return out, unpivot(df.agg(*fails), [[F.lit(n), F.col(n)] for n in names], ["column_name", "failed_casts"])
 
 
 def deduplicate(df: DataFrame, keys: Sequence[str] | None = None, order_by: Sequence[str] | None = None) -> DataFrame:
@@ -241,7 +240,7 @@ def category_codes(df: DataFrame, cols: Sequence[str] | None = None) -> DataFram
     distinct values of one column at a time.
     """
     cols = list(cols) if cols is not None else [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
-    stacked = explode_structs(df, [F.struct(F.lit(c).alias("column_name"), qcol(c).alias("value")) for c in cols])
+    stacked = unpivot(df, [[F.lit(c), qcol(c)] for c in cols], ["column_name", "value"])
     freq = stacked.where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("frequency"))
     per_col = Window.partitionBy("column_name")
     return freq.select(

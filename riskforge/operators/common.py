@@ -31,6 +31,12 @@ def attach_total(df: DataFrame, totals: DataFrame) -> DataFrame:
     return df.withColumn(one, F.lit(1)).join(F.broadcast(totals.withColumn(one, F.lit(1))), one).drop(one)
 
 
-def explode_structs(df: DataFrame, structs: Sequence[Column]) -> DataFrame:
-    """Turn a list of same-typed struct expressions into rows (one per struct per input row)."""
-    return df.select(F.inline(F.array(*structs)))
+def unpivot(df: DataFrame, rows: Sequence[Sequence[Column]], names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Turn each input row into ``len(rows)`` output rows with columns ``names`` (plus ``keep``).
+
+    ``rows`` lists, per output row, one expression per name; expressions at the
+    same position must share a type.  Uses the ``stack`` generator, which stays
+    in generated code.
+    """
+    flat = [c for r in rows for c in r]
+    return df.select(*[F.col(k) for k in keep], F.stack(F.lit(len(rows)), *flat).alias(*names))

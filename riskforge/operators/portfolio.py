@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from riskforge.functions.missing import nan_to_null
 from riskforge.functions.ratios import band, edge_labels, guarded_corr, safe_ratio
 from riskforge.functions.text import emp_years, month_year_date, parse_percent, term_months, zip3
+from riskforge.operators.common import unpivot
 
 # Loan statuses counted as bad, and the statuses that are final outcomes.
 BAD_STATUSES = ("Charged Off", "Default", "Policy exception. Status:Charged Off")
@@ -353,12 +354,16 @@ def rejection_rates(apps: DataFrame, dti_edges: Sequence[float] = DTI_EDGES) ->
 
     Each application is expanded to one row per dimension and grouped once.
     """
-    dims = F.array(
-        F.struct(F.lit("dti_band").alias("dimension"), band(F.col("dti"), dti_edges, edge_labels(dti_edges), UNKNOWN).alias("band")),
-        F.struct(F.lit("emp_years").alias("dimension"), F.coalesce(F.col("emp_years").cast("string"), F.lit(UNKNOWN)).alias("band")),
-        F.struct(F.lit("state").alias("dimension"), F.coalesce(F.col("state"), F.lit(UNKNOWN)).alias("band")),
+    rows = unpivot(
+        apps,
+        [
+            [F.lit("dti_band"), band(F.col("dti"), dti_edges, edge_labels(dti_edges), UNKNOWN)],
+            [F.lit("emp_years"), F.coalesce(F.col("emp_years").cast("string"), F.lit(UNKNOWN))],
+            [F.lit("state"), F.coalesce(F.col("state"), F.lit(UNKNOWN))],
+        ],
+        ["dimension", "band"],
+        keep=["approved"],
     )
-    rows = apps.select(F.inline(dims), "approved")
     agg = rows.groupBy("dimension", "band").agg(
         F.count(F.lit(1)).alias("applications"), F.count_if(~F.col("approved")).alias("rejected")
     )
@@ -434,11 +439,8 @@ def rejected_profile(
         band(parse_percent(F.col("debt_to_income_ratio")), dti_edges, edge_labels(dti_edges), UNKNOWN).alias("dti_band"),
         F.coalesce(F.trim(F.col("employment_length")), F.lit(UNKNOWN)).alias("employment"),
     )
-    sections = F.array(
-        *[F.struct(F.lit(s).alias("section"), F.col(s).alias("band")) for s in ("amount_band", "dti_band", "employment")]
-    )
     banded = (
-        base.select(F.inline(sections), "score")
+        unpivot(base, [[F.lit(s), F.col(s)] for s in ("amount_band", "dti_band", "employment")], ["section", "band"], keep=["score"])
         .groupBy("section", "band")
         .agg(F.count(F.lit(1)).alias("requests"), F.avg("score").alias("mean_score"))
         .select("section", "band", F.lit(None).cast("int").alias("rank"), "requests", "mean_score")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from riskforge.functions.missing import clean_numeric, missing_flags
-from riskforge.operators.common import attach_total, explode_structs, parameter_table, qcol
+from riskforge.operators.common import attach_total, parameter_table, qcol, unpivot
 
 HIGH, MEDIUM, LOW, NONE = "high", "medium", "low", "none"
 
@@ -40,22 +40,16 @@ def column_stats(df: DataFrame) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("rows")]
     aggs += [F.count_if(flag).alias(f"m{i}") for i, flag in enumerate(flags.values())]
     wide = df.agg(*aggs)
-    structs = [
-        F.struct(
-            F.lit(i + 1).alias("position"),
-            F.lit(f.name).alias("column_name"),
-            F.lit(f.dataType.simpleString()).alias("dtype"),
-            F.col("rows").alias("rows"),
-            F.col(f"m{i}").cast("bigint").alias("null_count"),
-        )
+    rows = [
+        [F.lit(i + 1), F.lit(f.name), F.lit(f.dataType.simpleString()), F.col(f"m{i}").cast("bigint")]
         for i, f in enumerate(df.schema.fields)
     ]
-    if not structs:
+    if not rows:
         return parameter_table(
             df.sparkSession, [], "position int, column_name string, dtype string, rows bigint, "
             "null_count bigint, non_null bigint, null_pct double"
         )
-    long = explode_structs(wide, structs)
+    long = unpivot(wide, rows, ["position", "column_name", "dtype", "null_count"], keep=["rows"])
     return long.select(
         "position",
         "column_name",
@@ -124,15 +118,9 @@ def null_bands(df: DataFrame) -> DataFrame:
             for b in (HIGH, MEDIUM, LOW)
         ]
     )
-    structs = [
-        F.struct(
-            F.lit(b).alias("band"),
-            F.size(F.col(b)).cast("int").alias("columns"),
-            F.col(b).alias("column_names"),
-        )
-        for b in (HIGH, MEDIUM, LOW)
-    ]
-    return explode_structs(one, structs)
+    return unpivot(
+        one, [[F.lit(b), F.size(F.col(b)).cast("int"), F.col(b)] for b in (HIGH, MEDIUM, LOW)], ["band", "columns", "column_names"]
+    )
 
 
 def value_counts(df: DataFrame, col: str) -> DataFrame:
@@ -273,11 +261,7 @@ def categorical_columns(df: DataFrame) -> DataFrame:
 def _stacked_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """(column_name, value) rows for the listed columns, values as text, NaN as null."""
     types = {f.name: f.dataType for f in df.schema.fields}
-    structs = [
-        F.struct(F.lit(c).alias("column_name"), clean_numeric(c, types[c]).cast("string").alias("value"))
-        for c in cols
-    ]
-    return explode_structs(df, structs)
+    return unpivot(df, [[F.lit(c), clean_numeric(c, types[c]).cast("string")] for c in cols], ["column_name", "value"])
 
 
 def _distinct_by_column(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -331,11 +315,7 @@ def approx_distinct_counts(df: DataFrame, rsd: float = 0.05) -> DataFrame:
     types = {f.name: f.dataType for f in df.schema.fields}
     aggs = [F.approx_count_distinct(clean_numeric(c, types[c]), rsd).alias(f"d{i}") for i, c in enumerate(df.columns)]
     wide = df.agg(*aggs)
-    structs = [
-        F.struct(F.lit(c).alias("column_name"), F.col(f"d{i}").cast("bigint").alias("approx_distinct"))
-        for i, c in enumerate(df.columns)
-    ]
-    return explode_structs(wide, structs)
+    return unpivot(wide, [[F.lit(c), F.col(f"d{i}").cast("bigint")] for i, c in enumerate(df.columns)], ["column_name", "approx_distinct"])
 
 
 def preview(df: DataFrame, order_by: Sequence[str], n: int = 5) -> DataFrame:
@@ -352,50 +332,51 @@ def table_profile(df: DataFrame, keys: Sequence[Sequence[str]] = ()) -> DataFram
     """The whole profile as one long table (section, column_name, metric, value, text_value)."""
     spark = df.sparkSession
     schema = "section string, column_name string, metric string, value double, text_value string"
-
-    def rows(section, column, metric, value, text=None):
-        return F.struct(
-            F.lit(section).alias("section"),
-            (F.lit(None).cast("string") if column is None else column).alias("column_name"),
-            F.lit(metric).alias("metric"),
-            (F.lit(None).cast("double") if value is None else value.cast("double")).alias("value"),
-            (F.lit(None).cast("string") if text is None else text).alias("text_value"),
-        )
+    names = ["section", "column_name", "metric", "value", "text_value"]
+
+    def row(section, column, metric, value, text=None):
+        return [
+            F.lit(section),
+            F.lit(None).cast("string") if column is None else column,
+            F.lit(metric),
+            F.lit(None).cast("double") if value is None else value.cast("double"),
+            F.lit(None).cast("string") if text is None else text,
+        ]
 
     stats = column_stats(df)
-    shape = table_shape(df).select(
-        F.inline(F.array(rows("shape", None, "rows", F.col("rows")), rows("shape", None, "columns", F.col("columns"))))
-    )
-    per_col = stats.select(
-        F.inline(
-            F.array(
-                rows("types", F.col("column_name"), "dtype", None, F.col("dtype")),
-                rows("types", F.col("column_name"), "non_null", F.col("non_null")),
-                rows("nulls", F.col("column_name"), "null_count", F.col("null_count")),
-                rows("nulls", F.col("column_name"), "null_pct", F.col("null_pct")),
-            )
-        )
+    shape = unpivot(table_shape(df), [row("shape", None, "rows", F.col("rows")), row("shape", None, "columns", F.col("columns"))], names)
+    per_col = unpivot(
+        stats,
+        [
+            row("types", F.col("column_name"), "dtype", None, F.col("dtype")),
+            row("types", F.col("column_name"), "non_null", F.col("non_null")),
+            row("nulls", F.col("column_name"), "null_count", F.col("null_count")),
+            row("nulls", F.col("column_name"), "null_pct", F.col("null_pct")),
+        ],
+        names,
     )
     band = null_band(F.col("null_pct"))
-    bands = stats.agg(*[F.count_if(band == b).alias(b) for b in (HIGH, MEDIUM, LOW)]).select(
-        F.inline(F.array(*[rows("bands", None, b, F.col(b)) for b in (HIGH, MEDIUM, LOW)]))
+    bands = unpivot(
+        stats.agg(*[F.count_if(band == b).alias(b) for b in (HIGH, MEDIUM, LOW)]),
+        [row("bands", None, b, F.col(b)) for b in (HIGH, MEDIUM, LOW)],
+        names,
     )
     parts = [shape, per_col, bands]
     if keys:
         kr = _key_rows(df, keys)
         parts.append(
-            kr.select(
-                F.inline(
-                    F.array(
-                        rows("keys", F.col("key_columns"), "distinct", F.col("distinct")),
-                        rows("keys", F.col("key_columns"), "duplicates", F.col("rows") - F.col("distinct")),
-                    )
-                )
+            unpivot(
+                kr,
+                [
+                    row("keys", F.col("key_columns"), "distinct", F.col("distinct")),
+                    row("keys", F.col("key_columns"), "duplicates", F.col("rows") - F.col("distinct")),
+                ],
+                names,
             )
         )
-    parts.append(duplicate_rows(df).select(F.inline(F.array(rows("duplicates", None, "duplicate_rows", F.col("duplicate_rows"))))))
+    parts.append(unpivot(duplicate_rows(df), [row("duplicates", None, "duplicate_rows", F.col("duplicate_rows"))], names))
     card = categorical_cardinality(df)
-    parts.append(card.select(F.inline(F.array(rows("cardinality", F.col("column_name"), "distinct_values", F.col("distinct_values"))))))
+    parts.append(unpivot(card, [row("cardinality", F.col("column_name"), "distinct_values", F.col("distinct_values"))], names))
     out = parameter_table(spark, [], schema)
     for p in parts:
         out = out.unionByName(p)

@@ -118,23 +118,25 @@ def rule_summary(df: DataFrame, rule: Rule) -> DataFrame:
 def check_references(child: DataFrame, fk: str, parent: DataFrame, pk: str | None = None) -> DataFrame:
     """Orphan child rows and keys, childless parents and null keys for one relation.
 
-    Children are counted per key before the anti-joins, so each side of every
-    join has one row per key.
+    Both sides are first counted per key (partial aggregation absorbs a parent
+    that owns a large share of the children), then one full outer join on the
+    key and one aggregate give all four measures.  Null keys never match.
     """
     pk = pk or fk
-    per_key = child.groupBy(qcol(fk).alias("k")).agg(F.count(F.lit(1)).alias("n"))
-    parent_keys = parent.select(qcol(pk).alias("k")).where("k is not null").distinct()
-    orphans = per_key.where("k is not null").join(parent_keys, "k", "left_anti").agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("orphan_rows"),
-        F.count(F.lit(1)).cast("bigint").alias("orphan_keys"),
+    kids = child.groupBy(qcol(fk).alias("k")).agg(F.count(F.lit(1)).alias("child_n"))
+    parents = parent.groupBy(qcol(pk).alias("k")).agg(F.count(F.lit(1)).alias("parent_n"))
+    j = kids.join(parents, kids["k"] == parents["k"], "full").select(
+        F.coalesce(kids["k"], parents["k"]).alias("k"), "child_n", "parent_n"
     )
-    nulls = per_key.agg(F.coalesce(F.sum(F.when(F.col("k").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_fk_rows"))
-    child_keys = per_key.where("k is not null").select("k")
-    parent_rows = parent.groupBy(qcol(pk).alias("k")).agg(F.count(F.lit(1)).alias("n"))
-    childless = parent_rows.join(child_keys, parent_rows["k"].eqNullSafe(child_keys["k"]), "left_anti").agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("childless_parents")
+    orphan = F.col("k").isNotNull() & F.col("child_n").isNotNull() & F.col("parent_n").isNull()
+    return j.agg(
+        F.coalesce(F.sum(F.when(orphan, F.col("child_n"))), F.lit(0)).cast("bigint").alias("orphan_rows"),
+        F.count_if(orphan).cast("bigint").alias("orphan_keys"),
+        F.coalesce(F.sum(F.when(F.col("child_n").isNull(), F.col("parent_n"))), F.lit(0)).cast("bigint").alias("childless_parents"),
+        F.coalesce(
+            F.sum(F.when(F.col("k").isNull() & F.col("child_n").isNotNull(), F.col("child_n"))), F.lit(0)
+        ).cast("bigint").alias("null_fk_rows"),
     )
-    return attach_total(attach_total(orphans, childless), nulls)
 
 
 def month_continuity(panel: DataFrame, entity: str, month: str = "months_balance") -> DataFrame:
