@@ -10,14 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, StringType
 
 from riskforge.functions.codes import arrears_level, status_state
 from riskforge.functions.missing import clean_numeric, is_missing, nan_to_null
 from riskforge.functions.text import normalize_title, snake_case, trim_text
-from riskforge.operators.common import attach_total, parameter_table, qcol, unpivot
+from riskforge.operators.common import parameter_table, qcol, unpivot
+from riskforge.operators.order_stats import lower_median
 from riskforge.operators.profile import column_stats
 
 OTHER = "other"
@@ -183,44 +184,39 @@ def impute(
     """Fill missing values by 'mean', 'median' (lower middle), 'mode' (ties: smallest) or ('constant', v).
 
     Adds ``<column>_was_missing``.  Statistics come from ``fit_on`` (default:
-    ``df``), so a model can fit them on training rows only.
+    ``df``), so a model can fit them on training rows only.  Means come from
+    one aggregate, modes from a grouped count, and exact medians from
+    :func:`riskforge.operators.order_stats.lower_median`, which never gathers
+    a column into one task; each statistic is one value.
     """
     src = fit_on if fit_on is not None else df
     types = {f.name: f.dataType for f in df.schema.fields}
-    stats = []
+    fills: dict[str, Column] = {}
+    means = [c for c, s in strategies.items() if s == "mean"]
+    if means:
+        row = src.agg(*[F.avg(clean_numeric(c, types[c])).alias(c) for c in means]).first()
+        fills.update({c: F.lit(row[c]) for c in means})
     for c, s in strategies.items():
         v = clean_numeric(c, types[c])
-        if s == "mean":
-            stats.append(F.avg(v).alias(f"__s_{c}"))
-        elif s == "median":
-            stats.append(F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{c}`)").alias(f"__s_{c}"))
-    parts = []
-    if stats:
-        cleaned = src.select(*[clean_numeric(c, types[c]).alias(c) for c in strategies])
-        parts.append(cleaned.agg(*stats))
-    for c, s in strategies.items():
-        if s == "mode":
-            v = clean_numeric(c, types[c])
-            parts.append(
+        if s == "median":
+            fills[c] = F.lit(lower_median(src, v))
+        elif s == "mode":
+            best = (
                 src.where(v.isNotNull())
                 .groupBy(v.alias("v"))
                 .agg(F.count(F.lit(1)).alias("n"))
                 .agg(F.min(F.struct((-F.col("n")).alias("neg"), F.col("v").alias("v"))).alias("m"))
-                .select(F.col("m.v").alias(f"__s_{c}"))
+                .first()["m"]
             )
-    out = df
-    for p in parts:
-        out = attach_total(out, p)
+            fills[c] = F.lit(None if best is None else best["v"])
+        elif isinstance(s, tuple) and s[0] == "constant":
+            fills[c] = F.lit(s[1])
     cols = [qcol(key)]
-    for c, s in strategies.items():
+    for c in strategies:
         miss = is_missing(c, types[c])
-        if isinstance(s, tuple) and s[0] == "constant":
-            fill = F.lit(s[1]).cast(types[c])
-        else:
-            fill = F.col(f"__s_{c}").cast(types[c])
-        cols.append(F.when(miss, fill).otherwise(qcol(c)).alias(c))
+        cols.append(F.when(miss, fills[c].cast(types[c])).otherwise(qcol(c)).alias(c))
         cols.append(miss.alias(f"{c}_was_missing"))
-    return out.select(*cols)
+    return df.select(*cols)
 
 
 def group_rare_categories(df: DataFrame, col: str, min_count: int = 50, key: str = "id") -> DataFrame:
@@ -233,22 +229,37 @@ def group_rare_categories(df: DataFrame, col: str, min_count: int = 50, key: str
     return joined.select(qcol(key), qcol(col), group.alias(f"{col}_group"))
 
 
+def sorted_positions(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
+    """``df`` plus a 0-based position in a total ``order``, computed without a single-partition window.
+
+    The rows are range-partitioned and sorted by Spark; ``zipWithIndex`` then
+    numbers them partition by partition (one extra pass counts the rows per
+    partition), so no task ever holds more than its own range.
+    """
+    ordered = df.orderBy(*order)
+    indexed = ordered.rdd.zipWithIndex().map(lambda pair: (*pair[0], pair[1]))
+    return df.sparkSession.createDataFrame(indexed, ordered.schema.add(name, "long", False))
+
+
 def category_codes(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Code table: per (column, value) the frequency, share and a code from 1 by frequency.
 
-    Ties are broken by value in binary order.  The window runs over the
-    distinct values of one column at a time.
+    Ties are broken by value in binary order.  Codes come from one global sort
+    of (column, frequency, value) with positions offset by each column's first
+    position, so a column with very many distinct values is spread over tasks.
     """
     cols = list(cols) if cols is not None else [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
     stacked = unpivot(df, [[F.lit(c), qcol(c)] for c in cols], ["column_name", "value"])
     freq = stacked.where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("frequency"))
-    per_col = Window.partitionBy("column_name")
-    return freq.select(
+    positioned = sorted_positions(freq, [F.col("column_name"), F.col("frequency").desc(), F.col("value")])
+    per_col = positioned.groupBy("column_name").agg(F.min("position").alias("first"), F.sum("frequency").alias("non_null"))
+    out = positioned.join(per_col, "column_name")
+    return out.select(
         "column_name",
         "value",
-        F.row_number().over(per_col.orderBy(F.col("frequency").desc(), F.col("value").asc())).cast("int").alias("code"),
+        (F.col("position") - F.col("first") + 1).cast("int").alias("code"),
         "frequency",
-        (F.col("frequency") / F.sum("frequency").over(per_col)).alias("share"),
+        (F.col("frequency") / F.col("non_null")).alias("share"),
     )
 
 
