@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from riskforge.functions.codes import ARREARS_CODES, CLOSED, CURRENT, UNKNOWN, arrears_level
 from riskforge.functions.missing import nan_to_null
 from riskforge.functions.ratios import safe_ratio
+from riskforge.operators.common import attach_total
 
 ACTIVE, CLOSED_CREDIT = "Active", "Closed"
 APPROVED, REFUSED, CANCELED, UNUSED = "Approved", "Refused", "Canceled", "Unused offer"
@@ -371,6 +372,38 @@ def payment_behavior(payments: DataFrame) -> DataFrame:
     )
 
 
+# Delay bands of settled instalments, in days after the due day.
+DELAY_BANDS = ("early", "on_time", "1-30", "31-90", ">90")
+
+
+def payment_delay_distribution(payments: DataFrame) -> DataFrame:
+    """Settled instalments by delay band (early, on time, 1-30, 31-90, >90 days, unpaid) and settlement state.
+
+    ``share`` is the band's share of all settled instalments; amounts are the
+    sums of amount due and total paid in the band.
+    """
+    settled = settle_installments(payments)
+    late = F.col("days_late")
+    band = (
+        F.when(F.col("state") == "unpaid", "unpaid")
+        .when(late < 0, "early")
+        .when(late == 0, "on_time")
+        .when(late <= 30, "1-30")
+        .when(late <= 90, "31-90")
+        .when(late > 90, ">90")
+        .otherwise("unknown")
+    )
+    agg = settled.groupBy(band.alias("delay_band"), "state").agg(
+        F.count(F.lit(1)).alias("instalments"),
+        F.sum("amount_due").alias("amount_due"),
+        F.sum("total_paid").alias("total_paid"),
+    )
+    total = agg.agg(F.sum("instalments").alias("_all"))
+    return attach_total(agg, total).select(
+        "delay_band", "state", "instalments", "amount_due", "total_paid", (F.col("instalments") / F.col("_all")).alias("share")
+    )
+
+
 # --- cards and point-of-sale loans ------------------------------------------
 
 

@@ -316,6 +316,24 @@ def portfolio_return(accepted: DataFrame) -> DataFrame:
     )
 
 
+def loan_status_mix(accepted: DataFrame) -> DataFrame:
+    """Count and share of every loan status within each issue year (how the book matures).
+
+    Shares are taken over the year's loans; a loan with an unparsable issue
+    month falls in year null.
+    """
+    loans = funded_loans(accepted).select(F.year(month_year_date(F.col("issue_d"))).alias("issue_year"), "loan_status")
+    counts = loans.groupBy("issue_year", "loan_status").agg(F.count(F.lit(1)).alias("loans"))
+    # One row per (year, status): a small window per year.
+    per_year = Window.partitionBy("issue_year")
+    return counts.select(
+        F.col("issue_year").cast("int"),
+        "loan_status",
+        "loans",
+        (F.col("loans") / F.sum("loans").over(per_year)).alias("share"),
+    )
+
+
 # --- funded and rejected applications together ------------------------------
 
 

@@ -58,6 +58,10 @@ def payment_behavior(spark: SparkSession, root: str) -> DataFrame:
     return Fe.payment_behavior(_t(spark, root, "installments_payments"))
 
 
+def payment_delay_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return Fe.payment_delay_distribution(_t(spark, root, "installments_payments"))
+
+
 def card_utilization(spark: SparkSession, root: str) -> DataFrame:
     return Fe.card_utilization(_t(spark, root, "credit_card_balance"))
 
@@ -265,6 +269,18 @@ SELECT sk_id_curr, instalments, instalments - unpaid AS paid, unpaid, total_paid
 FROM g
 """
 
+PAYMENT_DELAY_DISTRIBUTION_SQL = """
+WITH s AS (""" + SETTLE_INSTALLMENTS_SQL + """),
+b AS (
+  SELECT CASE WHEN state = 'unpaid' THEN 'unpaid' WHEN days_late < 0 THEN 'early' WHEN days_late = 0 THEN 'on_time'
+              WHEN days_late <= 30 THEN '1-30' WHEN days_late <= 90 THEN '31-90' WHEN days_late > 90 THEN '>90'
+              ELSE 'unknown' END AS delay_band, state, amount_due, total_paid
+  FROM s)
+SELECT delay_band, state, count(*) AS instalments, sum(amount_due) AS amount_due, sum(total_paid) AS total_paid,
+       count(*) / sum(count(*)) OVER () AS share
+FROM b GROUP BY delay_band, state
+"""
+
 CARD_UTILIZATION_SQL = """
 SELECT sk_id_curr, count(*) AS months,
        avg(amt_balance / amt_credit_limit_actual) FILTER (WHERE amt_credit_limit_actual > 0) AS mean_utilization,

@@ -56,6 +56,10 @@ def portfolio_return(spark: SparkSession, root: str) -> DataFrame:
     return L.portfolio_return(_acc(spark, root))
 
 
+def loan_status_mix(spark: SparkSession, root: str) -> DataFrame:
+    return L.loan_status_mix(_acc(spark, root))
+
+
 def unify_applications(spark: SparkSession, root: str) -> DataFrame:
     return _apps(spark, root)
 
@@ -179,6 +183,13 @@ SELECT cohort, CAST(mob AS INTEGER) AS mob, sum(n) OVER (PARTITION BY cohort) AS
 FROM g
 """
 
+LOAN_STATUS_MIX_SQL = f"""
+WITH c AS (SELECT CAST(year(CAST(try_strptime(trim(issue_d), '%b-%Y') AS DATE)) AS INTEGER) AS issue_year, loan_status,
+                  count(*) AS loans
+           FROM {_LOANS} GROUP BY ALL)
+SELECT *, loans / sum(loans) OVER (PARTITION BY issue_year) AS share FROM c
+"""
+
 UNIFIED_APPLICATIONS_SQL = f"""
 SELECT true AS approved, loan_amnt AS amount, CAST(try_strptime(trim(issue_d), '%b-%Y') AS DATE) AS app_date,
        (fico_range_low + fico_range_high) / 2 AS score, dti, trim(addr_state) AS state, substr(zip_code, 1, 3) AS zip3,

@@ -19,6 +19,7 @@ CASES = [
     (J.channel_outcomes, J.CHANNEL_OUTCOMES_SQL, ["channel_type", "name_client_type"]),
     (J.settle_installments, J.SETTLE_INSTALLMENTS_SQL, ["sk_id_prev", "num_instalment_version", "num_instalment_number"]),
     (J.payment_behavior, J.PAYMENT_BEHAVIOR_SQL, ["sk_id_curr"]),
+    (J.payment_delay_distribution, J.PAYMENT_DELAY_DISTRIBUTION_SQL, ["delay_band", "state"]),
     (J.card_utilization, J.CARD_UTILIZATION_SQL, ["sk_id_curr"]),
     (J.card_drawing_mix, J.CARD_DRAWING_MIX_SQL, ["sk_id_curr"]),
     (J.monthly_trend, J.MONTHLY_TREND_SQL, ["sk_id_prev", "months_balance"]),
