@@ -12,7 +12,7 @@ from riskforge.tables import ALL_TABLES, read_table
 
 # Candidate keys examined when profiling the panel and payment tables.
 PANEL_KEY_CANDIDATES = {
-    "bureau_balance": [["sk_id_bureau"], ["sk_id_bureau", "months_balance"], ["sk_id_bureau", "months_balance", "status"]],
+    "bureau_balance": [["sk_id_bureau"], ["sk_id_bureau", "months_balance"]],
     "installments_payments": [
         ["sk_id_prev"],
         ["sk_id_prev", "num_instalment_number"],
@@ -189,11 +189,6 @@ WITH k AS (
   SELECT 'sk_id_bureau,months_balance', count(*),
          (SELECT count(*) FROM (SELECT DISTINCT sk_id_bureau, months_balance FROM bureau_balance)),
          count(*) FILTER (WHERE sk_id_bureau IS NULL OR months_balance IS NULL)
-  FROM bureau_balance
-  UNION ALL
-  SELECT 'sk_id_bureau,months_balance,status', count(*),
-         (SELECT count(*) FROM (SELECT DISTINCT sk_id_bureau, months_balance, status FROM bureau_balance)),
-         count(*) FILTER (WHERE sk_id_bureau IS NULL OR months_balance IS NULL OR status IS NULL)
   FROM bureau_balance)
 SELECT key_columns, rows, "distinct", rows - "distinct" AS duplicates, null_rows,
        rows = "distinct" AND null_rows = 0 AS is_key
