@@ -353,3 +353,26 @@ FROM bureau
 GROUP BY GROUPING SETS ((credit_currency, credit_type, credit_active), (credit_currency, credit_type),
                         (credit_currency, credit_active), (credit_currency))
 """
+
+CUSTOMER_FEATURES_SQL = """
+WITH ex AS (""" + BUREAU_EXPOSURE_SQL + """),
+dl AS (""" + CUSTOMER_DELINQUENCY_SQL + """),
+ao AS (""" + APPLICATION_OUTCOMES_SQL + """),
+pb AS (""" + PAYMENT_BEHAVIOR_SQL + """),
+cu AS (""" + CARD_UTILIZATION_SQL + """),
+pp AS (""" + POS_PROGRESS_SQL + """)
+SELECT a.sk_id_curr, a.target,
+       coalesce(ex.credits, 0) AS bureau_credits, coalesce(ex.active_credits, 0) AS bureau_active,
+       ex.debt_ratio AS bureau_debt_ratio, dl.arrears_share AS bureau_arrears_share,
+       coalesce(ao.applications, 0) AS prev_applications, ao.approval_rate AS prev_approval_rate,
+       coalesce(pb.paid, 0) AS instalments_paid, coalesce(pb.unpaid, 0) AS instalments_unpaid, pb.late_share,
+       coalesce(cu.months, 0) AS card_months, cu.mean_utilization AS card_utilization,
+       coalesce(pp.loans, 0) AS pos_loans, pp.mean_progress AS pos_progress
+FROM application_train a
+LEFT JOIN ex ON ex.sk_id_curr = a.sk_id_curr AND ex.credit_currency = 'currency 1'
+LEFT JOIN dl ON dl.sk_id_curr = a.sk_id_curr
+LEFT JOIN ao ON ao.sk_id_curr = a.sk_id_curr
+LEFT JOIN pb ON pb.sk_id_curr = a.sk_id_curr
+LEFT JOIN cu ON cu.sk_id_curr = a.sk_id_curr
+LEFT JOIN pp ON pp.sk_id_curr = a.sk_id_curr
+"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskforge.operators import models as M
 from riskforge.operators import portfolio as L
-from riskforge.plans.features import customer_feature_frame
+from riskforge.plans.features import CUSTOMER_FEATURES_SQL, customer_feature_frame
 from riskforge.session import run_dir
 from riskforge.tables import read_table
 
@@ -54,3 +54,19 @@ def approval_model(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
 def risk_segments(spark: SparkSession, root: str) -> DataFrame:
     """Current applicants in external-score risk bands with default rate and history per band."""
     return M.risk_segments(customer_feature_frame(spark, root), read_table(spark, root, "application_train"))
+
+
+# Reference SQL (DuckDB, raw tables registered as views under their names).
+
+RISK_SEGMENTS_SQL = """
+WITH f AS (""" + CUSTOMER_FEATURES_SQL + """),
+s AS (
+  SELECT f.*, CASE WHEN a.ext_source_2 IS NULL OR isnan(a.ext_source_2) THEN 'unknown'
+                   WHEN a.ext_source_2 < 0.2 THEN 'very_high' WHEN a.ext_source_2 < 0.4 THEN 'high'
+                   WHEN a.ext_source_2 < 0.6 THEN 'medium' ELSE 'low' END AS band
+  FROM f LEFT JOIN application_train a USING (sk_id_curr))
+SELECT band, count(*) AS customers, avg(target) AS default_rate, avg(late_share) AS mean_late_share,
+       avg(bureau_debt_ratio) AS mean_bureau_debt_ratio, avg(prev_approval_rate) AS mean_prev_approval_rate,
+       count(*) FILTER (WHERE bureau_credits = 0 AND prev_applications = 0) AS no_history
+FROM s GROUP BY band
+"""

@@ -119,6 +119,25 @@ SELECT CASE GROUPING(grade, sub_grade) WHEN 0 THEN 'sub_grade' WHEN 1 THEN 'grad
 FROM {_LOANS} GROUP BY ROLLUP (grade, sub_grade)
 """
 
+AFFORDABILITY_SQL = f"""
+WITH l AS (
+  SELECT grade, installment, annual_inc AS inc, loan_amnt AS amt, dti,
+         CASE WHEN annual_inc IS NOT NULL AND dti IS NOT NULL THEN annual_inc END AS i_d_x,
+         CASE WHEN annual_inc IS NOT NULL AND dti IS NOT NULL THEN dti END AS i_d_y,
+         CASE WHEN annual_inc IS NOT NULL AND loan_amnt IS NOT NULL THEN annual_inc END AS i_a_x,
+         CASE WHEN annual_inc IS NOT NULL AND loan_amnt IS NOT NULL THEN loan_amnt END AS i_a_y,
+         CASE WHEN dti IS NOT NULL AND loan_amnt IS NOT NULL THEN dti END AS d_a_x,
+         CASE WHEN dti IS NOT NULL AND loan_amnt IS NOT NULL THEN loan_amnt END AS d_a_y
+  FROM {_LOANS})
+SELECT CASE GROUPING(grade) WHEN 0 THEN 'grade' ELSE 'all' END AS level, grade, count(*) AS loans,
+       avg(installment / (inc / 12)) FILTER (WHERE inc > 0) AS payment_to_income,
+       count(*) FILTER (WHERE inc IS NULL OR inc = 0) AS zero_income_loans,
+       CASE WHEN count(i_d_x) >= 2 THEN covar_samp(i_d_x, i_d_y) / nullif(stddev_samp(i_d_x) * stddev_samp(i_d_y), 0) END AS corr_income_dti,
+       CASE WHEN count(i_a_x) >= 2 THEN covar_samp(i_a_x, i_a_y) / nullif(stddev_samp(i_a_x) * stddev_samp(i_a_y), 0) END AS corr_income_amount,
+       CASE WHEN count(d_a_x) >= 2 THEN covar_samp(d_a_x, d_a_y) / nullif(stddev_samp(d_a_x) * stddev_samp(d_a_y), 0) END AS corr_dti_amount
+FROM l GROUP BY GROUPING SETS ((grade), ())
+"""
+
 HISTORY_BY_GRADE_SQL = f"""
 SELECT grade, count(*) AS loans, avg((fico_range_low + fico_range_high) / 2) AS mean_fico,
        avg(delinq_2yrs) AS mean_delinq_2yrs, avg(pub_rec) AS mean_pub_rec, avg(inq_last_6mths) AS mean_inq_last_6mths,

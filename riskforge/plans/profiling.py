@@ -194,3 +194,47 @@ SELECT key_columns, rows, "distinct", rows - "distinct" AS duplicates, null_rows
        rows = "distinct" AND null_rows = 0 AS is_key
 FROM k
 """
+
+
+def _null_counts_sql(table: str) -> str:
+    """Missing values (null, or NaN in numbers) of every column of ``table``, as (column_name, null_count)."""
+    return f"""
+    SELECT column_name, CAST(null_count AS BIGINT) AS null_count, (SELECT count(*) FROM {table}) AS table_rows
+    FROM (UNPIVOT (SELECT sum(CASE WHEN COLUMNS(*) IS NULL OR coalesce(isnan(TRY_CAST(COLUMNS(*) AS DOUBLE)), false)
+                                   THEN 1 ELSE 0 END)
+                   FROM {table})
+          ON COLUMNS(*) INTO NAME column_name VALUE null_count)"""
+
+
+NULL_PROFILE_SQL = f"""
+WITH c AS ({_null_counts_sql("bureau")})
+SELECT column_name, null_count, 100.0 * null_count / nullif(table_rows, 0) AS null_pct, null_count > 0 AS has_nulls,
+       CAST(row_number() OVER (ORDER BY 100.0 * null_count / nullif(table_rows, 0) DESC NULLS LAST, column_name) AS INTEGER) AS rank
+FROM c
+"""
+
+TOP_NULL_COLUMNS_SQL = f"""
+WITH c AS ({_null_counts_sql("previous_application")})
+SELECT column_name, 100.0 * null_count / nullif(table_rows, 0) AS null_percentage
+FROM c ORDER BY null_percentage DESC NULLS LAST, column_name LIMIT 20
+"""
+
+BRONZE_NULL_REPORT_SQL = "\nUNION ALL".join(
+    f"""
+SELECT '{t}' AS table_name, column_name, null_count, 100.0 * null_count / nullif(table_rows, 0) AS null_pct,
+       CASE WHEN 100.0 * null_count / table_rows > 50 THEN 'high' WHEN 100.0 * null_count / table_rows > 20 THEN 'medium'
+            WHEN null_count > 0 THEN 'low' ELSE 'none' END AS band,
+       CAST(row_number() OVER (ORDER BY 100.0 * null_count / nullif(table_rows, 0) DESC NULLS LAST, column_name) AS INTEGER) AS rank
+FROM ({_null_counts_sql(t)})"""
+    for t in ALL_TABLES
+)
+
+SCHEMA_INFO_SQL = """
+WITH d AS (SELECT row_number() OVER () AS position, column_name, column_type FROM (DESCRIBE accepted)),
+n AS (""" + _null_counts_sql("accepted") + """)
+SELECT CAST(d.position AS INTEGER) AS position, d.column_name,
+       CASE d.column_type WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double' WHEN 'VARCHAR' THEN 'string'
+            ELSE lower(d.column_type) END AS dtype,
+       n.table_rows - n.null_count AS non_null
+FROM d JOIN n USING (column_name)
+"""

@@ -13,6 +13,7 @@ CASES = [
     (J.funding_gap, J.FUNDING_GAP_SQL, ["level", "grade"]),
     (J.pricing_by_grade, J.PRICING_BY_GRADE_SQL, ["level", "grade", "sub_grade"]),
     (J.history_by_grade, J.HISTORY_BY_GRADE_SQL, ["grade"]),
+    (J.affordability, J.AFFORDABILITY_SQL, ["level", "grade"]),
     (J.term_rate_risk, J.TERM_RATE_RISK_SQL, ["level", "term_months", "rate_band"]),
     (J.recovery_effectiveness, J.RECOVERY_EFFECTIVENESS_SQL, ["settlement_status"]),
     (J.portfolio_return, J.PORTFOLIO_RETURN_SQL, ["level", "grade"]),

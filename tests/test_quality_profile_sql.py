@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import pytest
 
+from riskforge.plans import models as Mo
 from riskforge.plans import profiling as P
 from riskforge.plans import quality as Q
 from tests.compare import assert_matches
 from tests.conftest import data_root
 
 CASES = [
+    (Mo.risk_segments, Mo.RISK_SEGMENTS_SQL, ["band"]),
     (Q.check_references, Q.CHECK_REFERENCES_SQL, ["child", "fk", "parent"]),
     (Q.check_month_continuity, Q.CHECK_MONTH_CONTINUITY_SQL, ["table_name", "entity_id"]),
     (Q.duplicate_impact, Q.DUPLICATE_IMPACT_SQL, ["scope", "state"]),
@@ -20,6 +22,10 @@ CASES = [
     (P.value_shares, P.VALUE_SHARES_SQL, ["table_name", "column_name", "value"]),
     (P.preview_rows, P.PREVIEW_ROWS_SQL, ["sk_id_bureau"]),
     (P.key_profile, P.KEY_PROFILE_SQL, ["key_columns"]),
+    (P.null_profile, P.NULL_PROFILE_SQL, ["column_name"]),
+    (P.top_null_columns, P.TOP_NULL_COLUMNS_SQL, ["column_name"]),
+    (P.bronze_null_report, P.BRONZE_NULL_REPORT_SQL, ["table_name", "column_name"]),
+    (P.schema_info, P.SCHEMA_INFO_SQL, ["position"]),
 ]
 
 
