@@ -226,10 +226,10 @@ def duplicate_impact(df: DataFrame, by: str, measure: str) -> DataFrame:
 
 
 def null_cells(df: DataFrame) -> DataFrame:
-    """Total missing cells (null, or NaN in float columns) over all columns."""
+    """Rows and total missing cells (null, or NaN in float columns) over all columns, in one pass."""
     flags = missing_flags(df).values()
     total = sum((F.count_if(f) for f in flags), F.lit(0))
-    return df.agg(total.cast("bigint").alias("null_cells"))
+    return df.agg(F.count(F.lit(1)).alias("rows"), total.cast("bigint").alias("null_cells"))
 
 
 def exact_duplicates(df: DataFrame) -> DataFrame:

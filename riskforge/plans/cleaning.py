@@ -161,15 +161,15 @@ def _silver_column(name: str, dtype, table: str):
     return c.alias(out)
 
 
-def _silver_table(bronze: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
+def _silver_table(bronze: DataFrame, deduped: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
     """(Silver frame, one-row counts of placeholders and NaN nulled) for one lender table.
 
-    Exact repeats are removed from the raw rows first, so rows that differ only
-    by a placeholder are never merged.
+    ``deduped`` is ``bronze`` without exact repeats; repeats are removed from
+    the raw rows first, so rows that differ only by a placeholder are never
+    merged.
     """
     text = [f.name for f in bronze.schema.fields if isinstance(f.dataType, StringType)]
     floats = [f.name for f in bronze.schema.fields if isinstance(f.dataType, (DoubleType, FloatType))]
-    deduped = bronze.distinct()
     placeholders = sum((F.count_if(F.trim(qcol(c)).isin(*PLACEHOLDER_TOKENS)) for c in text), F.lit(0))
     nans = sum((F.count_if(F.isnan(qcol(c))) for c in floats), F.lit(0))
     counts = deduped.agg(
@@ -186,17 +186,18 @@ def _silver_table(bronze: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
 def silver_lender_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the seven Silver lender tables and report rows in/out, duplicates, placeholders and NaN nulled.
 
-    The deduplicated rows are cached while they are both counted and written.
+    The deduplicated rows are cached while they are both counted and written,
+    so the deduplicating shuffle runs once per table.
     """
     base = out or run_dir(spark, "silver_lender_tables")
     rows = []
     for t in LENDER_TABLES:
         bronze = read_table(spark, root, t)
-        silver, counts = _silver_table(bronze, t)
-        silver.cache()
+        deduped = bronze.distinct().cache()
+        silver, counts = _silver_table(bronze, deduped, t)
         silver.write.mode("overwrite").parquet(f"{base}/{t}")
         c = counts.first()
-        silver.unpersist()
+        deduped.unpersist()
         rows_in = bronze.count()
         rows.append((t, rows_in, c["rows_out"], rows_in - c["rows_out"], c["placeholders_nulled"], c["nan_nulled"]))
     return parameter_table(

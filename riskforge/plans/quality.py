@@ -136,8 +136,7 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
     panels = dict(PANELS)
     rows = []
     for t, df in tables.items():
-        part = df.agg(F.count(F.lit(1)).alias("rows"))
-        part = attach_total(part, Q.exact_duplicates(df))
+        part = attach_total(Q.null_cells(df), Q.exact_duplicates(df))
         keys = DECLARED_KEYS[t]
         part = attach_total(part, Q.key_duplicates(df, keys) if keys else df.sparkSession.range(1).select(F.lit(None).cast("bigint").alias("key_duplicates")))
         part = attach_total(part, orphans.get(t, df.sparkSession.range(1).select(F.lit(0).cast("bigint").alias("orphan_rows"))))
@@ -145,7 +144,7 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
             mm = Q.month_continuity(df, panels[t]).agg(F.coalesce(F.sum("missing_months"), F.lit(0)).cast("bigint").alias("missing_months"))
         else:
             mm = df.sparkSession.range(1).select(F.lit(None).cast("bigint").alias("missing_months"))
-        part = attach_total(attach_total(part, mm), Q.null_cells(df))
+        part = attach_total(part, mm)
         rows.append(part.select(F.lit(t).alias("table_name"), "rows", "duplicate_rows", "key_duplicates", "orphan_rows", "missing_months", "null_cells"))
     path = f"{run_dir(spark, 'quality_report')}/report"
     _union(rows).write.mode("overwrite").parquet(path)
