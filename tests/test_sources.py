@@ -192,3 +192,26 @@ def test_stream_loads_each_file_once(spark, tmp_dir):
     out = incremental_ingest(spark, landing, target, ckpt)
     assert out.count() == rej.count()
     assert out.exceptAll(rej).count() == 0 and rej.exceptAll(out).count() == 0
+
+
+def test_publish_then_validate(spark, tmp_dir):
+    from riskforge.sources.landing import bronze_publish
+
+    root = f"{data_root()}/sf0.001"
+    tables = {t: read_table(spark, root, t) for t in ("bureau", "rejected")}
+    m = bronze_publish(spark, tables, f"{tmp_dir}/lake", "demo")
+    assert {r["table"] for r in m.collect()} == {"bureau", "rejected"}
+    report = validate_landing(m)
+    assert_landed(report)
+    assert report.agg(F.sum("rows")).first()[0] == sum(df.count() for df in tables.values())
+
+
+def test_select_source_files(spark, tmp_dir):
+    from riskforge.sources.archive import select_source_files
+
+    os.makedirs(f"{tmp_dir}/in")
+    _write(f"{tmp_dir}/in/bureau.csv", "a\n1\n")
+    _write(f"{tmp_dir}/in/extra.csv", "a\n1\n")
+    _write(f"{tmp_dir}/in/readme.txt", "not a table")
+    status = {r["file_name"]: r["status"] for r in select_source_files(spark, f"{tmp_dir}/in", ["bureau.csv", "bureau_balance.csv"]).collect()}
+    assert status == {"bureau.csv": "kept", "extra.csv": "ignored", "bureau_balance.csv": "missing"}
