@@ -251,7 +251,8 @@ def silver_rejected_loans(spark: SparkSession, root: str, out: str | None = None
     return spark.read.parquet(f"{base}/rejected").drop("application_year")
 
 
-# Reference SQL (DuckDB, raw tables registered as views under their names).
+# Each job's result stated as a DuckDB statement over the raw tables (registered as views
+# under their names); the tests compare the job with it.
 
 PARSE_PERCENT_SQL = """
 SELECT debt_to_income_ratio AS dti_text,

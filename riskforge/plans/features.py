@@ -114,8 +114,8 @@ def customer_features(spark: SparkSession, root: str, out: str | None = None) ->
     return written
 
 
-# Reference SQL (DuckDB, raw tables registered as views under their names):
-# independent statements of what each job returns, used by the tests.
+# Each job's result stated as a DuckDB statement over the raw tables (registered as views
+# under their names); the tests compare the job with it.
 
 BUREAU_EXPOSURE_SQL = """
 WITH b AS (

@@ -56,7 +56,8 @@ def risk_segments(spark: SparkSession, root: str) -> DataFrame:
     return M.risk_segments(customer_feature_frame(spark, root), read_table(spark, root, "application_train"))
 
 
-# Reference SQL (DuckDB, raw tables registered as views under their names).
+# Each job's result stated as a DuckDB statement over the raw tables (registered as views
+# under their names); the tests compare the job with it.
 
 RISK_SEGMENTS_SQL = """
 WITH f AS (""" + CUSTOMER_FEATURES_SQL + """),

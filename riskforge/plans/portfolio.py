@@ -84,7 +84,8 @@ def application_trend(spark: SparkSession, root: str) -> DataFrame:
     return L.application_trend(_apps(spark, root))
 
 
-# Reference SQL (DuckDB, raw tables registered as views under their names).
+# Each job's result stated as a DuckDB statement over the raw tables (registered as views
+# under their names); the tests compare the job with it.
 
 _LOANS = "(SELECT * FROM accepted WHERE loan_amnt IS NOT NULL)"
 _BAD = "('Charged Off', 'Default', 'Policy exception. Status:Charged Off')"

@@ -149,7 +149,8 @@ def table_profile(spark: SparkSession, root: str) -> DataFrame:
     return P.table_profile(read_table(spark, root, "bureau"), keys)
 
 
-# Reference SQL (DuckDB, raw tables registered as views under their names).
+# Each job's result stated as a DuckDB statement over the raw tables (registered as views
+# under their names); the tests compare the job with it.
 
 DUPLICATE_ROWS_SQL = """
 WITH d AS (SELECT *, count(*) AS n FROM rejected GROUP BY ALL)

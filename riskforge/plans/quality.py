@@ -151,7 +151,8 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-# Reference SQL (DuckDB, raw tables registered as views under their names).
+# Each job's result stated as a DuckDB statement over the raw tables (registered as views
+# under their names); the tests compare the job with it.
 
 
 def _references_sql(child: str, fk: str, parent: str) -> str:

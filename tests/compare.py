@@ -50,8 +50,8 @@ def assert_matches(spark_df, sql: str, root: str, keys: Sequence[str], rel: floa
     want = duckdb_frame(sql, root)
     cols = list(got.columns)
     missing = [c for c in cols if c not in want.columns]
-    assert not missing, f"reference lacks columns {missing}"
-    assert len(got) == len(want), f"{len(got)} rows, reference has {len(want)}"
+    assert not missing, f"SQL result lacks columns {missing}"
+    assert len(got) == len(want), f"{len(got)} rows, SQL result has {len(want)}"
 
     def keyed(df):
         out = {}
@@ -94,5 +94,5 @@ def assert_same_rows(spark_df, sql: str, root: str) -> None:
     def rows(df):
         return sorted(tuple(_cell(v) for v in r) for r in df.itertuples(index=False))
 
-    assert len(got) == len(want), f"{len(got)} rows, reference has {len(want)}"
+    assert len(got) == len(want), f"{len(got)} rows, SQL result has {len(want)}"
     assert rows(got) == rows(want)

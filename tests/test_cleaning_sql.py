@@ -1,4 +1,4 @@
-"""Cleaning steps against independent DuckDB statements."""
+"""Cleaning steps against DuckDB statements of the same result."""
 
 from __future__ import annotations
 
@@ -19,12 +19,12 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql,keys", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, job, sql, keys, folder):
+def test_job_matches_sql_statement(spark, job, sql, keys, folder):
     root = f"{data_root()}/{folder}"
     assert_matches(job(spark, root), sql, root, keys)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_normalize_status_matches_reference_rows(spark, folder):
+def test_normalize_status_matches_sql_rows(spark, folder):
     root = f"{data_root()}/{folder}"
     assert_same_rows(C.normalize_status(spark, root), C.NORMALIZE_STATUS_SQL, root)

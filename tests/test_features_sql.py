@@ -1,4 +1,4 @@
-"""Credit-history indicators against independent DuckDB statements, on the sf0.01 and odd tables."""
+"""Credit-history indicators against DuckDB statements of the same result, on the sf0.01 and odd tables."""
 
 from __future__ import annotations
 
@@ -32,6 +32,6 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql,keys", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, job, sql, keys, folder):
+def test_job_matches_sql_statement(spark, job, sql, keys, folder):
     root = f"{data_root()}/{folder}"
     assert_matches(job(spark, root), sql, root, keys, rel=1e-7, abs_=1e-6)

@@ -1,4 +1,4 @@
-"""Marketplace portfolio reports against independent DuckDB statements."""
+"""Marketplace portfolio reports against DuckDB statements of the same result."""
 
 from __future__ import annotations
 
@@ -28,13 +28,13 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql,keys", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, job, sql, keys, folder):
+def test_job_matches_sql_statement(spark, job, sql, keys, folder):
     root = f"{data_root()}/{folder}"
     assert_matches(job(spark, root), sql, root, keys, rel=1e-7, abs_=1e-6)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_unified_applications_match_reference_rows(spark, folder):
+def test_unified_applications_match_sql_rows(spark, folder):
     """The unified table has no key: compare it as a multiset of rows."""
     root = f"{data_root()}/{folder}"
     assert_same_rows(J.unify_applications(spark, root), J.UNIFIED_APPLICATIONS_SQL, root)

@@ -1,4 +1,4 @@
-"""Quality checks and table profiles against independent DuckDB statements."""
+"""Quality checks and table profiles against DuckDB statements of the same result."""
 
 from __future__ import annotations
 
@@ -31,7 +31,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql,keys", CASES, ids=[f"{c[0].__module__.rsplit('.', 1)[1]}.{c[0].__name__}" for c in CASES])
-def test_job_matches_reference_sql(spark, job, sql, keys, folder):
+def test_job_matches_sql_statement(spark, job, sql, keys, folder):
     root = f"{data_root()}/{folder}"
     got = job(spark, root)
     if "passed" in got.columns:
