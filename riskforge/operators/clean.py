@@ -16,7 +16,8 @@ from pyspark.sql.types import DataType, DoubleType, FloatType, StringType
 
 from riskforge.functions.codes import arrears_level, status_state
 from riskforge.functions.missing import clean_numeric, is_missing, nan_to_null
-from riskforge.functions.text import normalize_title, snake_case, trim_text
+from riskforge.functions.text import emp_years, month_year_date, normalize_title, snake_case, term_months, trim_text
+from riskforge.functions.text import parse_percent as pct_text
 from riskforge.operators.common import parameter_table, qcol, unpivot
 from riskforge.operators.order_stats import lower_median
 from riskforge.operators.profile import column_stats
@@ -123,6 +124,25 @@ def surrogate_key(df: DataFrame, chunk: int = 100_000) -> DataFrame:
     )
 
 
+def parse_percent(df: DataFrame, col: str, out: str | None = None) -> DataFrame:
+    """Adds the number in percentage text ('38.64%' -> 38.64) as ``out`` (default ``<col>_pct``)."""
+    return df.withColumn(out or f"{col}_pct", pct_text(qcol(col)))
+
+
+def type_loan_fields(
+    df: DataFrame,
+    term: str = "term",
+    emp_length: str = "emp_length",
+    dates: Sequence[str] = ("issue_d", "earliest_cr_line", "last_pymnt_d"),
+    date_format: str = "MMM-yyyy",
+) -> DataFrame:
+    """Adds term_months, emp_years and a first-of-month date per month-year text column."""
+    out = df.withColumn("term_months", term_months(qcol(term))).withColumn("emp_years", emp_years(qcol(emp_length)))
+    for c in dates:
+        out = out.withColumn(f"{c}_date", month_year_date(qcol(c), date_format))
+    return out
+
+
 def normalize_status(balance: DataFrame, col: str = "status") -> DataFrame:
     """Adds ``status_state`` and ``arrears_level`` decoded from the bureau status code."""
     return balance.select("*", status_state(F.col(col)).alias("status_state"), arrears_level(F.col(col)).alias("arrears_level"))

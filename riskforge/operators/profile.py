@@ -94,6 +94,16 @@ def null_profile(df: DataFrame) -> DataFrame:
     )
 
 
+def null_counts(df: DataFrame) -> DataFrame:
+    """Missing values per column (null, or NaN in float columns), in column order."""
+    return column_stats(df).orderBy("position").select("column_name", "null_count")
+
+
+def null_percentages(df: DataFrame) -> DataFrame:
+    """Missing share x 100 per column, emptiest first (ties by name)."""
+    return column_stats(df).orderBy(F.col("null_pct").desc_nulls_last(), "column_name").select("column_name", "null_pct")
+
+
 def columns_with_nulls(df: DataFrame) -> DataFrame:
     """Profile rows of the columns that have at least one missing value."""
     return null_profile(df).where("null_pct > 0")
@@ -226,6 +236,11 @@ def duplicate_keys(df: DataFrame, cols: str | Sequence[str]) -> DataFrame:
     return key_profile(df, [cols]).select("key_columns", "duplicates")
 
 
+def duplicate_composite_keys(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Rows beyond the first for a two- or three-column key (nulls equal to each other)."""
+    return duplicate_keys(df, list(cols))
+
+
 def duplicate_rows(df: DataFrame) -> DataFrame:
     """Exact duplicate rows (beyond the first copy) and their share of all rows."""
     groups = df.groupBy(*[qcol(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("n"))

@@ -224,3 +224,21 @@ def test_window_free_cadence_on_a_hot_customer(spark):
         assert (g["days_since_previous"] is None) == pd.isna(r.gap) and (pd.isna(r.gap) or g["days_since_previous"] == r.gap)
         assert (g["amount_change"] is None) == pd.isna(r.chg) and (pd.isna(r.chg) or math.isclose(g["amount_change"], r.chg))
         assert (g["mean_gap_days"] is None) == pd.isna(r.mean_gap) and (pd.isna(r.mean_gap) or math.isclose(g["mean_gap_days"], r.mean_gap))
+
+
+def test_loan_field_and_percent_operators(spark):
+    df = spark.createDataFrame(
+        [(" 36 months", "< 1 year", "Dec-2015", "38.64%"), ("60 months", "10+ years", "bad", "-1%"), (None, "n/a", None, "x%")],
+        "term string, emp_length string, issue_d string, dti string",
+    )
+    out = C.parse_percent(C.type_loan_fields(df, dates=["issue_d"]), "dti").collect()
+    assert [r["term_months"] for r in out] == [36, 60, None]
+    assert [r["emp_years"] for r in out] == [0, 10, None]
+    assert str(out[0]["issue_d_date"]) == "2015-12-01" and out[1]["issue_d_date"] is None
+    assert [r["dti_pct"] for r in out] == [38.64, -1.0, None]
+
+
+def test_null_counts_and_composite_keys(edge):
+    assert {r["column_name"]: r["null_count"] for r in P.null_counts(edge).collect()}["d"] == 4
+    assert P.null_percentages(edge).first()["column_name"] == "empty"
+    assert P.duplicate_composite_keys(edge, ["id", "s"]).first()["duplicates"] == 2

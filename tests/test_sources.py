@@ -215,3 +215,20 @@ def test_select_source_files(spark, tmp_dir):
     _write(f"{tmp_dir}/in/readme.txt", "not a table")
     status = {r["file_name"]: r["status"] for r in select_source_files(spark, f"{tmp_dir}/in", ["bureau.csv", "bureau_balance.csv"]).collect()}
     assert status == {"bureau.csv": "kept", "extra.csv": "ignored", "bureau_balance.csv": "missing"}
+
+
+def test_single_table_scans(spark, tmp_dir):
+    from riskforge.sources.ingest import csv_gzip_scan, zip_csv_scan
+
+    pdf = pd.DataFrame({"a": [1, 2], "b": ["x", None]})
+    pdf.to_csv(f"{tmp_dir}/t.csv.gz", index=False, compression="gzip")
+    assert csv_gzip_scan(spark, f"{tmp_dir}/t.csv.gz").count() == 2
+    with pytest.raises(SourceMissing):
+        csv_gzip_scan(spark, f"{tmp_dir}/none.csv.gz")
+    pdf.to_csv(f"{tmp_dir}/bureau.csv", index=False)
+    with zipfile.ZipFile(f"{tmp_dir}/a.zip", "w") as zf:
+        zf.write(f"{tmp_dir}/bureau.csv", "bureau.csv")
+    got = zip_csv_scan(spark, [f"{tmp_dir}/a.zip"], "bureau.csv", f"{tmp_dir}/staging")
+    assert sorted(r["a"] for r in got.collect()) == [1, 2]
+    with pytest.raises(SourceMissing):
+        zip_csv_scan(spark, [f"{tmp_dir}/a.zip"], "bureau_balance.csv", f"{tmp_dir}/staging2")
