@@ -50,3 +50,20 @@ def edge_labels(edges: Sequence[float]) -> list[str]:
     labels += [f"{fmt(a)}-{fmt(b)}" for a, b in zip(edges, edges[1:])]
     labels.append(f">={fmt(edges[-1])}")
     return labels
+
+
+# Money has at most three decimals; sums run as decimal(38, 6), so they are
+# exact and do not depend on the order rows arrive in.
+MONEY_DECIMAL = "decimal(38,6)"
+
+
+def exact_sum(c: Column) -> Column:
+    """Sum of a money column as an exact decimal, returned as double (NaN and null skipped)."""
+    v = F.when(~F.isnan(c), c)
+    return F.sum(v.cast(MONEY_DECIMAL)).cast("double")
+
+
+def exact_avg(c: Column) -> Column:
+    """Mean of a money column: exact decimal sum divided by the count of values (NaN and null skipped)."""
+    v = F.when(~F.isnan(c), c)
+    return F.sum(v.cast(MONEY_DECIMAL)).cast("double") / F.count(v)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from riskforge.functions.codes import ARREARS_CODES, CLOSED, CURRENT, UNKNOWN, arrears_level
 from riskforge.functions.missing import nan_to_null
-from riskforge.functions.ratios import safe_ratio
+from riskforge.functions.ratios import exact_avg, exact_sum, safe_ratio
 from riskforge.operators.common import attach_total
 
 ACTIVE, CLOSED_CREDIT = "Active", "Closed"
@@ -37,8 +37,8 @@ def bureau_exposure(bureau: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("credits"),
         F.count_if(F.col("credit_active") == ACTIVE).alias("active_credits"),
         F.count_if(F.col("credit_active") == CLOSED_CREDIT).alias("closed_credits"),
-        F.sum(_num("amt_credit_sum")).alias("total_credit"),
-        F.sum(debt).alias("total_debt"),
+        exact_sum(F.col("amt_credit_sum")).alias("total_credit"),
+        exact_sum(F.col("amt_credit_sum_debt")).alias("total_debt"),
         F.max("credit_day_overdue").cast("bigint").alias("max_days_overdue"),
         F.count_if(debt.isNull()).alias("unreported_debt"),
     )
@@ -62,8 +62,8 @@ def exposure_by_product(bureau: DataFrame) -> DataFrame:
     agg = bureau.groupingSets([[cur, typ, st], [cur, typ], [cur, st], [cur]], cur, typ, st).agg(
         F.grouping_id().alias("gid"),
         F.count(F.lit(1)).alias("credits"),
-        F.sum(_num("amt_credit_sum")).alias("total_credit"),
-        F.sum(_num("amt_credit_sum_debt")).alias("total_debt"),
+        exact_sum(F.col("amt_credit_sum")).alias("total_credit"),
+        exact_sum(F.col("amt_credit_sum_debt")).alias("total_debt"),
         F.count_if(st == ACTIVE).alias("active"),
     )
     # grouping_id bits: type is 2, state is 1 (set when the column is rolled up).
@@ -180,10 +180,10 @@ def application_outcomes(prev: DataFrame) -> DataFrame:
         F.count_if(status == REFUSED).alias("refused"),
         F.count_if(status == CANCELED).alias("canceled"),
         F.count_if(status == UNUSED).alias("unused"),
-        F.avg(amt_app).alias("mean_requested"),
-        F.avg(F.when(approved, amt_credit)).alias("mean_granted"),
-        F.sum(F.when(ratio_rows, amt_credit)).alias("_granted"),
-        F.sum(F.when(ratio_rows, amt_app)).alias("_requested"),
+        exact_avg(amt_app).alias("mean_requested"),
+        exact_avg(F.when(approved, amt_credit)).alias("mean_granted"),
+        exact_sum(F.when(ratio_rows, amt_credit)).alias("_granted"),
+        exact_sum(F.when(ratio_rows, amt_app)).alias("_requested"),
     )
     n = F.col("applications")
     return agg.select(
@@ -317,7 +317,7 @@ def settle_installments(payments: DataFrame) -> DataFrame:
         F.max(_num("amt_instalment")).alias("amount_due"),
         F.max(_num("days_instalment")).alias("due_day"),
         F.count(paid).alias("payments"),
-        F.coalesce(F.sum(paid), F.lit(0.0)).alias("total_paid"),
+        F.coalesce(exact_sum(paid), F.lit(0.0)).alias("total_paid"),
         F.max(_num("days_entry_payment")).alias("last_payment_day"),
     )
     paid_r, due_r = F.round("total_paid", 3), F.round("amount_due", 3)
@@ -348,7 +348,7 @@ def payment_behavior(payments: DataFrame) -> DataFrame:
     agg = settled.groupBy("sk_id_curr").agg(
         F.count(F.lit(1)).alias("instalments"),
         F.count_if(~is_paid).alias("unpaid"),
-        F.sum("total_paid").alias("total_paid"),
+        exact_sum(F.col("total_paid")).alias("total_paid"),
         F.avg(late).alias("mean_days_late"),
         F.max(late).alias("worst_days_late"),
         F.count_if(is_paid & (F.col("days_late") > 0)).alias("_late"),
@@ -395,8 +395,8 @@ def payment_delay_distribution(payments: DataFrame) -> DataFrame:
     )
     agg = settled.groupBy(band.alias("delay_band"), "state").agg(
         F.count(F.lit(1)).alias("instalments"),
-        F.sum("amount_due").alias("amount_due"),
-        F.sum("total_paid").alias("total_paid"),
+        exact_sum(F.col("amount_due")).alias("amount_due"),
+        exact_sum(F.col("total_paid")).alias("total_paid"),
     )
     total = agg.agg(F.sum("instalments").alias("_all"))
     return attach_total(agg, total).select(
@@ -414,10 +414,10 @@ def card_utilization(cards: DataFrame) -> DataFrame:
     agg = cards.groupBy("sk_id_curr").agg(
         F.count(F.lit(1)).alias("months"),
         F.avg(F.when(limit > 0, balance / limit)).alias("mean_utilization"),
-        F.avg(balance).alias("mean_balance"),
+        exact_avg(balance).alias("mean_balance"),
         F.max(_num("amt_total_receivable")).alias("peak_receivable"),
-        F.sum(_num("amt_payment_total_current")).alias("_paid"),
-        F.sum(_num("amt_inst_min_regularity")).alias("_min_due"),
+        exact_sum(F.col("amt_payment_total_current")).alias("_paid"),
+        exact_sum(F.col("amt_inst_min_regularity")).alias("_min_due"),
         F.count_if(F.col("sk_dpd") > 0).alias("_past_due"),
     )
     return agg.select(
@@ -435,10 +435,10 @@ def card_drawing_mix(cards: DataFrame) -> DataFrame:
     """Per customer: ATM, point-of-sale and other shares of card drawings."""
     atm, pos, other = _num("amt_drawings_atm_current"), _num("amt_drawings_pos_current"), _num("amt_drawings_other_current")
     agg = cards.groupBy("sk_id_curr").agg(
-        F.sum(_num("amt_drawings_current")).alias("total_drawings"),
-        F.sum(atm).alias("_atm"),
-        F.sum(pos).alias("_pos"),
-        F.sum(other).alias("_other"),
+        exact_sum(F.col("amt_drawings_current")).alias("total_drawings"),
+        exact_sum(atm).alias("_atm"),
+        exact_sum(pos).alias("_pos"),
+        exact_sum(other).alias("_other"),
         F.count_if(atm.isNull() & pos.isNull() & other.isNull()).alias("months_without_split"),
     )
     t = F.col("total_drawings")
@@ -470,7 +470,7 @@ def monthly_trend(panel: DataFrame, entity: str, measure: str, months: int = 3,
         F.max(F.col("lag") == 0).alias("_present"),
         F.max(F.when(F.col("lag") == 0, F.col("value"))).alias("value"),
         F.max(F.when(F.col("lag") == 1, F.col("value"))).alias("_prev"),
-        F.avg("value").alias("moving_mean"),
+        exact_avg(F.col("value")).alias("moving_mean"),
     ).where("_present")
     slopes = base.where(F.col("value").isNotNull()).groupBy(entity).agg(
         F.when(F.count_distinct(month) >= 2, F.regr_slope(F.col("value"), F.col(month).cast("double"))).alias("slope")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskforge.functions.missing import nan_to_null
-from riskforge.functions.ratios import band, edge_labels, guarded_corr, safe_ratio
+from riskforge.functions.ratios import band, edge_labels, exact_avg, exact_sum, guarded_corr, safe_ratio
 from riskforge.functions.text import emp_years, month_year_date, parse_percent, term_months, zip3
 from riskforge.operators.common import unpivot
 
@@ -61,7 +61,7 @@ def default_rate_by_segment(
     agg = loans.groupingSets([[g], [p], []], g, p).agg(
         F.grouping_id().alias("gid"),
         F.count(F.lit(1)).alias("loans"),
-        F.avg(nan_to_null(F.col("funded_amnt"))).alias("mean_funded"),
+        exact_avg(F.col("funded_amnt")).alias("mean_funded"),
         *_outcome_aggs(bad, final),
     )
     level = _level(F.col("gid"), {1: "grade", 2: "purpose", 3: "all"})
@@ -76,9 +76,9 @@ def funding_gap(accepted: DataFrame) -> DataFrame:
     agg = loans.groupingSets([[g], []], g).agg(
         F.grouping_id().alias("gid"),
         F.count(F.lit(1)).alias("loans"),
-        F.sum(req).alias("requested"),
-        F.sum(fund).alias("funded"),
-        F.sum(inv).alias("funded_by_investors"),
+        exact_sum(req).alias("requested"),
+        exact_sum(fund).alias("funded"),
+        exact_sum(inv).alias("funded_by_investors"),
         F.count_if(fund < req).alias("underfunded_loans"),
     )
     return agg.select(
@@ -101,9 +101,9 @@ def pricing_by_grade(accepted: DataFrame) -> DataFrame:
     agg = loans.rollup("grade", "sub_grade").agg(
         F.grouping_id().alias("gid"),
         F.count(F.lit(1)).alias("loans"),
-        F.avg(rate).alias("mean_rate"),
-        F.sum(rate * fund).alias("_rate_amount"),
-        F.sum(fund).alias("_amount"),
+        exact_avg(rate).alias("mean_rate"),
+        exact_sum(rate * fund).alias("_rate_amount"),
+        exact_sum(fund).alias("_amount"),
         F.min(rate).alias("min_rate"),
         F.max(rate).alias("max_rate"),
     )
@@ -208,9 +208,9 @@ def recovery_effectiveness(accepted: DataFrame, charged_off: Sequence[str] = CHA
     ).agg(
         F.grouping_id().alias("gid"),
         F.count(F.lit(1)).alias("loans"),
-        F.sum("unpaid").alias("unpaid_principal"),
-        F.sum("rec").alias("recoveries"),
-        F.sum("fee").alias("fees"),
+        exact_sum(F.col("unpaid")).alias("unpaid_principal"),
+        exact_sum(F.col("rec")).alias("recoveries"),
+        exact_sum(F.col("fee")).alias("fees"),
         F.count_if(F.col("rec") > 0).alias("loans_with_recovery"),
     )
     net = F.col("recoveries") - F.col("fees")
@@ -260,8 +260,8 @@ def _geo_rollup(rows: DataFrame, table: str, with_rate: bool) -> DataFrame:
     agg = rows.rollup("state", "zip3").agg(
         F.grouping_id().alias("gid"),
         F.count(F.lit(1)).alias("records"),
-        F.sum("amount").alias("total_amount"),
-        F.avg("amount").alias("mean_amount"),
+        exact_sum(F.col("amount")).alias("total_amount"),
+        exact_avg(F.col("amount")).alias("mean_amount"),
         *(_outcome_aggs(BAD_STATUSES, FINAL_STATUSES) if with_rate else []),
     )
     rate = _default_rate() if with_rate else F.lit(None).cast("double").alias("default_rate")
@@ -303,7 +303,7 @@ def portfolio_return(accepted: DataFrame) -> DataFrame:
         "recoveries": "recoveries",
     }
     agg = loans.groupingSets([[g], []], g).agg(
-        F.grouping_id().alias("gid"), *[F.sum(nan_to_null(F.col(c))).alias(a) for a, c in sums.items()]
+        F.grouping_id().alias("gid"), *[exact_sum(F.col(c)).alias(a) for a, c in sums.items()]
     )
     f = F.col("funded")
     return agg.select(
@@ -483,7 +483,7 @@ def application_trend(apps: DataFrame) -> DataFrame:
         .groupBy(F.trunc("app_date", "month").alias("month"), "approved")
         .agg(
             F.count(F.lit(1)).alias("applications"),
-            F.sum("amount").alias("total_amount"),
+            exact_sum(F.col("amount")).alias("total_amount"),
             F.avg("score").alias("mean_score"),
         )
     )

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskforge.functions.missing import missing_flags, nan_to_null
+from riskforge.functions.ratios import exact_sum
 from riskforge.operators.common import attach_total, parameter_table, qcol
 from riskforge.operators.profile import column_stats
 
@@ -210,8 +211,8 @@ def duplicate_impact(df: DataFrame, by: str, measure: str) -> DataFrame:
         F.grouping_id().alias("gid"),
         F.sum("__n").cast("bigint").alias("rows"),
         F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
-        F.sum(m * F.col("__n")).alias("amount_total"),
-        F.sum(m).alias("amount_dedup"),
+        exact_sum(m * F.col("__n")).alias("amount_total"),
+        exact_sum(m).alias("amount_dedup"),
     )
     return agg.select(
         F.when(F.col("gid") == 1, "all").otherwise(F.lit(by)).alias("scope"),

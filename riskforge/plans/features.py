@@ -126,7 +126,7 @@ g AS (
   SELECT sk_id_curr, credit_currency, count(*) AS credits,
          count(*) FILTER (WHERE credit_active = 'Active') AS active_credits,
          count(*) FILTER (WHERE credit_active = 'Closed') AS closed_credits,
-         sum(credit) AS total_credit, sum(debt) AS total_debt,
+         CAST(sum(CAST(credit AS DECIMAL(38,6))) AS DOUBLE) AS total_credit, CAST(sum(CAST(debt AS DECIMAL(38,6))) AS DOUBLE) AS total_debt,
          max(credit_day_overdue) AS max_days_overdue,
          count(*) FILTER (WHERE debt IS NULL) AS unreported_debt
   FROM b GROUP BY sk_id_curr, credit_currency)
@@ -181,10 +181,11 @@ g AS (
          count(*) FILTER (WHERE name_contract_status = 'Refused') AS refused,
          count(*) FILTER (WHERE name_contract_status = 'Canceled') AS canceled,
          count(*) FILTER (WHERE name_contract_status = 'Unused offer') AS unused,
-         avg(req) AS mean_requested,
-         avg(granted) FILTER (WHERE name_contract_status = 'Approved') AS mean_granted,
-         sum(granted) FILTER (WHERE name_contract_status = 'Approved' AND req > 0)
-           / nullif(sum(req) FILTER (WHERE name_contract_status = 'Approved' AND req > 0), 0) AS granted_ratio
+         (CAST(sum(CAST(req AS DECIMAL(38,6))) AS DOUBLE) / count(req)) AS mean_requested,
+         CAST(sum(CAST(granted AS DECIMAL(38,6))) FILTER (WHERE name_contract_status = 'Approved') AS DOUBLE)
+           / count(granted) FILTER (WHERE name_contract_status = 'Approved') AS mean_granted,
+         CAST(sum(CAST(granted AS DECIMAL(38,6))) FILTER (WHERE name_contract_status = 'Approved' AND req > 0) AS DOUBLE)
+           / nullif(CAST(sum(CAST(req AS DECIMAL(38,6))) FILTER (WHERE name_contract_status = 'Approved' AND req > 0) AS DOUBLE), 0) AS granted_ratio
   FROM p GROUP BY sk_id_curr)
 SELECT sk_id_curr, applications, approved, refused, canceled, unused,
        approved / applications AS approval_rate, refused / applications AS refusal_rate,
@@ -239,7 +240,7 @@ WITH p AS (
 g AS (
   SELECT sk_id_prev, num_instalment_version, num_instalment_number, max(sk_id_curr) AS sk_id_curr,
          max(amt_instalment) AS amount_due, max(days_instalment) AS due_day, count(paid) AS payments,
-         coalesce(sum(paid), 0.0) AS total_paid,
+         coalesce(CAST(sum(CAST(paid AS DECIMAL(38,6))) AS DOUBLE), 0.0) AS total_paid,
          max(CASE WHEN isnan(days_entry_payment) THEN NULL ELSE days_entry_payment END) AS last_payment_day
   FROM p GROUP BY sk_id_prev, num_instalment_version, num_instalment_number)
 SELECT *, CASE WHEN payments > 0 THEN last_payment_day - due_day END AS days_late,
@@ -253,7 +254,7 @@ PAYMENT_BEHAVIOR_SQL = """
 WITH s AS (""" + SETTLE_INSTALLMENTS_SQL + """),
 g AS (
   SELECT sk_id_curr, count(*) AS instalments, count(*) FILTER (WHERE state = 'unpaid') AS unpaid,
-         sum(total_paid) AS total_paid,
+         CAST(sum(CAST(total_paid AS DECIMAL(38,6))) AS DOUBLE) AS total_paid,
          avg(days_late) FILTER (WHERE state <> 'unpaid') AS mean_days_late,
          max(days_late) FILTER (WHERE state <> 'unpaid') AS worst_days_late,
          count(*) FILTER (WHERE state <> 'unpaid' AND days_late > 0) AS late,
@@ -276,7 +277,7 @@ b AS (
               WHEN days_late <= 30 THEN '1-30' WHEN days_late <= 90 THEN '31-90' WHEN days_late > 90 THEN '>90'
               ELSE 'unknown' END AS delay_band, state, amount_due, total_paid
   FROM s)
-SELECT delay_band, state, count(*) AS instalments, sum(amount_due) AS amount_due, sum(total_paid) AS total_paid,
+SELECT delay_band, state, count(*) AS instalments, CAST(sum(CAST(amount_due AS DECIMAL(38,6))) AS DOUBLE) AS amount_due, CAST(sum(CAST(total_paid AS DECIMAL(38,6))) AS DOUBLE) AS total_paid,
        count(*) / sum(count(*)) OVER () AS share
 FROM b GROUP BY delay_band, state
 """
@@ -284,17 +285,17 @@ FROM b GROUP BY delay_band, state
 CARD_UTILIZATION_SQL = """
 SELECT sk_id_curr, count(*) AS months,
        avg(amt_balance / amt_credit_limit_actual) FILTER (WHERE amt_credit_limit_actual > 0) AS mean_utilization,
-       avg(amt_balance) AS mean_balance, max(amt_total_receivable) AS peak_receivable,
-       sum(amt_payment_total_current) / nullif(sum(amt_inst_min_regularity), 0) AS payment_ratio,
+       (CAST(sum(CAST(amt_balance AS DECIMAL(38,6))) AS DOUBLE) / count(amt_balance)) AS mean_balance, max(amt_total_receivable) AS peak_receivable,
+       CAST(sum(CAST(amt_payment_total_current AS DECIMAL(38,6))) AS DOUBLE) / nullif(CAST(sum(CAST(amt_inst_min_regularity AS DECIMAL(38,6))) AS DOUBLE), 0) AS payment_ratio,
        count(*) FILTER (WHERE sk_dpd > 0) / count(*) AS past_due_share
 FROM credit_card_balance GROUP BY sk_id_curr
 """
 
 CARD_DRAWING_MIX_SQL = """
-SELECT sk_id_curr, sum(amt_drawings_current) AS total_drawings,
-       sum(amt_drawings_atm_current) / nullif(sum(amt_drawings_current), 0) AS atm_share,
-       sum(amt_drawings_pos_current) / nullif(sum(amt_drawings_current), 0) AS pos_share,
-       sum(amt_drawings_other_current) / nullif(sum(amt_drawings_current), 0) AS other_share,
+SELECT sk_id_curr, CAST(sum(CAST(amt_drawings_current AS DECIMAL(38,6))) AS DOUBLE) AS total_drawings,
+       CAST(sum(CAST(amt_drawings_atm_current AS DECIMAL(38,6))) AS DOUBLE) / nullif(CAST(sum(CAST(amt_drawings_current AS DECIMAL(38,6))) AS DOUBLE), 0) AS atm_share,
+       CAST(sum(CAST(amt_drawings_pos_current AS DECIMAL(38,6))) AS DOUBLE) / nullif(CAST(sum(CAST(amt_drawings_current AS DECIMAL(38,6))) AS DOUBLE), 0) AS pos_share,
+       CAST(sum(CAST(amt_drawings_other_current AS DECIMAL(38,6))) AS DOUBLE) / nullif(CAST(sum(CAST(amt_drawings_current AS DECIMAL(38,6))) AS DOUBLE), 0) AS other_share,
        count(*) FILTER (WHERE amt_drawings_atm_current IS NULL AND amt_drawings_pos_current IS NULL
                         AND amt_drawings_other_current IS NULL) AS months_without_split
 FROM credit_card_balance GROUP BY sk_id_curr
@@ -306,7 +307,7 @@ s AS (SELECT sk_id_prev, CASE WHEN count(DISTINCT months_balance) >= 2
                               THEN regr_slope(value, months_balance) END AS slope
       FROM b WHERE value IS NOT NULL GROUP BY sk_id_prev)
 SELECT b.sk_id_prev, b.months_balance, b.value,
-       (SELECT avg(x.value) FROM b x WHERE x.sk_id_prev = b.sk_id_prev
+       (SELECT (CAST(sum(CAST(x.value AS DECIMAL(38,6))) AS DOUBLE) / count(x.value)) FROM b x WHERE x.sk_id_prev = b.sk_id_prev
           AND x.months_balance BETWEEN b.months_balance - 2 AND b.months_balance) AS moving_mean,
        b.value - (SELECT x.value FROM b x WHERE x.sk_id_prev = b.sk_id_prev
           AND x.months_balance = b.months_balance - 1) AS change,
@@ -346,8 +347,8 @@ EXPOSURE_BY_PRODUCT_SQL = """
 SELECT CASE GROUPING(credit_type, credit_active) WHEN 0 THEN 'type_state' WHEN 1 THEN 'type'
             WHEN 2 THEN 'state' ELSE 'currency' END AS level,
        credit_currency, credit_type, credit_active, count(*) AS credits,
-       sum(CASE WHEN isnan(amt_credit_sum) THEN NULL ELSE amt_credit_sum END) AS total_credit,
-       sum(CASE WHEN isnan(amt_credit_sum_debt) THEN NULL ELSE amt_credit_sum_debt END) AS total_debt,
+       CAST(sum(CAST(CASE WHEN isnan(amt_credit_sum) THEN NULL ELSE amt_credit_sum END AS DECIMAL(38,6))) AS DOUBLE) AS total_credit,
+       CAST(sum(CAST(CASE WHEN isnan(amt_credit_sum_debt) THEN NULL ELSE amt_credit_sum_debt END AS DECIMAL(38,6))) AS DOUBLE) AS total_debt,
        count(*) FILTER (WHERE credit_active = 'Active') / count(*) AS active_share
 FROM bureau
 GROUP BY GROUPING SETS ((credit_currency, credit_type, credit_active), (credit_currency, credit_type),

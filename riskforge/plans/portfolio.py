@@ -94,7 +94,7 @@ _FINAL = "('Charged Off', 'Default', 'Policy exception. Status:Charged Off', 'Fu
 DEFAULT_RATE_BY_SEGMENT_SQL = f"""
 WITH g AS (
   SELECT CASE GROUPING(grade, purpose) WHEN 1 THEN 'grade' WHEN 2 THEN 'purpose' ELSE 'all' END AS level,
-         grade, purpose, count(*) AS loans, avg(funded_amnt) AS mean_funded,
+         grade, purpose, count(*) AS loans, (CAST(sum(CAST(funded_amnt AS DECIMAL(38,6))) AS DOUBLE) / count(funded_amnt)) AS mean_funded,
          count(*) FILTER (WHERE loan_status IN {_FINAL}) AS final_loans,
          count(*) FILTER (WHERE loan_status IN {_BAD}) AS bad_loans
   FROM {_LOANS} GROUP BY GROUPING SETS ((grade), (purpose), ()))
@@ -104,7 +104,7 @@ SELECT *, bad_loans / nullif(final_loans, 0) AS default_rate FROM g
 FUNDING_GAP_SQL = f"""
 WITH g AS (
   SELECT CASE GROUPING(grade) WHEN 0 THEN 'grade' ELSE 'all' END AS level, grade, count(*) AS loans,
-         sum(loan_amnt) AS requested, sum(funded_amnt) AS funded, sum(funded_amnt_inv) AS funded_by_investors,
+         CAST(sum(CAST(loan_amnt AS DECIMAL(38,6))) AS DOUBLE) AS requested, CAST(sum(CAST(funded_amnt AS DECIMAL(38,6))) AS DOUBLE) AS funded, CAST(sum(CAST(funded_amnt_inv AS DECIMAL(38,6))) AS DOUBLE) AS funded_by_investors,
          count(*) FILTER (WHERE funded_amnt < loan_amnt) AS underfunded_loans
   FROM {_LOANS} GROUP BY GROUPING SETS ((grade), ()))
 SELECT level, grade, loans, requested, funded, funded_by_investors, funded / nullif(requested, 0) AS funding_ratio,
@@ -114,8 +114,8 @@ FROM g
 
 PRICING_BY_GRADE_SQL = f"""
 SELECT CASE GROUPING(grade, sub_grade) WHEN 0 THEN 'sub_grade' WHEN 1 THEN 'grade' ELSE 'all' END AS level,
-       grade, sub_grade, count(*) AS loans, avg(int_rate) AS mean_rate,
-       sum(int_rate * funded_amnt) / nullif(sum(funded_amnt), 0) AS weighted_rate,
+       grade, sub_grade, count(*) AS loans, (CAST(sum(CAST(int_rate AS DECIMAL(38,6))) AS DOUBLE) / count(int_rate)) AS mean_rate,
+       CAST(sum(CAST(int_rate * funded_amnt AS DECIMAL(38,6))) AS DOUBLE) / nullif(CAST(sum(CAST(funded_amnt AS DECIMAL(38,6))) AS DOUBLE), 0) AS weighted_rate,
        min(int_rate) AS min_rate, max(int_rate) AS max_rate
 FROM {_LOANS} GROUP BY ROLLUP (grade, sub_grade)
 """
@@ -167,8 +167,8 @@ WITH l AS (SELECT coalesce(settlement_status, 'none') AS s, * FROM {_LOANS}
            WHERE loan_status IN ('Charged Off', 'Policy exception. Status:Charged Off')),
 g AS (
   SELECT CASE GROUPING(s) WHEN 1 THEN 'all' ELSE s END AS settlement_status, count(*) AS loans,
-         sum(funded_amnt - total_rec_prncp) AS unpaid_principal, sum(recoveries) AS recoveries,
-         sum(collection_recovery_fee) AS fees, count(*) FILTER (WHERE recoveries > 0) AS loans_with_recovery
+         CAST(sum(CAST(funded_amnt - total_rec_prncp AS DECIMAL(38,6))) AS DOUBLE) AS unpaid_principal, CAST(sum(CAST(recoveries AS DECIMAL(38,6))) AS DOUBLE) AS recoveries,
+         CAST(sum(CAST(collection_recovery_fee AS DECIMAL(38,6))) AS DOUBLE) AS fees, count(*) FILTER (WHERE recoveries > 0) AS loans_with_recovery
   FROM l GROUP BY GROUPING SETS ((s), ()))
 SELECT settlement_status, loans, unpaid_principal, recoveries, fees, recoveries - fees AS net_recoveries,
        (recoveries - fees) / nullif(unpaid_principal, 0) AS recovery_rate, loans_with_recovery
@@ -178,8 +178,8 @@ FROM g
 PORTFOLIO_RETURN_SQL = f"""
 WITH g AS (
   SELECT CASE GROUPING(grade) WHEN 0 THEN 'grade' ELSE 'all' END AS level, grade,
-         sum(funded_amnt) AS funded, sum(total_pymnt) AS received, sum(total_rec_int) AS interest,
-         sum(total_rec_prncp) AS principal, sum(recoveries) AS recoveries
+         CAST(sum(CAST(funded_amnt AS DECIMAL(38,6))) AS DOUBLE) AS funded, CAST(sum(CAST(total_pymnt AS DECIMAL(38,6))) AS DOUBLE) AS received, CAST(sum(CAST(total_rec_int AS DECIMAL(38,6))) AS DOUBLE) AS interest,
+         CAST(sum(CAST(total_rec_prncp AS DECIMAL(38,6))) AS DOUBLE) AS principal, CAST(sum(CAST(recoveries AS DECIMAL(38,6))) AS DOUBLE) AS recoveries
   FROM {_LOANS} GROUP BY GROUPING SETS ((grade), ()))
 SELECT *, received / nullif(funded, 0) AS return_ratio, interest / nullif(funded, 0) AS interest_ratio,
        principal / nullif(funded, 0) AS principal_ratio
@@ -249,7 +249,7 @@ FROM a GROUP BY approved
 APPLICATION_TREND_SQL = f"""
 WITH a AS ({UNIFIED_APPLICATIONS_SQL}),
 m AS (SELECT CAST(date_trunc('month', app_date) AS DATE) AS month, approved, count(*) AS applications,
-             sum(amount) AS total_amount, avg(score) AS mean_score
+             CAST(sum(CAST(amount AS DECIMAL(38,6))) AS DOUBLE) AS total_amount, avg(score) AS mean_score
       FROM a WHERE app_date IS NOT NULL GROUP BY ALL)
 SELECT m.*, m.applications / p.applications - 1 AS yoy_change
 FROM m LEFT JOIN m p ON p.approved = m.approved AND p.month = CAST(m.month - INTERVAL 12 MONTH AS DATE)
@@ -258,12 +258,12 @@ FROM m LEFT JOIN m p ON p.approved = m.approved AND p.month = CAST(m.month - INT
 GEOGRAPHIC_PERFORMANCE_SQL = f"""
 WITH acc AS (
   SELECT CASE GROUPING(addr_state, z) WHEN 0 THEN 'zip' WHEN 1 THEN 'state' ELSE 'all' END AS level,
-         addr_state AS state, z AS zip3, count(*) AS records, sum(funded_amnt) AS total_amount, avg(funded_amnt) AS mean_amount,
+         addr_state AS state, z AS zip3, count(*) AS records, CAST(sum(CAST(funded_amnt AS DECIMAL(38,6))) AS DOUBLE) AS total_amount, (CAST(sum(CAST(funded_amnt AS DECIMAL(38,6))) AS DOUBLE) / count(funded_amnt)) AS mean_amount,
          count(*) FILTER (WHERE loan_status IN {_BAD}) / nullif(count(*) FILTER (WHERE loan_status IN {_FINAL}), 0) AS default_rate
   FROM (SELECT *, substr(zip_code, 1, 3) AS z FROM {_LOANS}) GROUP BY ROLLUP (addr_state, z)),
 rej AS (
   SELECT CASE GROUPING(state, z) WHEN 0 THEN 'zip' WHEN 1 THEN 'state' ELSE 'all' END AS level,
-         state, z AS zip3, count(*) AS records, sum(amount_requested) AS total_amount, avg(amount_requested) AS mean_amount,
+         state, z AS zip3, count(*) AS records, CAST(sum(CAST(amount_requested AS DECIMAL(38,6))) AS DOUBLE) AS total_amount, (CAST(sum(CAST(amount_requested AS DECIMAL(38,6))) AS DOUBLE) / count(amount_requested)) AS mean_amount,
          CAST(NULL AS DOUBLE) AS default_rate
   FROM (SELECT *, substr(zip_code, 1, 3) AS z FROM rejected) GROUP BY ROLLUP (state, z))
 SELECT 'accepted' AS table_name, * FROM acc UNION ALL SELECT 'rejected', * FROM rej

@@ -187,8 +187,8 @@ DUPLICATE_IMPACT_SQL = """
 WITH d AS (SELECT *, count(*) AS n FROM rejected GROUP BY ALL)
 SELECT CASE GROUPING(state) WHEN 1 THEN 'all' ELSE 'state' END AS scope, state,
        sum(n) AS rows, count(*) AS distinct_rows, sum(n) - count(*) AS duplicate_rows,
-       sum(amount_requested * n) AS amount_total, sum(amount_requested) AS amount_dedup,
-       sum(amount_requested * n) - sum(amount_requested) AS amount_inflation
+       CAST(sum(CAST(amount_requested * n AS DECIMAL(38,6))) AS DOUBLE) AS amount_total, CAST(sum(CAST(amount_requested AS DECIMAL(38,6))) AS DOUBLE) AS amount_dedup,
+       CAST(sum(CAST(amount_requested * n AS DECIMAL(38,6))) AS DOUBLE) - CAST(sum(CAST(amount_requested AS DECIMAL(38,6))) AS DOUBLE) AS amount_inflation
 FROM d GROUP BY GROUPING SETS ((state), ())
 """
 

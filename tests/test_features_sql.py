@@ -34,4 +34,4 @@ CASES = [
 @pytest.mark.parametrize("job,sql,keys", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql_statement(spark, job, sql, keys, folder):
     root = f"{data_root()}/{folder}"
-    assert_matches(job(spark, root), sql, root, keys, rel=1e-7, abs_=1e-6)
+    assert_matches(job(spark, root), sql, root, keys, rel=1e-9, abs_=1e-9)

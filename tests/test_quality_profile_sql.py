@@ -36,4 +36,4 @@ def test_job_matches_sql_statement(spark, job, sql, keys, folder):
     got = job(spark, root)
     if "passed" in got.columns:
         got = got.drop("passed")
-    assert_matches(got, sql, root, keys, rel=1e-7, abs_=1e-6)
+    assert_matches(got, sql, root, keys, rel=1e-9, abs_=1e-9)
