@@ -202,6 +202,7 @@ FROM r
 """
 
 CHECK_RULES_SQL = """
+WITH r AS (
 SELECT 'R1' AS rule_id, 'bureau' AS table_name, count(*) AS checked, count(*) FILTER (WHERE sk_id_bureau IS NULL) AS failed FROM bureau
 UNION ALL SELECT 'R2', 'bureau', (SELECT count(*) FROM bureau),
   coalesce((SELECT sum(n) FROM (SELECT count(*) AS n FROM bureau GROUP BY sk_id_bureau) WHERE n > 1), 0)
@@ -210,4 +211,6 @@ UNION ALL SELECT 'R4', 'bureau', count(*), count(*) FILTER (WHERE NOT coalesce(N
 UNION ALL SELECT 'R5', 'bureau', count(*), count(*) FILTER (WHERE credit_active = 'Active' AND days_enddate_fact IS NOT NULL) FROM bureau
 UNION ALL SELECT 'R6', 'previous_application', count(*), count(*) FILTER (WHERE NOT coalesce(NOT isnan(amt_credit) AND amt_credit >= 0, false)) FROM previous_application
 UNION ALL SELECT 'R7', 'previous_application', count(*), count(*) FILTER (WHERE NOT coalesce(name_contract_status IN ('Approved', 'Canceled', 'Refused', 'Unused offer'), false)) FROM previous_application
+)
+SELECT rule_id, table_name, checked, failed, failed = 0 AS passed FROM r
 """

@@ -34,6 +34,4 @@ CASES = [
 def test_job_matches_sql_statement(spark, job, sql, keys, folder):
     root = f"{data_root()}/{folder}"
     got = job(spark, root)
-    if "passed" in got.columns:
-        got = got.drop("passed")
     assert_matches(got, sql, root, keys, rel=1e-9, abs_=1e-9)
