@@ -323,3 +323,35 @@ SELECT sk_id_bureau, months_balance, status,
        CASE WHEN trim(status) IN ('0','1','2','3','4','5') THEN CAST(trim(status) AS INTEGER) END AS arrears_level
 FROM bureau_balance
 """
+
+# The text columns of the current applications, coded by encode_categories.
+APPLICATION_TEXT_COLUMNS = (
+    "name_contract_type, code_gender, flag_own_car, flag_own_realty, name_income_type, "
+    "name_education_type, name_family_status, occupation_type, organization_type"
+)
+
+ENCODE_CATEGORIES_SQL = f"""
+WITH v AS (UNPIVOT (SELECT {APPLICATION_TEXT_COLUMNS} FROM application_train)
+           ON COLUMNS(*) INTO NAME column_name VALUE value),
+f AS (SELECT column_name, value, count(*) AS frequency FROM v WHERE value IS NOT NULL GROUP BY ALL)
+SELECT column_name, value,
+       CAST(row_number() OVER (PARTITION BY column_name ORDER BY frequency DESC, value) AS INTEGER) AS code,
+       frequency, frequency / sum(frequency) OVER (PARTITION BY column_name) AS share
+FROM f
+"""
+
+IMPUTE_SQL = """
+WITH a AS (SELECT *, CASE WHEN isnan(ext_source_3) THEN NULL ELSE ext_source_3 END AS e3,
+                     CASE WHEN isnan(amt_req_credit_bureau_year) THEN NULL ELSE amt_req_credit_bureau_year END AS rq,
+                     CASE WHEN isnan(own_car_age) THEN NULL ELSE own_car_age END AS car
+           FROM application_train),
+s AS (SELECT avg(e3) AS mean_e3, quantile_disc(rq, 0.5) AS median_rq FROM a),
+m AS (SELECT occupation_type AS mode_occ FROM a WHERE occupation_type IS NOT NULL
+      GROUP BY occupation_type ORDER BY count(*) DESC, occupation_type LIMIT 1)
+SELECT sk_id_curr,
+       coalesce(e3, s.mean_e3) AS ext_source_3, e3 IS NULL AS ext_source_3_was_missing,
+       coalesce(rq, s.median_rq) AS amt_req_credit_bureau_year, rq IS NULL AS amt_req_credit_bureau_year_was_missing,
+       coalesce(occupation_type, (SELECT mode_occ FROM m)) AS occupation_type, occupation_type IS NULL AS occupation_type_was_missing,
+       coalesce(car, 0.0) AS own_car_age, car IS NULL AS own_car_age_was_missing
+FROM a, s
+"""

@@ -239,3 +239,20 @@ SELECT CAST(d.position AS INTEGER) AS position, d.column_name,
        n.table_rows - n.null_count AS non_null
 FROM d JOIN n USING (column_name)
 """
+
+NULL_BANDS_SQL = """
+WITH c AS (""" + _null_counts_sql("application_train") + """),
+b AS (SELECT column_name, CASE WHEN 100.0 * null_count / table_rows > 50 THEN 'high'
+                               WHEN 100.0 * null_count / table_rows > 20 THEN 'medium'
+                               WHEN null_count > 0 THEN 'low' END AS band FROM c),
+bands(band, ord) AS (VALUES ('high', 1), ('medium', 2), ('low', 3))
+SELECT bands.band, CAST(count(b.column_name) AS INTEGER) AS columns,
+       coalesce(list(b.column_name ORDER BY b.column_name) FILTER (WHERE b.column_name IS NOT NULL), []) AS column_names
+FROM bands LEFT JOIN b ON b.band = bands.band GROUP BY bands.band, bands.ord
+"""
+
+DTYPE_COUNTS_SQL = """
+SELECT CASE column_type WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double' WHEN 'VARCHAR' THEN 'string'
+            ELSE lower(column_type) END AS dtype, CAST(count(*) AS INTEGER) AS columns
+FROM (DESCRIBE application_train) GROUP BY 1
+"""

@@ -214,3 +214,24 @@ UNION ALL SELECT 'R7', 'previous_application', count(*), count(*) FILTER (WHERE
 )
 SELECT rule_id, table_name, checked, failed, failed = 0 AS passed FROM r
 """
+
+
+CHECK_CONTRACT_SQL = """
+WITH expected(column_name, expected_type, required, ord) AS (VALUES
+  ('sk_id_curr', 'bigint', true, 0), ('sk_id_bureau', 'bigint', true, 1), ('credit_active', 'string', true, 2),
+  ('amt_credit_sum', 'double', true, 3), ('amt_credit_sum_debt', 'double', false, 4),
+  ('days_enddate_fact', 'bigint', false, 5), ('credit_status', 'string', false, 6)),
+actual AS (
+  SELECT d.column_name, CASE d.column_type WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double'
+                             WHEN 'VARCHAR' THEN 'string' ELSE lower(d.column_type) END AS actual_type, n.null_count
+  FROM (DESCRIBE bureau) d
+  JOIN (UNPIVOT (SELECT sum(CASE WHEN COLUMNS(*) IS NULL OR coalesce(isnan(TRY_CAST(COLUMNS(*) AS DOUBLE)), false)
+                                 THEN 1 ELSE 0 END) FROM bureau)
+        ON COLUMNS(*) INTO NAME column_name VALUE null_count) n USING (column_name))
+SELECT coalesce(e.column_name, a.column_name) AS column_name, e.expected_type, a.actual_type,
+       CASE WHEN a.actual_type IS NULL THEN 'missing' WHEN e.expected_type IS NULL THEN 'extra'
+            WHEN e.expected_type <> a.actual_type THEN 'type' WHEN e.required AND a.null_count > 0 THEN 'nulls'
+            ELSE 'ok' END AS issue,
+       CAST(a.null_count AS BIGINT) AS null_count
+FROM expected e FULL JOIN actual a ON e.column_name = a.column_name
+"""

@@ -14,6 +14,8 @@ CASES = [
     (C.null_placeholders, C.NULL_PLACEHOLDERS_SQL, ["sk_id_prev"]),
     (C.deduplicate, C.DEDUPLICATE_SQL, ["sk_id_bureau", "months_balance"]),
     (C.classify_nulls, C.CLASSIFY_NULLS_SQL, ["table_name", "column_name"]),
+    (C.encode_categories, C.ENCODE_CATEGORIES_SQL, ["column_name", "value"]),
+    (C.impute, C.IMPUTE_SQL, ["sk_id_curr"]),
 ]
 
 

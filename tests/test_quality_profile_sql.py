@@ -26,6 +26,9 @@ CASES = [
     (P.top_null_columns, P.TOP_NULL_COLUMNS_SQL, ["column_name"]),
     (P.bronze_null_report, P.BRONZE_NULL_REPORT_SQL, ["table_name", "column_name"]),
     (P.schema_info, P.SCHEMA_INFO_SQL, ["position"]),
+    (P.null_bands, P.NULL_BANDS_SQL, ["band"]),
+    (P.dtype_counts, P.DTYPE_COUNTS_SQL, ["dtype"]),
+    (Q.check_contract, Q.CHECK_CONTRACT_SQL, ["column_name"]),
 ]
 
 
