@@ -12,6 +12,7 @@ from riskforge.functions import text as TX
 from riskforge.functions.text import emp_years, month_year_date, snake_case, term_months, trim_text, zip3
 from riskforge.operators import clean as C
 from riskforge.operators.common import parameter_table, qcol
+from riskforge.plans.profiling import null_counts_sql
 from riskforge.session import run_dir
 from riskforge.tables import LENDER_TABLES, read_table
 
@@ -355,3 +356,9 @@ SELECT sk_id_curr,
        coalesce(car, 0.0) AS own_car_age, car IS NULL AS own_car_age_was_missing
 FROM a, s
 """
+
+DROP_SPARSE_COLUMNS_SQL = f"""
+SELECT column_name, 100.0 * null_count / nullif(table_rows, 0) AS null_pct,
+       coalesce(100.0 * null_count / nullif(table_rows, 0) <= 90 AND null_count < table_rows, false) AS kept
+FROM ({null_counts_sql("accepted")})
+"""

@@ -268,3 +268,30 @@ rej AS (
   FROM (SELECT *, substr(zip_code, 1, 3) AS z FROM rejected) GROUP BY ROLLUP (state, z))
 SELECT 'accepted' AS table_name, * FROM acc UNION ALL SELECT 'rejected', * FROM rej
 """
+
+REJECTED_PROFILE_SQL = """
+WITH r AS (
+  SELECT amount_requested AS amount, risk_score AS score,
+         CASE WHEN amount_requested IS NULL THEN 'unknown' WHEN amount_requested < 5000 THEN '<5000'
+              WHEN amount_requested < 10000 THEN '5000-10000' WHEN amount_requested < 20000 THEN '10000-20000'
+              WHEN amount_requested < 30000 THEN '20000-30000' ELSE '>=30000' END AS amount_band,
+         TRY_CAST(nullif(regexp_extract(trim(debt_to_income_ratio), '^([+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?)\\s*%?$', 1), '') AS DOUBLE) AS dti,
+         coalesce(trim(employment_length), 'unknown') AS employment
+  FROM rejected),
+top AS (
+  SELECT amount, count(*) AS requests, avg(score) AS mean_score FROM r GROUP BY amount
+  ORDER BY requests DESC, amount LIMIT 10)
+SELECT 'top_amount' AS section,
+       CASE WHEN amount = floor(amount) THEN CAST(CAST(amount AS BIGINT) AS VARCHAR)
+            ELSE rtrim(rtrim(printf('%.6f', amount), '0'), '.') END AS band,
+       CAST(row_number() OVER (ORDER BY requests DESC, amount) AS INTEGER) AS rank, requests, mean_score
+FROM top
+UNION ALL
+SELECT 'amount_band', amount_band, NULL, count(*), avg(score) FROM r GROUP BY amount_band
+UNION ALL
+SELECT 'dti_band', CASE WHEN dti IS NULL THEN 'unknown' WHEN dti < 10 THEN '<10' WHEN dti < 20 THEN '10-20'
+                        WHEN dti < 30 THEN '20-30' WHEN dti < 40 THEN '30-40' ELSE '>=40' END, NULL, count(*), avg(score)
+FROM r GROUP BY 2
+UNION ALL
+SELECT 'employment', employment, NULL, count(*), avg(score) FROM r GROUP BY employment
+"""

@@ -197,7 +197,7 @@ FROM k
 """
 
 
-def _null_counts_sql(table: str) -> str:
+def null_counts_sql(table: str) -> str:
     """Missing values (null, or NaN in numbers) of every column of ``table``, as (column_name, null_count)."""
     return f"""
     SELECT column_name, CAST(null_count AS BIGINT) AS null_count, (SELECT count(*) FROM {table}) AS table_rows
@@ -208,14 +208,14 @@ def _null_counts_sql(table: str) -> str:
 
 
 NULL_PROFILE_SQL = f"""
-WITH c AS ({_null_counts_sql("bureau")})
+WITH c AS ({null_counts_sql("bureau")})
 SELECT column_name, null_count, 100.0 * null_count / nullif(table_rows, 0) AS null_pct, null_count > 0 AS has_nulls,
        CAST(row_number() OVER (ORDER BY 100.0 * null_count / nullif(table_rows, 0) DESC NULLS LAST, column_name) AS INTEGER) AS rank
 FROM c
 """
 
 TOP_NULL_COLUMNS_SQL = f"""
-WITH c AS ({_null_counts_sql("previous_application")})
+WITH c AS ({null_counts_sql("previous_application")})
 SELECT column_name, 100.0 * null_count / nullif(table_rows, 0) AS null_percentage
 FROM c ORDER BY null_percentage DESC NULLS LAST, column_name LIMIT 20
 """
@@ -226,13 +226,13 @@ SELECT '{t}' AS table_name, column_name, null_count, 100.0 * null_count / nullif
        CASE WHEN 100.0 * null_count / table_rows > 50 THEN 'high' WHEN 100.0 * null_count / table_rows > 20 THEN 'medium'
             WHEN null_count > 0 THEN 'low' ELSE 'none' END AS band,
        CAST(row_number() OVER (ORDER BY 100.0 * null_count / nullif(table_rows, 0) DESC NULLS LAST, column_name) AS INTEGER) AS rank
-FROM ({_null_counts_sql(t)})"""
+FROM ({null_counts_sql(t)})"""
     for t in ALL_TABLES
 )
 
 SCHEMA_INFO_SQL = """
 WITH d AS (SELECT row_number() OVER () AS position, column_name, column_type FROM (DESCRIBE accepted)),
-n AS (""" + _null_counts_sql("accepted") + """)
+n AS (""" + null_counts_sql("accepted") + """)
 SELECT CAST(d.position AS INTEGER) AS position, d.column_name,
        CASE d.column_type WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double' WHEN 'VARCHAR' THEN 'string'
             ELSE lower(d.column_type) END AS dtype,
@@ -241,7 +241,7 @@ FROM d JOIN n USING (column_name)
 """
 
 NULL_BANDS_SQL = """
-WITH c AS (""" + _null_counts_sql("application_train") + """),
+WITH c AS (""" + null_counts_sql("application_train") + """),
 b AS (SELECT column_name, CASE WHEN 100.0 * null_count / table_rows > 50 THEN 'high'
                                WHEN 100.0 * null_count / table_rows > 20 THEN 'medium'
                                WHEN null_count > 0 THEN 'low' END AS band FROM c),
@@ -256,3 +256,26 @@ SELECT CASE column_type WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double'
             ELSE lower(column_type) END AS dtype, CAST(count(*) AS INTEGER) AS columns
 FROM (DESCRIBE application_train) GROUP BY 1
 """
+
+
+def distinct_values_sql(table: str) -> str:
+    """(column_name, distinct_values, null_count, column_type, position) of every column; NaN counts as missing."""
+    return f"""
+    WITH d AS (UNPIVOT (SELECT count(DISTINCT CASE WHEN coalesce(isnan(TRY_CAST(COLUMNS(*) AS DOUBLE)), false) THEN NULL
+                                                   ELSE COLUMNS(*) END) FROM {table})
+               ON COLUMNS(*) INTO NAME column_name VALUE distinct_values),
+    t AS (SELECT row_number() OVER () AS position, column_name, column_type FROM (DESCRIBE {table}))
+    SELECT t.position, d.column_name, CAST(d.distinct_values AS BIGINT) AS distinct_values, n.null_count, t.column_type, n.table_rows
+    FROM d JOIN ({null_counts_sql(table)}) n USING (column_name) JOIN t USING (column_name)"""
+
+
+CATEGORICAL_CARDINALITY_SQL = f"""
+SELECT column_name, distinct_values, null_count FROM ({distinct_values_sql("accepted")}) WHERE column_type = 'VARCHAR'
+"""
+
+CARDINALITY_CLASSES_SQL = f"""
+SELECT column_name, distinct_values,
+       CASE WHEN table_rows > 0 AND null_count = 0 AND distinct_values = table_rows THEN 'identifier'
+            WHEN distinct_values <= 10 THEN 'low' WHEN distinct_values <= 100 THEN 'medium' ELSE 'high' END AS class
+FROM ({distinct_values_sql("previous_application")})
+"""

@@ -16,6 +16,7 @@ CASES = [
     (C.classify_nulls, C.CLASSIFY_NULLS_SQL, ["table_name", "column_name"]),
     (C.encode_categories, C.ENCODE_CATEGORIES_SQL, ["column_name", "value"]),
     (C.impute, C.IMPUTE_SQL, ["sk_id_curr"]),
+    (C.drop_sparse_columns, C.DROP_SPARSE_COLUMNS_SQL, ["column_name"]),
 ]
 
 

@@ -28,6 +28,8 @@ CASES = [
     (P.schema_info, P.SCHEMA_INFO_SQL, ["position"]),
     (P.null_bands, P.NULL_BANDS_SQL, ["band"]),
     (P.dtype_counts, P.DTYPE_COUNTS_SQL, ["dtype"]),
+    (P.categorical_cardinality, P.CATEGORICAL_CARDINALITY_SQL, ["column_name"]),
+    (P.cardinality_classes, P.CARDINALITY_CLASSES_SQL, ["column_name"]),
     (Q.check_contract, Q.CHECK_CONTRACT_SQL, ["column_name"]),
 ]
 
