@@ -362,3 +362,13 @@ SELECT column_name, 100.0 * null_count / nullif(table_rows, 0) AS null_pct,
        coalesce(100.0 * null_count / nullif(table_rows, 0) <= 90 AND null_count < table_rows, false) AS kept
 FROM ({null_counts_sql("accepted")})
 """
+
+SILVER_ACCEPTED_LOANS_SQL = """
+SELECT CAST(trim(id) AS BIGINT) AS loan_id, loan_amnt, funded_amnt,
+       TRY_CAST(nullif(regexp_extract(trim(term), '^(\\d+)( +months?)?$', 1), '') AS INTEGER) AS term_months,
+       int_rate, grade, sub_grade,
+       CASE WHEN trim(emp_length) = '< 1 year' THEN 0
+            ELSE TRY_CAST(nullif(regexp_extract(trim(emp_length), '^(\\d+)\\+? +years?$', 1), '') AS INTEGER) END AS emp_years,
+       CAST(try_strptime(trim(issue_d), '%b-%Y') AS DATE) AS issue_date, loan_status, purpose, addr_state
+FROM accepted WHERE regexp_matches(trim(id), '^[0-9]+$')
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from riskforge.functions.text import month_year_date
 from riskforge.operators import quality as Q
 from riskforge.operators.common import attach_total
+from riskforge.plans.profiling import null_counts_sql
 from riskforge.session import run_dir
 from riskforge.tables import ALL_TABLES, read_table
 
@@ -235,3 +236,32 @@ SELECT coalesce(e.column_name, a.column_name) AS column_name, e.expected_type, a
        CAST(a.null_count AS BIGINT) AS null_count
 FROM expected e FULL JOIN actual a ON e.column_name = a.column_name
 """
+
+
+def _report_row_sql(table: str) -> str:
+    keys = DECLARED_KEYS[table]
+    key_dups = (
+        f"(SELECT CAST(coalesce(sum(n - 1), 0) AS BIGINT) FROM (SELECT count(*) AS n FROM {table} GROUP BY {', '.join(keys)}))"
+        if keys else "CAST(NULL AS BIGINT)"
+    )
+    orphans = [
+        f"(SELECT count(*) FROM {c} x WHERE x.{fk} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {p} y WHERE y.{fk} = x.{fk}))"
+        for c, fk, p in RELATIONS if c == table
+    ]
+    panels = dict(PANELS)
+    months = (
+        f"""(SELECT CAST(coalesce(sum(mx - mn + 1 - d), 0) AS BIGINT) FROM (
+              SELECT max(months_balance) AS mx, min(months_balance) AS mn, count(DISTINCT months_balance) AS d
+              FROM {table} GROUP BY {panels[table]}))"""
+        if table in panels else "CAST(NULL AS BIGINT)"
+    )
+    return f"""
+SELECT '{table}' AS table_name, (SELECT count(*) FROM {table}) AS rows,
+       (SELECT CAST(coalesce(sum(n - 1), 0) AS BIGINT) FROM (SELECT *, count(*) AS n FROM {table} GROUP BY ALL)) AS duplicate_rows,
+       {key_dups} AS key_duplicates,
+       CAST({' + '.join(orphans) if orphans else '0'} AS BIGINT) AS orphan_rows,
+       {months} AS missing_months,
+       (SELECT CAST(sum(null_count) AS BIGINT) FROM ({null_counts_sql(table)})) AS null_cells"""
+
+
+QUALITY_REPORT_SQL = "\nUNION ALL".join(_report_row_sql(t) for t in ALL_TABLES)

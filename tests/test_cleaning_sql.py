@@ -17,6 +17,7 @@ CASES = [
     (C.encode_categories, C.ENCODE_CATEGORIES_SQL, ["column_name", "value"]),
     (C.impute, C.IMPUTE_SQL, ["sk_id_curr"]),
     (C.drop_sparse_columns, C.DROP_SPARSE_COLUMNS_SQL, ["column_name"]),
+    (C.silver_accepted_loans, C.SILVER_ACCEPTED_LOANS_SQL, ["loan_id"]),
 ]
 
 

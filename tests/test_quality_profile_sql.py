@@ -31,6 +31,7 @@ CASES = [
     (P.categorical_cardinality, P.CATEGORICAL_CARDINALITY_SQL, ["column_name"]),
     (P.cardinality_classes, P.CARDINALITY_CLASSES_SQL, ["column_name"]),
     (Q.check_contract, Q.CHECK_CONTRACT_SQL, ["column_name"]),
+    (Q.quality_report, Q.QUALITY_REPORT_SQL, ["table_name"]),
 ]
 
 
