@@ -372,3 +372,19 @@ SELECT CAST(trim(id) AS BIGINT) AS loan_id, loan_amnt, funded_amnt,
        CAST(try_strptime(trim(issue_d), '%b-%Y') AS DATE) AS issue_date, loan_status, purpose, addr_state
 FROM accepted WHERE regexp_matches(trim(id), '^[0-9]+$')
 """
+
+
+def _silver_report_sql(table: str) -> str:
+    def per_column_total(expr: str) -> str:
+        return f"""(SELECT CAST(coalesce(sum(v), 0) AS BIGINT) FROM (UNPIVOT (SELECT sum(CASE WHEN {expr} THEN 1 ELSE 0 END)
+                   FROM (SELECT DISTINCT * FROM {table})) ON COLUMNS(*) INTO NAME c VALUE v))"""
+
+    return f"""
+SELECT '{table}' AS table_name, (SELECT count(*) FROM {table}) AS rows_in,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS rows_out,
+       (SELECT count(*) FROM {table}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS duplicates_removed,
+       {per_column_total("trim(CAST(COLUMNS(*) AS VARCHAR)) = 'XNA'")} AS placeholders_nulled,
+       {per_column_total("coalesce(isnan(TRY_CAST(COLUMNS(*) AS DOUBLE)), false) AND typeof(COLUMNS(*)) = 'DOUBLE'")} AS nan_nulled"""
+
+
+SILVER_LENDER_TABLES_SQL = "\nUNION ALL".join(_silver_report_sql(t) for t in LENDER_TABLES)

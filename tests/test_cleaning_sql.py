@@ -18,6 +18,7 @@ CASES = [
     (C.impute, C.IMPUTE_SQL, ["sk_id_curr"]),
     (C.drop_sparse_columns, C.DROP_SPARSE_COLUMNS_SQL, ["column_name"]),
     (C.silver_accepted_loans, C.SILVER_ACCEPTED_LOANS_SQL, ["loan_id"]),
+    (C.silver_lender_tables, C.SILVER_LENDER_TABLES_SQL, ["table_name"]),
 ]
 
 
