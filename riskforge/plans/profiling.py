@@ -279,3 +279,37 @@ SELECT column_name, distinct_values,
             WHEN distinct_values <= 10 THEN 'low' WHEN distinct_values <= 100 THEN 'medium' ELSE 'high' END AS class
 FROM ({distinct_values_sql("previous_application")})
 """
+
+
+def _key_sql(table: str, cols: list[str]) -> str:
+    key = ",".join(cols)
+    return f"""
+SELECT 'keys', '{key}', 'distinct', CAST(count(*) AS DOUBLE), CAST(NULL AS VARCHAR) FROM (SELECT DISTINCT {key} FROM {table})
+UNION ALL
+SELECT 'keys', '{key}', 'duplicates', CAST((SELECT count(*) FROM {table}) - count(*) AS DOUBLE), NULL
+FROM (SELECT DISTINCT {key} FROM {table})"""
+
+
+TABLE_PROFILE_SQL = f"""
+WITH s AS ({distinct_values_sql("bureau")}),
+p AS (SELECT *, 100.0 * null_count / nullif(table_rows, 0) AS pct FROM s)
+SELECT 'shape' AS section, CAST(NULL AS VARCHAR) AS column_name, 'rows' AS metric,
+       CAST((SELECT count(*) FROM bureau) AS DOUBLE) AS value, CAST(NULL AS VARCHAR) AS text_value
+UNION ALL SELECT 'shape', NULL, 'columns', CAST(count(*) AS DOUBLE), NULL FROM p
+UNION ALL SELECT 'types', column_name, 'dtype', NULL,
+       CASE column_type WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double' WHEN 'VARCHAR' THEN 'string'
+            ELSE lower(column_type) END FROM p
+UNION ALL SELECT 'types', column_name, 'non_null', CAST(table_rows - null_count AS DOUBLE), NULL FROM p
+UNION ALL SELECT 'nulls', column_name, 'null_count', CAST(null_count AS DOUBLE), NULL FROM p
+UNION ALL SELECT 'nulls', column_name, 'null_pct', pct, NULL FROM p
+UNION ALL SELECT 'bands', NULL, 'high', CAST(count(*) FILTER (WHERE pct > 50) AS DOUBLE), NULL FROM p
+UNION ALL SELECT 'bands', NULL, 'medium', CAST(count(*) FILTER (WHERE pct > 20 AND pct <= 50) AS DOUBLE), NULL FROM p
+UNION ALL SELECT 'bands', NULL, 'low', CAST(count(*) FILTER (WHERE pct > 0 AND pct <= 20) AS DOUBLE), NULL FROM p
+UNION ALL {_key_sql("bureau", ["sk_id_bureau"])}
+UNION ALL {_key_sql("bureau", ["sk_id_curr"])}
+UNION ALL {_key_sql("bureau", ["sk_id_curr", "sk_id_bureau"])}
+UNION ALL SELECT 'duplicates', NULL, 'duplicate_rows',
+       CAST((SELECT count(*) FROM bureau) - (SELECT count(*) FROM (SELECT DISTINCT * FROM bureau)) AS DOUBLE), NULL
+UNION ALL SELECT 'cardinality', column_name, 'distinct_values', CAST(distinct_values AS DOUBLE), NULL
+FROM p WHERE column_type = 'VARCHAR'
+"""

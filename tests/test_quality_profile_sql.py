@@ -30,6 +30,7 @@ CASES = [
     (P.dtype_counts, P.DTYPE_COUNTS_SQL, ["dtype"]),
     (P.categorical_cardinality, P.CATEGORICAL_CARDINALITY_SQL, ["column_name"]),
     (P.cardinality_classes, P.CARDINALITY_CLASSES_SQL, ["column_name"]),
+    (P.table_profile, P.TABLE_PROFILE_SQL, ["section", "column_name", "metric"]),
     (Q.check_contract, Q.CHECK_CONTRACT_SQL, ["column_name"]),
     (Q.quality_report, Q.QUALITY_REPORT_SQL, ["table_name"]),
 ]
