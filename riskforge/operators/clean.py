@@ -240,13 +240,20 @@ def impute(
 
 
 def group_rare_categories(df: DataFrame, col: str, min_count: int = 50, key: str = "id") -> DataFrame:
-    """Normalised free text with values held by fewer than ``min_count`` rows folded into 'other'."""
-    norm = normalize_title(qcol(col))
-    rows = df.select(qcol(key), qcol(col), norm.alias("__norm"))
-    counts = rows.where(F.col("__norm").isNotNull()).groupBy("__norm").agg(F.count(F.lit(1)).alias("__n"))
-    joined = rows.join(counts, "__norm", "left")
+    """Normalised free text with values held by fewer than ``min_count`` rows folded into 'other'.
+
+    Only the distinct raw values are normalised (the Unicode step runs in
+    Python), their counts are added up per normal form, and the resulting
+    raw-to-group mapping is joined back to the rows.
+    """
+    raw = df.groupBy(qcol(col).alias("__raw")).agg(F.count(F.lit(1)).alias("__n_raw"))
+    normal = raw.select("__raw", "__n_raw", normalize_title(F.col("__raw")).alias("__norm"))
+    per_form = normal.where(F.col("__norm").isNotNull()).groupBy("__norm").agg(F.sum("__n_raw").alias("__n"))
     group = F.when(F.col("__norm").isNull(), F.lit(None)).when(F.col("__n") < min_count, OTHER).otherwise(F.col("__norm"))
-    return joined.select(qcol(key), qcol(col), group.alias(f"{col}_group"))
+    mapping = normal.join(per_form, "__norm", "left").select("__raw", group.alias(f"{col}_group"))
+    rows = df.select(qcol(key), qcol(col))
+    joined = rows.join(mapping, qcol(col).eqNullSafe(F.col("__raw")), "left")
+    return joined.select(qcol(key), qcol(col), F.col(f"{col}_group"))
 
 
 def sorted_positions(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
