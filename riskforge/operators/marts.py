@@ -79,7 +79,7 @@ def build_dimensions(t: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         rej.select(*_geo(F.col("state"), F.col("zip_code")))
     ).distinct()
     geography = geo.select(dim_key(F.col("state"), F.col("zip3")).alias("geography_key"), "state", "zip3")
-    risk = acc.where(F.col("grade").isNotNull()).select("grade", "sub_grade").distinct().select(
+    risk = acc.where(F.col("loan_amnt").isNotNull()).select("grade", "sub_grade").distinct().select(
         dim_key(F.col("grade"), F.col("sub_grade")).alias("risk_key"), "grade", "sub_grade"
     )
     emp = acc.select(F.trim(F.col("emp_length")).alias("employment_length")).unionByName(
