@@ -141,6 +141,30 @@ def customer_delinquency(bureau: DataFrame, balance: DataFrame) -> DataFrame:
     )
 
 
+def arrears_trend(balance: DataFrame) -> DataFrame:
+    """Per relative month: credits reporting, credits with a known status, share and mean level of arrears.
+
+    Exact repeated rows count once.  ``arrears_share`` = credits in arrears
+    (status 1-5) over credits with a known status (0-5), null when none.
+    """
+    s = F.trim(F.col("status"))
+    level = arrears_level(F.col("status"))
+    agg = _status_months(balance).groupBy("months_balance").agg(
+        F.count(F.lit(1)).alias("credits"),
+        F.count_if(level.isNotNull()).alias("known"),
+        F.count_if(s.isin(*ARREARS_CODES)).alias("in_arrears"),
+        F.avg(F.when(s.isin(*ARREARS_CODES), level)).alias("mean_arrears_level"),
+    )
+    return agg.select(
+        F.col("months_balance").cast("bigint"),
+        "credits",
+        "known",
+        "in_arrears",
+        safe_ratio(F.col("in_arrears"), F.col("known")).alias("arrears_share"),
+        "mean_arrears_level",
+    )
+
+
 def status_transitions(balance: DataFrame) -> DataFrame:
     """From -> to counts and probabilities over adjacent months of each bureau credit.
 

@@ -30,6 +30,10 @@ def customer_delinquency(spark: SparkSession, root: str) -> DataFrame:
     return Fe.customer_delinquency(_t(spark, root, "bureau"), _t(spark, root, "bureau_balance"))
 
 
+def arrears_trend(spark: SparkSession, root: str) -> DataFrame:
+    return Fe.arrears_trend(_t(spark, root, "bureau_balance"))
+
+
 def status_transitions(spark: SparkSession, root: str) -> DataFrame:
     return Fe.status_transitions(_t(spark, root, "bureau_balance"))
 
@@ -163,6 +167,17 @@ SELECT sk_id_curr, count(*) AS credits, count(months) AS credits_with_history,
 FROM j GROUP BY sk_id_curr
 """
 
+ARREARS_TREND_SQL = """
+WITH d AS (SELECT DISTINCT sk_id_bureau, months_balance, status FROM bureau_balance)
+SELECT months_balance, count(*) AS credits,
+       count(*) FILTER (WHERE trim(status) IN ('0','1','2','3','4','5')) AS known,
+       count(*) FILTER (WHERE trim(status) IN ('1','2','3','4','5')) AS in_arrears,
+       count(*) FILTER (WHERE trim(status) IN ('1','2','3','4','5'))
+         / nullif(count(*) FILTER (WHERE trim(status) IN ('0','1','2','3','4','5')), 0) AS arrears_share,
+       avg(TRY_CAST(trim(status) AS INTEGER)) FILTER (WHERE trim(status) IN ('1','2','3','4','5')) AS mean_arrears_level
+FROM d GROUP BY months_balance
+"""
+
 STATUS_TRANSITIONS_SQL = """
 WITH d AS (SELECT DISTINCT sk_id_bureau, months_balance, status FROM bureau_balance),
 p AS (SELECT a.status AS from_status, b.status AS to_status

@@ -13,6 +13,7 @@ CASES = [
     (J.credit_delinquency, J.CREDIT_DELINQUENCY_SQL, ["sk_id_bureau"]),
     (J.customer_delinquency, J.CUSTOMER_DELINQUENCY_SQL, ["sk_id_curr"]),
     (J.status_transitions, J.STATUS_TRANSITIONS_SQL, ["from_status", "to_status"]),
+    (J.arrears_trend, J.ARREARS_TREND_SQL, ["months_balance"]),
     (J.application_outcomes, J.APPLICATION_OUTCOMES_SQL, ["sk_id_curr"]),
     (J.application_cadence, J.APPLICATION_CADENCE_SQL, ["sk_id_prev"]),
     (J.product_preference, J.PRODUCT_PREFERENCE_SQL, ["sk_id_curr"]),
