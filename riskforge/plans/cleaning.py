@@ -388,3 +388,21 @@ SELECT '{table}' AS table_name, (SELECT count(*) FROM {table}) AS rows_in,
 
 
 SILVER_LENDER_TABLES_SQL = "\nUNION ALL".join(_silver_report_sql(t) for t in LENDER_TABLES)
+
+
+def _trimmed_sql(col: str) -> str:
+    return f"nullif(regexp_replace({col}, '^[\\s\\p{{Z}}\\x{{FEFF}}]+|[\\s\\p{{Z}}\\x{{FEFF}}]+$', '', 'g'), '')"
+
+
+STANDARDIZE_SCHEMA_SQL = f"""
+SELECT CASE WHEN isnan(amount_requested) THEN NULL ELSE amount_requested END AS amount_requested,
+       TRY_CAST({_trimmed_sql("application_date")} AS DATE) AS application_date,
+       {_trimmed_sql("loan_title")} AS loan_title,
+       CASE WHEN isnan(risk_score) THEN NULL ELSE risk_score END AS risk_score,
+       {_trimmed_sql("debt_to_income_ratio")} AS debt_to_income_ratio,
+       {_trimmed_sql("zip_code")} AS zip_code,
+       {_trimmed_sql("state")} AS state,
+       {_trimmed_sql("employment_length")} AS employment_length,
+       CASE WHEN policy_code = floor(policy_code) THEN CAST(policy_code AS BIGINT) END AS policy_code
+FROM rejected
+"""

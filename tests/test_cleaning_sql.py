@@ -33,3 +33,9 @@ def test_job_matches_sql_statement(spark, job, sql, keys, folder):
 def test_normalize_status_matches_sql_rows(spark, folder):
     root = f"{data_root()}/{folder}"
     assert_same_rows(C.normalize_status(spark, root), C.NORMALIZE_STATUS_SQL, root)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_standardize_schema_matches_sql_rows(spark, folder):
+    root = f"{data_root()}/{folder}"
+    assert_same_rows(C.standardize_schema(spark, root), C.STANDARDIZE_SCHEMA_SQL, root)
