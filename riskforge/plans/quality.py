@@ -265,3 +265,21 @@ SELECT '{table}' AS table_name, (SELECT count(*) FROM {table}) AS rows,
 
 
 QUALITY_REPORT_SQL = "\nUNION ALL".join(_report_row_sql(t) for t in ALL_TABLES)
+
+
+# Patterns over every column equal patterns over the columns that have gaps:
+# a column with no missing value never appears in a pattern.
+NULL_PATTERNS_SQL = """
+WITH t AS (SELECT row_number() OVER () AS __rid, * FROM previous_application),
+cols AS (SELECT row_number() OVER () AS position, column_name FROM (DESCRIBE previous_application)),
+tv AS (SELECT __rid, coalesce(CASE WHEN coalesce(isnan(TRY_CAST(COLUMNS(* EXCLUDE (__rid)) AS DOUBLE)), false) THEN '<missing>'
+                                  ELSE CAST(COLUMNS(* EXCLUDE (__rid)) AS VARCHAR) END, '<missing>') FROM t),
+u AS (UNPIVOT tv ON COLUMNS(* EXCLUDE (__rid)) INTO NAME column_name VALUE v),
+m AS (SELECT u.__rid, u.column_name, cols.position FROM u JOIN cols USING (column_name) WHERE u.v = '<missing>'),
+p AS (SELECT t.__rid, coalesce(string_agg(m.column_name, ',' ORDER BY m.position), '') AS pattern,
+             count(m.column_name) AS k
+      FROM t LEFT JOIN m USING (__rid) GROUP BY t.__rid)
+SELECT pattern, CAST(k AS INTEGER) AS missing_columns, count(*) AS rows,
+       count(*) * 100.0 / (SELECT count(*) FROM previous_application) AS pct
+FROM p GROUP BY pattern, k
+"""

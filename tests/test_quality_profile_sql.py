@@ -33,6 +33,7 @@ CASES = [
     (P.table_profile, P.TABLE_PROFILE_SQL, ["section", "column_name", "metric"]),
     (Q.check_contract, Q.CHECK_CONTRACT_SQL, ["column_name"]),
     (Q.quality_report, Q.QUALITY_REPORT_SQL, ["table_name"]),
+    (Q.null_patterns, Q.NULL_PATTERNS_SQL, ["pattern"]),
 ]
 
 
