@@ -7,11 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskforge.llm import byte_bpe, cap_filters, jaccard_join, language_id, license_scan, rotated_codes, token_files
+from riskforge.llm import bloom_lm, byte_bpe, cap_filters, jaccard_join, language_id, license_scan, mixture, rotated_codes, token_files
 from riskforge.session import run_dir
 
 
-def _tokenizer(name: str) -> str:
+def vocabulary(name: str) -> str:
+    """The definition of a tokenizer in the folder that TOKENIZER_DIR names."""
     return byte_bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], name))
 
 
@@ -23,7 +24,7 @@ def _uri(spark: SparkSession, job: str) -> str:
 
 def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Token ids of every document and the bytes they decode to, as digests."""
-    definition = _tokenizer("byte_bpe_50k.tiktoken")
+    definition = vocabulary("byte_bpe_50k.tiktoken")
     documents = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
     decoded = byte_bpe.decode(byte_bpe.encode(documents, definition).drop("text"), definition)
     return decoded.select(
@@ -38,7 +39,7 @@ def packed_token_files(spark: SparkSession, root: str) -> DataFrame:
     """Write the corpus as packed token files in document order, and check what is read back."""
     folder = _uri(spark, "token_files")
     documents = spark.read.parquet(f"{root}/documents.parquet")
-    token_files.write_token_files(documents, _tokenizer("byte_bpe_50k.json"), folder)
+    token_files.write_token_files(documents, vocabulary("byte_bpe_50k.json"), folder)
     return token_files.read_token_files(spark, folder).select(
         "doc_id",
         "start",
@@ -90,3 +91,25 @@ def license_notices(spark: SparkSession, root: str) -> DataFrame:
         labels(F.col("matches")).alias("labels"),
         F.coalesce(F.array_max("matches.containment"), F.lit(0.0)).alias("score"),
     )
+
+
+def document_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Language-model score of every document, learned from nine in ten of them."""
+    documents = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text", _held_out(10).alias("held_out"))
+    return bloom_lm.score(documents, bloom_lm.fit(documents.where("not held_out"))).drop("text")
+
+
+# Wanted shares of the training mixture: long texts before short ones, then languages; sources count alike.
+MIXTURE_WEIGHTS = {"form": {"long": 0.7, "short": 0.3}, "lang": {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}}
+
+
+def mixture_levels() -> dict[str, Column]:
+    form = F.when(F.length("text") >= 2000, "long").otherwise("short")
+    return {"form": form, "lang": F.col("lang"), "source": F.col("source")}
+
+
+def training_mixture(spark: SparkSession, root: str) -> DataFrame:
+    """A training set as large as the corpus, in the wanted mixture of forms, languages and sources."""
+    documents = spark.read.parquet(f"{root}/documents.parquet")
+    mixed = mixture.mix_sources(documents, mixture_levels(), MIXTURE_WEIGHTS, share=1.0, max_epochs=4)
+    return mixed.select("doc_id", mixture_levels()["form"].alias("form"), "lang", "source", "n_tokens", "epoch")
