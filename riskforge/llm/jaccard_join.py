@@ -9,8 +9,9 @@ asked for must then share something among the first few n-grams of both:
   single n-grams.
 
 The boundary is where a set's subsets would outnumber what its lists make it
-meet.  Along each list, neighbours in size are compared first; that joins groups
-of near copies without comparing all their pairs.  Then every pair that is still
+meet.  Along each list, every set is first compared with a few others: the one before
+it in size, the smallest, and two at random.  That joins groups of near copies
+without comparing all their pairs.  Then every pair that is still
 in different groups and could be similar is compared too, so no link is lost.
 """
 
@@ -29,7 +30,7 @@ from riskforge.session import run_dir
 
 # N-grams found this often in one batch of texts count as frequent; at most
 # FREQUENT of them (8 bytes each) are sent to the workers, the commonest first.
-REPEATS = 8
+REPEATS = 3
 FREQUENT = 1_000_000
 
 
@@ -82,7 +83,12 @@ def subset_boundary(percent: int, met: float, largest: int = 64) -> int:
 
 
 def _signatures(grams: np.ndarray, offsets: np.ndarray, frequent: np.ndarray, percent: int, boundary: int):
-    """(set, signature, place) of what each set can meet similar ones on."""
+    """(set, signature, place, most) of what each set can meet similar ones on.
+
+    Similar sets also meet on the first n-gram that they share.  Where that is a
+    frequent one they share no rare ones, so ``most``, what they can share at all,
+    is the number of frequent ones.
+    """
     sizes = np.diff(offsets)
     owner = np.repeat(np.arange(len(sizes)), sizes)
     at = np.minimum(np.searchsorted(frequent, grams), max(0, len(frequent) - 1))
@@ -91,22 +97,23 @@ def _signatures(grams: np.ndarray, offsets: np.ndarray, frequent: np.ndarray, pe
     order = np.lexsort((common, owner)) if common.any() else np.arange(len(grams))
     grams = grams[order]
     place = np.arange(len(grams)) - np.repeat(offsets[:-1], sizes)
+    most = np.where(common[order], np.bincount(owner[common], minlength=len(sizes))[owner], sizes[owner])
     first = sizes + (-percent * sizes) // 100 + 1
     # Sets just under the boundary may be similar to some above it, so they join the lists too.
     listed = np.where(100 * sizes > percent * boundary, first, 0)[owner] > place
-    out = [(owner[listed], grams[listed], place[listed])]
+    out = [(owner[listed], grams[listed], place[listed], most[listed])]
     small = np.flatnonzero(((sizes <= boundary) & (sizes > 1))[owner] & (place <= first[owner]))
-    owner, grams, place = owner[small], grams[small], place[small]
+    owner, grams, place, most = owner[small], grams[small], place[small], most[small]
     for gap in range(1, int(place.max(initial=0)) + 1):
         left = np.flatnonzero(owner[:-gap] == owner[gap:])
-        out.append((owner[left], mix(grams[left] * np.uint64(3) + grams[left + gap]), place[left]))
+        out.append((owner[left], mix(grams[left] * np.uint64(3) + grams[left + gap]), place[left], most[left]))
     return tuple(np.concatenate(x) for x in zip(*out))
 
 
 def _could_be_similar(percent: int) -> str:
     """Whether sizes and places of a shared n-gram leave room for a similar pair (x, y)."""
-    most = "least(x.place, y.place) + least(x.size - x.place, y.size - y.place)"
-    return f"100 * least({most}, x.size, y.size) >= {percent} * (x.size + y.size - least({most}, x.size, y.size))"
+    shared = "least(least(x.place, y.place) + least(x.size - x.place, y.size - y.place), x.most, y.most)"
+    return f"100 * {shared} >= {percent} * (x.size + y.size - {shared})"
 
 
 def linked_groups(df: DataFrame, percent: int = 80, size: int = 5, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -144,14 +151,14 @@ def linked_groups(df: DataFrame, percent: int = 80, size: int = 5, doc_id: str =
                 sizes = np.diff(offsets)[new]
                 grams = grams[np.repeat(new, np.diff(offsets))]
                 offsets = np.concatenate([np.zeros(1, np.int64), np.cumsum(sizes)])
-                owner, signature, place = _signatures(grams, offsets, frequent.value, percent, boundary)
-                columns = [signature.view(np.int64), keys[new][owner], sizes[owner].astype(np.int32), place.astype(np.int32)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["signature", "key", "size", "place"])
+                owner, signature, place, most = _signatures(grams, offsets, frequent.value, percent, boundary)
+                columns = [signature.view(np.int64), keys[new][owner], sizes[owner].astype(np.int32), place.astype(np.int32), most.astype(np.int32)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["signature", "key", "size", "place", "most"])
 
-    signed = texts.select("text").mapInArrow(sign, "signature long, key long, size int, place int")
+    signed = texts.select("text").mapInArrow(sign, "signature long, key long, size int, place int, most int")
     by_size = Window.partitionBy("signature").orderBy("size", "key")
-    before = F.lag(F.struct("key", "size", "place")).over(by_size)
-    lists = signed.select("*", before.alias("before"), F.lead("key").over(by_size).alias("after"))
+    member = F.struct("key", "size", "place", "most")
+    lists = signed.select("*", F.lag(member).over(by_size).alias("before"), F.first(member).over(by_size).alias("least"), F.lead("key").over(by_size).alias("after"))
     lists = store(lists.where("before.key <> key or after <> key"), "lists")
 
     grams = _whole_sets(texts, sets, lists.select("key").distinct(), size)
@@ -164,11 +171,14 @@ def linked_groups(df: DataFrame, percent: int = 80, size: int = 5, doc_id: str =
         return store(shared.select("a", "b", F.expr(f"100 * shared >= {percent} * (sum - shared)").alias("similar")), name)
 
     pair = [F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")]
-    neighbours = lists.select(F.struct("key", "size", "place").alias("x"), F.col("before").alias("y")).where("x.key <> y.key")
+    # Another order in each list: members of a large group meet many others, a few at a time.
+    shuffled = Window.partitionBy("signature").orderBy(F.xxhash64("signature", "key"), "key")
+    partners = F.array("before", "least", F.lag(member, 1).over(shuffled), F.lag(member, 2).over(shuffled))
+    neighbours = lists.select(member.alias("x"), partners.alias("partners")).select("x", F.explode("partners").alias("y")).where("x.key <> y.key")
     first = compared(neighbours.where(_could_be_similar(percent)).select(*pair).distinct(), "neighbours")
     components = connected_components(first.where("similar"))
 
-    members = lists.drop("before", "after").join(components.withColumnRenamed("node", "key"), "key", "left")
+    members = lists.drop("before", "least", "after").join(components.withColumnRenamed("node", "key"), "key", "left")
     members = members.withColumn("component", F.coalesce("component", "key")).distinct()
     split = members.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     members = store(members.join(split.select("signature"), "signature", "left_semi"), "split")
