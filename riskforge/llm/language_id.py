@@ -44,6 +44,8 @@ def codewords(n: int, seed: int = 5) -> np.ndarray:
     Up to seven languages get every way to part them in two; more get the most
     distant of many random codes.
     """
+    if n < 2:
+        return np.zeros((n, 0))
     if n <= 7:
         columns = [c for c in product((1, -1), repeat=n) if c[0] == 1 and -1 in c]
         return np.array(columns, dtype=np.float64).reshape(-1, n).T
