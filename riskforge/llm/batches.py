@@ -20,7 +20,7 @@ def with_text_columns(df: DataFrame, text: str, fields: T.StructType, prepare: C
     """``df`` with the columns ``fields``, which ``compute`` makes from the column ``text``.
 
     ``prepare`` runs once in each task and returns ``compute``.  Texts are
-    handed over whole, about 1 MB of them at a time, so memory follows the
+    handed over whole, about 256 KB of them at a time, so memory follows the
     longest text and not the size of a partition.  Null texts count as empty.
     Columns of ``df`` that bear a new column's name are replaced; all others stay.
     """

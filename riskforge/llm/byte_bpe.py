@@ -26,7 +26,7 @@ from riskforge.llm.words import hash_spans
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Distinct pieces whose ids a task keeps before it starts anew (about 40 bytes each).
-CACHED_PIECES = 1_500_000
+CACHED_PIECES = 1_000_000
 
 _PRINTING = np.zeros(256, dtype=bool)
 _PRINTING[0x21:0x7F] = True

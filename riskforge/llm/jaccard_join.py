@@ -28,9 +28,11 @@ from riskforge.llm.components import connected_components
 from riskforge.llm.words import NON_SPACE, Words, mix, shingle_sets, text_chunks
 from riskforge.session import run_dir
 
-# N-grams found this often in one batch of texts count as frequent; at most
+# N-grams found this often among so many texts count as frequent; at most
 # FREQUENT of them (8 bytes each) are sent to the workers, the commonest first.
+# Which ones count only steers the cost: any common order finds the same links.
 REPEATS = 3
+COUNTED_ROWS = 4096
 FREQUENT = 1_000_000
 
 
@@ -48,19 +50,21 @@ def _first_seen(keys: np.ndarray, seen: set[int]) -> np.ndarray:
 
 
 def _scan(batches, size: int):
-    """A row for each text (its set's key and size), and for each n-gram that many sets of a batch hold.
+    """A row for each text (its set's key and size), and for each n-gram that many neighbouring sets hold.
 
-    The last row of a batch, with neither key nor id, has its n-grams in
-    ``size`` and in ``n`` how often two of its sets share one.
+    A row with neither key nor id has the n-grams of up to COUNTED_ROWS texts in
+    ``size``, and in ``n`` how often two of their sets share one.
     """
     names = ["id", "key", "size", "gram", "n"]
-    for batch in batches:
+    for batch in (whole.slice(row, COUNTED_ROWS) for whole in batches for row in range(0, whole.num_rows, COUNTED_ROWS)):
         seen, parts = set(), [np.zeros(0, np.uint64)]
         for row, end, grams, offsets, keys in _sets(batch.column(1), size):
             parts.append(grams[np.repeat(_first_seen(keys, seen), np.diff(offsets))])
             none = pa.nulls(end - row, pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, end - row), pa.array(keys), pa.array(np.diff(offsets)), none, none], names=names)
-        grams = np.sort(np.concatenate(parts))
+        grams = np.concatenate(parts)
+        del parts
+        grams.sort()
         begins = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])[: len(grams)])
         counts = np.diff(np.append(begins, len(grams)))
         often = counts >= REPEATS

@@ -13,7 +13,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -55,7 +55,7 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     The sum weighs byte i with M**-i, so a span's part of it, multiplied by
     M**start, no longer depends on where the span stands.
     """
-    room = 1 << max(20, len(data).bit_length())
+    room = 1 << max(18, len(data).bit_length())
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_CODES[data] * _powers(_INVERSE, room)[: len(data)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * _powers(_MULTIPLIER, room)[starts])
