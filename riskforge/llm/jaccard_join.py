@@ -9,9 +9,10 @@ asked for must then share something among the first few n-grams of both:
   single n-grams.
 
 The boundary is where a set's subsets would outnumber what its lists make it
-meet.  Along each list, every set is first compared with a few others: the one before
-it in size, the smallest, and two at random.  That joins groups of near copies
-without comparing all their pairs.  Then every pair that is still
+meet.  Along each list, every set meets the one before it in size and the smallest; it
+is first compared with those that it meets most often, and in long lists with
+two more at random.  That joins groups of near copies without comparing all
+their pairs.  Then every pair that is still
 in different groups and could be similar is compared too, so no link is lost.
 """
 
@@ -33,6 +34,11 @@ from riskforge.session import run_dir
 # Which ones count only steers the cost: any common order finds the same links.
 REPEATS = 3
 COUNTED_ROWS = 4096
+# Sets that each set is compared with first, and from what length on a list adds others.
+PARTNERS = 2
+LONG_LIST = 256
+# Up to this many rows (about 50 bytes each) are sent to all tasks; more are joined by a shuffle.
+SENT_ROWS = 1_000_000
 FREQUENT = 1_000_000
 
 
@@ -165,21 +171,32 @@ def linked_groups(df: DataFrame, percent: int = 80, size: int = 5, doc_id: str =
     lists = signed.select("*", F.lag(member).over(by_size).alias("before"), F.first(member).over(by_size).alias("least"), F.lead("key").over(by_size).alias("after"))
     lists = store(lists.where("before.key <> key or after <> key"), "lists")
 
-    grams = _whole_sets(texts, sets, lists.select("key").distinct(), size)
-    grams = store(grams, "grams")
+    # Null ids are looked up as the smallest long.
+    own_id = F.coalesce("id", F.lit(-(2**63)))
+    wanted = sets.join(lists.select("key").distinct(), "key", "left_semi").groupBy("key").agg(F.min(own_id).alias("id"))
+    grams = store(_whole_sets(texts.withColumn("id", own_id), store(wanted, "wanted"), size), "grams")
 
     def compared(pairs: DataFrame, name: str) -> DataFrame:
         pairs = pairs.join(grams.select(F.col("key").alias("a"), F.col("grams").alias("x")), "a")
         pairs = pairs.join(grams.select(F.col("key").alias("b"), F.col("grams").alias("y")), "b")
         shared = pairs.select("a", "b", (F.size("x") + F.size("y")).alias("sum"), F.size(F.array_intersect("x", "y")).alias("shared"))
-        return store(shared.select("a", "b", F.expr(f"100 * shared >= {percent} * (sum - shared)").alias("similar")), name)
+        return store(shared.select("a", "b", F.expr(f"100 * shared >= {percent} * (sum - shared)").alias("similar")).distinct(), name)
 
     pair = [F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")]
-    # Another order in each list: members of a large group meet many others, a few at a time.
+
+    def feasible(partners: DataFrame) -> DataFrame:
+        return partners.where("x.key <> y.key").where(_could_be_similar(percent))
+
+    near = feasible(lists.select(member.alias("x"), F.explode(F.array("before", "least")).alias("y"))).groupBy("x.key", *pair).count()
+    likeliest = Window.partitionBy("key").orderBy(F.desc("count"), "a", "b")
+    near = near.withColumn("place", F.row_number().over(likeliest)).where(F.col("place") <= PARTNERS).select("a", "b")
+    # Another order in long lists: members of a large group meet many others, a few at a time.
+    crowded = lists.groupBy("signature").count().where(F.col("count") >= LONG_LIST).select("signature")
     shuffled = Window.partitionBy("signature").orderBy(F.xxhash64("signature", "key"), "key")
-    partners = F.array("before", "least", F.lag(member, 1).over(shuffled), F.lag(member, 2).over(shuffled))
-    neighbours = lists.select(member.alias("x"), partners.alias("partners")).select("x", F.explode("partners").alias("y")).where("x.key <> y.key")
-    first = compared(neighbours.where(_could_be_similar(percent)).select(*pair).distinct(), "neighbours")
+    partners = F.array(F.lag(member, 1).over(shuffled), F.lag(member, 2).over(shuffled))
+    mixed = lists.join(crowded, "signature").select(member.alias("x"), partners.alias("partners"))
+    mixed = feasible(mixed.select("x", F.explode("partners").alias("y"))).select(*pair)
+    first = compared(near.union(mixed).distinct(), "neighbours")
     components = connected_components(first.where("similar"))
 
     members = lists.drop("before", "least", "after").join(components.withColumnRenamed("node", "key"), "key", "left")
@@ -201,12 +218,10 @@ def linked_groups(df: DataFrame, percent: int = 80, size: int = 5, doc_id: str =
     )
 
 
-def _whole_sets(texts: DataFrame, sets: DataFrame, keys: DataFrame, size: int) -> DataFrame:
-    """``key`` and ``grams`` of the sets named in ``keys``, made again from one text of each."""
-    # Null ids are looked up as the smallest long.
-    own_id = F.coalesce("id", F.lit(-(2**63)))
-    wanted = sets.join(keys, "key", "left_semi").groupBy("key").agg(F.min(own_id).alias("id"))
-    found = texts.withColumn("id", own_id).join(wanted.select("id").distinct(), "id", "left_semi")
+def _whole_sets(texts: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """``key`` and ``grams`` of the wanted sets, made again from the text with the ``id`` named for each."""
+    sent = F.broadcast if wanted.count() <= SENT_ROWS else lambda df: df
+    found = texts.join(sent(wanted.select("id").distinct()), "id", "left_semi")
 
     def make(batches):
         for batch in batches:
@@ -215,5 +230,5 @@ def _whole_sets(texts: DataFrame, sets: DataFrame, keys: DataFrame, size: int) -
                 yield pa.RecordBatch.from_arrays([pa.array(keys), lists], names=["key", "grams"])
 
     made = found.select("text").mapInArrow(make, "key long, grams array<long>")
-    # Rows that share an id bring other sets along, or one set twice.
-    return made.join(wanted.select("key"), "key", "left_semi").groupBy("key").agg(F.first("grams").alias("grams"))
+    # Rows that share an id may bring other sets along, or one set twice.
+    return made.join(sent(wanted.select("key")), "key", "left_semi")
