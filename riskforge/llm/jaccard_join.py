@@ -39,6 +39,8 @@ PARTNERS = 2
 LONG_LIST = 256
 # Up to this many rows (about 50 bytes each) are sent to all tasks; more are joined by a shuffle.
 SENT_ROWS = 1_000_000
+# Bits of a set's mark.
+MARK = 2048
 FREQUENT = 1_000_000
 
 
@@ -55,19 +57,31 @@ def _first_seen(keys: np.ndarray, seen: set[int]) -> np.ndarray:
     return np.array([k != 0 and k not in seen and not seen.add(k) for k in keys.tolist()], bool)
 
 
+def _marks(grams: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """For each set, whether it has an odd number of n-grams of each remainder by MARK.
+
+    Two marks differ in no more bits than their sets differ in n-grams.
+    """
+    owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    places = owner * MARK + (grams % np.uint64(MARK)).astype(np.int64)
+    odd = np.bincount(places, minlength=(len(offsets) - 1) * MARK) & 1
+    longs = np.packbits(odd.astype(np.uint8)).view(np.int64)
+    return pa.ListArray.from_arrays(np.arange(0, len(longs) + 1, MARK // 64, dtype=np.int32), longs)
+
+
 def _scan(batches, size: int):
-    """A row for each text (its set's key and size), and for each n-gram that many neighbouring sets hold.
+    """A row for each text (its set's key, size and mark), and for each n-gram that many neighbouring sets hold.
 
     A row with neither key nor id has the n-grams of up to COUNTED_ROWS texts in
     ``size``, and in ``n`` how often two of their sets share one.
     """
-    names = ["id", "key", "size", "gram", "n"]
+    names = ["id", "key", "size", "gram", "n", "mark"]
     for batch in (whole.slice(row, COUNTED_ROWS) for whole in batches for row in range(0, whole.num_rows, COUNTED_ROWS)):
         seen, parts = set(), [np.zeros(0, np.uint64)]
         for row, end, grams, offsets, keys in _sets(batch.column(1), size):
             parts.append(grams[np.repeat(_first_seen(keys, seen), np.diff(offsets))])
             none = pa.nulls(end - row, pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, end - row), pa.array(keys), pa.array(np.diff(offsets)), none, none], names=names)
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, end - row), pa.array(keys), pa.array(np.diff(offsets)), none, none, _marks(grams, offsets)], names=names)
         grams = np.concatenate(parts)
         del parts
         grams.sort()
@@ -75,9 +89,10 @@ def _scan(batches, size: int):
         counts = np.diff(np.append(begins, len(grams)))
         often = counts >= REPEATS
         none = pa.nulls(int(often.sum()), pa.int64())
-        yield pa.RecordBatch.from_arrays([none, none, none, pa.array(grams[begins[often]].view(np.int64)), pa.array(counts[often])], names=names)
+        yield pa.RecordBatch.from_arrays([none, none, none, pa.array(grams[begins[often]].view(np.int64)), pa.array(counts[often]), pa.nulls(len(none), pa.list_(pa.int64()))], names=names)
         shared = int((counts * (counts - 1)).sum())
-        yield pa.RecordBatch.from_pydict({k: pa.array([v], pa.int64()) for k, v in zip(names, (None, None, len(grams), None, shared))})
+        last = [pa.array([v], pa.int64()) for v in (None, None, len(grams), None, shared)]
+        yield pa.RecordBatch.from_arrays([*last, pa.nulls(1, pa.list_(pa.int64()))], names=names)
 
 
 def subset_boundary(percent: int, met: float, largest: int = 64) -> int:
@@ -145,7 +160,7 @@ def linked_groups(df: DataFrame, percent: int = 80, size: int = 5, doc_id: str =
         return spark.read.parquet(f"{folder}/{name}")
 
     texts = df.select(df[doc_id].cast("long").alias("id"), df[text].cast("string").alias("text"))
-    scan = store(texts.mapInArrow(lambda b: _scan(b, size), "id long, key long, size long, gram long, n long"), "scan")
+    scan = store(texts.mapInArrow(lambda b: _scan(b, size), "id long, key long, size long, gram long, n long, mark array<long>"), "scan")
     sets = scan.where("key is not null").select("id", "key", "size")
     often = scan.where("gram is not null").groupBy("gram").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "gram").limit(FREQUENT)
     frequent = spark.sparkContext.broadcast(np.sort(often.select("gram").toArrow()["gram"].to_numpy().view(np.uint64)))
@@ -173,14 +188,26 @@ def linked_groups(df: DataFrame, percent: int = 80, size: int = 5, doc_id: str =
 
     # Null ids are looked up as the smallest long.
     own_id = F.coalesce("id", F.lit(-(2**63)))
-    wanted = sets.join(lists.select("key").distinct(), "key", "left_semi").groupBy("key").agg(F.min(own_id).alias("id"))
-    grams = store(_whole_sets(texts.withColumn("id", own_id), store(wanted, "wanted"), size), "grams")
+    distinct = scan.where("key <> 0").groupBy("key").agg(F.min(own_id).alias("id"), F.first("size").alias("size"), F.first("mark").alias("mark"))
+    distinct = store(distinct, "distinct")
+
+    def ends(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
+        """``pairs`` (a, b) with the columns of both sets as structs x and y."""
+        for key, name in (("a", "x"), ("b", "y")):
+            pairs = pairs.join(sets.select(F.col("key").alias(key), F.struct(*columns).alias(name)), key)
+        return pairs
 
     def compared(pairs: DataFrame, name: str) -> DataFrame:
-        pairs = pairs.join(grams.select(F.col("key").alias("a"), F.col("grams").alias("x")), "a")
-        pairs = pairs.join(grams.select(F.col("key").alias("b"), F.col("grams").alias("y")), "b")
-        shared = pairs.select("a", "b", (F.size("x") + F.size("y")).alias("sum"), F.size(F.array_intersect("x", "y")).alias("shared"))
-        return store(shared.select("a", "b", F.expr(f"100 * shared >= {percent} * (sum - shared)").alias("similar")).distinct(), name)
+        """``pairs`` with ``similar``, from their whole sets; pairs whose marks rule it out are left out."""
+        unlike = "aggregate(zip_with(x.mark, y.mark, (p, q) -> bit_count(p ^ q)), 0, (s, n) -> s + n)"
+        likely = ends(pairs, distinct, "size", "mark").where(f"{100 + percent} * {unlike} <= {100 - percent} * (x.size + y.size)")
+        likely = store(likely.select("a", "b"), f"{name}_likely")
+        asked = likely.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+        wanted = store(distinct.select("key", "id").join(asked, "key", "left_semi"), f"{name}_wanted")
+        grams = _whole_sets(texts.withColumn("id", own_id), wanted, size)
+        both = ends(likely, store(grams, f"{name}_grams"), "grams")
+        shared = both.select("a", "b", F.size("x.grams").alias("m"), F.size("y.grams").alias("n"), F.size(F.array_intersect("x.grams", "y.grams")).alias("shared"))
+        return store(shared.select("a", "b", F.expr(f"100 * shared >= {percent} * (m + n - shared)").alias("similar")).distinct(), name)
 
     pair = [F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")]
 
