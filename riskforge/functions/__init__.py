@@ -1,35 +1 @@
-"""Column expressions shared by the operators; all are JVM-side built-ins."""
-
-from riskforge.functions.missing import is_missing, missing_flags, nan_to_null, clean_numeric
-from riskforge.functions.ratios import safe_ratio, guarded_corr, band
-from riskforge.functions.text import (
-    parse_percent,
-    term_months,
-    emp_years,
-    month_year_date,
-    zip3,
-    normalize_title,
-    trim_text,
-    snake_case,
-)
-from riskforge.functions.codes import status_state, arrears_level
-
-__all__ = [
-    "is_missing",
-    "missing_flags",
-    "nan_to_null",
-    "clean_numeric",
-    "safe_ratio",
-    "guarded_corr",
-    "band",
-    "parse_percent",
-    "term_months",
-    "emp_years",
-    "month_year_date",
-    "zip3",
-    "normalize_title",
-    "trim_text",
-    "snake_case",
-    "status_state",
-    "arrears_level",
-]
+"""Column expressions shared by the operators."""

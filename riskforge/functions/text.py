@@ -22,7 +22,7 @@ def trim_text(c: Column) -> Column:
 
 def parse_percent(c: Column) -> Column:
     """'38.64%' -> 38.64; a number with an optional trailing '%', else null."""
-    t = F.trim(c)
+    t = trim_text(c)
     num = F.regexp_extract(t, r"^([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)\s*%?$", 1)
     return F.when(num != "", num.try_cast("double"))
 
@@ -35,8 +35,8 @@ def term_months(c: Column) -> Column:
 
 def emp_years(c: Column) -> Column:
     """'< 1 year' -> 0, 'N year(s)' -> N, '10+ years' -> 10; anything else null."""
-    t = F.trim(c)
-    num = F.regexp_extract(t, r"^(\d+)\+?\s+years?$", 1)
+    t = trim_text(c)
+    num = F.regexp_extract(t, r"^(\d+(?=\s)|10(?=\+))\+?\s+years?$", 1)
     return (
         F.when(t == "< 1 year", F.lit(0))
         .when(num != "", num.try_cast("int"))

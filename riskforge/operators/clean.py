@@ -61,9 +61,15 @@ def standardize_schema(
 
     ``schema`` maps snake_case names to Spark type names.  Columns absent from
     ``schema`` keep their type (text is still trimmed).  The typed table keeps
-    every input row.
+    every input row and column: of names with one snake_case form, the later ones
+    get a number (``loan_title``, ``loan_title_2``).
     """
-    fields = {snake_case(f.name): f for f in df.schema.fields}
+    fields = {}
+    for f in df.schema.fields:
+        name, number = snake_case(f.name), 2
+        while name in fields:
+            name, number = f"{snake_case(f.name)}_{number}", number + 1
+        fields[name] = f
     typed, fails = [], []
     for name, f in fields.items():
         src = qcol(f.name)

@@ -11,9 +11,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DoubleType, FloatType, StringType
 
 from riskforge.functions.missing import clean_numeric, missing_flags
 from riskforge.operators.common import attach_total, parameter_table, qcol, unpivot
@@ -274,9 +274,14 @@ def categorical_columns(df: DataFrame) -> DataFrame:
 
 
 def _stacked_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """(column_name, value) rows for the listed columns, values as text, NaN as null."""
+    """(column_name, value) rows for the listed columns, values as text, NaN as null, -0.0 as 0.0."""
     types = {f.name: f.dataType for f in df.schema.fields}
-    return unpivot(df, [[F.lit(c), clean_numeric(c, types[c]).cast("string")] for c in cols], ["column_name", "value"])
+
+    def value(c: str) -> Column:
+        number = clean_numeric(c, types[c])
+        return number + F.lit(0).cast(types[c]) if isinstance(types[c], (DoubleType, FloatType)) else number
+
+    return unpivot(df, [[F.lit(c), value(c).cast("string")] for c in cols], ["column_name", "value"])
 
 
 def _distinct_by_column(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from riskforge.functions import text as TX
 from riskforge.operators import clean as C
 from riskforge.operators import profile as P
 from riskforge.operators import quality as Q
@@ -242,3 +243,19 @@ def test_null_counts_and_composite_keys(edge):
     assert {r["column_name"]: r["null_count"] for r in P.null_counts(edge).collect()}["d"] == 4
     assert P.null_percentages(edge).first()["column_name"] == "empty"
     assert P.duplicate_composite_keys(edge, ["id", "s"]).first()["duplicates"] == 2
+
+
+def test_text_fields_with_odd_spaces_and_signs(spark):
+    df = spark.createDataFrame([("\t38.64%\u00a0", "5+ years"), (" 7 ", "10+ years"), ("x", "\u00a03 years")], "percent string, years string")
+    rows = df.select(TX.parse_percent(F.col("percent")), TX.emp_years(F.col("years"))).collect()
+    assert [tuple(r) for r in rows] == [(38.64, None), (7.0, 10), (None, 3)]
+
+
+def test_columns_whose_names_collide_are_all_kept(spark):
+    out, _ = C.standardize_schema(spark.createDataFrame([("a", "b")], "`Loan Title` string, `loan-title` string"), {})
+    assert out.first().asDict() == {"loan_title": "a", "loan_title_2": "b"}
+
+
+def test_negative_zero_is_zero(spark):
+    df = spark.createDataFrame([(0.0,), (-0.0,), (None,)], "amount double")
+    assert P._distinct_by_column(df, ["amount"]).first()["distinct_values"] == 1
