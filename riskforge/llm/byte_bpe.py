@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import json
 from array import array
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -25,7 +26,7 @@ from riskforge.llm.words import hash_spans
 # Split pattern of the rank files; the same as the ByteLevel pre-tokenizer's own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Distinct pieces whose ids a task keeps before it starts anew (about 40 bytes each).
+# Distinct pieces whose ids a Python worker keeps before it starts anew (about 40 bytes each).
 CACHED_PIECES = 1_000_000
 
 _PRINTING = np.zeros(256, dtype=bool)
@@ -122,6 +123,12 @@ class Encoder:
         return ids, ends[np.searchsorted(edges, starts)]
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(definition: str) -> Encoder:
+    """The encoder of this Python worker, which keeps its pieces from one task to the next."""
+    return Encoder(definition)
+
+
 class Decoder:
     """Turns ids into bytes through the vocabulary's byte table."""
 
@@ -169,7 +176,7 @@ def encode(df: DataFrame, definition: str, text: str = "text", offsets: bool = F
     fields = T.StructType(_IDS.fields + [T.StructField("char_starts", T.ArrayType(T.IntegerType()))] * offsets)
 
     def prepare() -> Compute:
-        encoder = Encoder(shared.value)
+        encoder = worker_encoder(shared.value)
         decoder = Decoder(shared.value) if offsets else None
 
         def compute(data: np.ndarray, starts: np.ndarray) -> list[pa.Array]:

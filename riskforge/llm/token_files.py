@@ -24,7 +24,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskforge.llm.byte_bpe import Encoder
+from riskforge.llm.byte_bpe import worker_encoder
 from riskforge.llm.words import text_chunks
 
 BLOCK = 1024
@@ -146,7 +146,7 @@ def write_token_files(df: DataFrame, definition: str, folder: str, doc_id: str =
     )
 
     def write(batches):
-        encoder, file, part = Encoder(shared.value), None, None
+        encoder, file, part = worker_encoder(shared.value), None, None
         for batch in batches:
             if batch.num_rows == 0:
                 continue
