@@ -39,8 +39,6 @@ PARTNERS = 2
 LONG_LIST = 256
 # Up to this many rows (about 50 bytes each) are sent to all tasks; more are joined by a shuffle.
 SENT_ROWS = 1_000_000
-# Bits of a set's mark.
-MARK = 2048
 FREQUENT = 1_000_000
 
 
@@ -58,15 +56,30 @@ def _first_seen(keys: np.ndarray, seen: set[int]) -> np.ndarray:
 
 
 def _marks(grams: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """For each set, whether it has an odd number of n-grams of each remainder by MARK.
+    """For each set, whether it has an odd number of n-grams of each remainder.
 
-    Two marks differ in no more bits than their sets differ in n-grams.
+    The divisor is a power of two, at least twice the set's size, and a mark has a
+    bit for each remainder.  Two marks of one length differ in no more bits than
+    their sets differ in n-grams.
     """
-    owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    places = owner * MARK + (grams % np.uint64(MARK)).astype(np.int64)
-    odd = np.bincount(places, minlength=(len(offsets) - 1) * MARK) & 1
-    longs = np.packbits(odd.astype(np.uint8)).view(np.int64)
-    return pa.ListArray.from_arrays(np.arange(0, len(longs) + 1, MARK // 64, dtype=np.int32), longs)
+    sizes = np.diff(offsets)
+    longs = 1 << np.ceil(np.log2(np.maximum(1, sizes / 32))).astype(np.int64)
+    begins = np.concatenate([np.zeros(1, np.int64), np.cumsum(longs)])
+    bits = np.repeat((64 * longs - 1).astype(np.uint64), sizes)
+    places = np.repeat(64 * begins[:-1], sizes) + (grams & bits).astype(np.int64)
+    odd = np.bincount(places, minlength=64 * begins[-1]) & 1
+    return pa.ListArray.from_arrays(begins.astype(np.int32), np.packbits(odd.astype(np.uint8)).view(np.int64))
+
+
+def _unlike_bits(x: str, y: str) -> str:
+    """In how many bits two marks differ, the longer one folded to the length of the other."""
+    even = f"aggregate(zip_with({x}, {y}, (p, q) -> bit_count(p ^ q)), 0, (s, n) -> s + n)"
+
+    def folded(long: str, short: str) -> str:
+        word = f"aggregate(sequence(i, size({long}) - 1, size({short})), {short}[i], (w, j) -> w ^ {long}[j])"
+        return f"aggregate(sequence(0, size({short}) - 1), 0, (s, i) -> s + bit_count({word}))"
+
+    return f"CASE WHEN size({x}) = size({y}) THEN {even} WHEN size({x}) > size({y}) THEN {folded(x, y)} ELSE {folded(y, x)} END"
 
 
 def _scan(batches, size: int):
@@ -199,7 +212,7 @@ def linked_groups(df: DataFrame, percent: int = 80, size: int = 5, doc_id: str =
 
     def compared(pairs: DataFrame, name: str) -> DataFrame:
         """``pairs`` with ``similar``, from their whole sets; pairs whose marks rule it out are left out."""
-        unlike = "aggregate(zip_with(x.mark, y.mark, (p, q) -> bit_count(p ^ q)), 0, (s, n) -> s + n)"
+        unlike = _unlike_bits("x.mark", "y.mark")
         likely = ends(pairs, distinct, "size", "mark").where(f"{100 + percent} * {unlike} <= {100 - percent} * (x.size + y.size)")
         likely = store(likely.select("a", "b"), f"{name}_likely")
         asked = likely.select(F.explode(F.array("a", "b")).alias("key")).distinct()

@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 import tiktoken
 
@@ -145,6 +146,15 @@ def test_jaccard_groups_equal_all_pairs(documents, rows, empty, percent):
     assert jaccard_join.linked_groups(empty).count() == 0
 
 
+def test_marks_never_differ_in_more_places_than_their_sets(spark):
+    values = np.random.default_rng(1).integers(0, 2**63, 3000, dtype=np.uint64)
+    sets = [np.unique(values[a:b]) for a, b in ((0, 1000), (0, 1030), (100, 1100), (0, 2500), (0, 20), (0, 1), (0, 0))]
+    marks = jaccard_join._marks(np.concatenate(sets), np.cumsum([0, *map(len, sets)])).to_pylist()
+    pairs = [(len(np.setxor1d(a, b)), x, y) for a, x in zip(sets, marks) for b, y in zip(sets, marks)]
+    found = spark.createDataFrame(pairs, "apart int, x array<long>, y array<long>").selectExpr("apart", f"{jaccard_join._unlike_bits('x', 'y')} AS bits")
+    assert all(row.bits <= row.apart and (row.apart - row.bits) % 2 == 0 for row in found.collect())
+
+
 def test_license_phrases_and_notices(spark, empty):
     texts = {
         1: "x CC-BY y cc by, All rights\nreserved",
