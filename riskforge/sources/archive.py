@@ -8,6 +8,7 @@ parallel.  Only paths travel through the tasks, never file contents.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from riskforge.operators.common import attach_total, parameter_table
 
 MEMBER_SCHEMA = "archive string, member string, bytes bigint, error string"
-STAGED_SCHEMA = "member string, staged string, bytes bigint, error string"
+STAGED_SCHEMA = "file_name string, archive string, member string, staged string, bytes bigint, error string"
 _CHUNK = 8 << 20
 
 
@@ -67,15 +68,15 @@ def select_members(spark: SparkSession, members: DataFrame, allow: Sequence[str]
 
     Columns: file_name, status, archive, member.  A zero-byte member counts as
     missing; an allowed file found in no readable archive is missing, or
-    failed when some archive could not be opened.  When a file is in several
-    archives the first archive (by path) wins.
+    failed when some archive could not be opened.  A file found in several
+    archives or folders gives a selected row for each copy that has content.
     """
     base = F.regexp_extract(F.col("member"), r"([^/]+)$", 1)
     present = (
         members.where(F.col("member").isNotNull() & base.endswith(".csv"))
         .groupBy(base.alias("file_name"))
         .agg(
-            F.min(F.when(F.col("bytes") > 0, F.struct("archive", "member"))).alias("first"),
+            F.sort_array(F.collect_list(F.when(F.col("bytes") > 0, F.struct("archive", "member")))).alias("copies"),
         )
     )
     broken = members.agg(F.count_if(F.col("error").isNotNull()).alias("broken"))
@@ -83,11 +84,12 @@ def select_members(spark: SparkSession, members: DataFrame, allow: Sequence[str]
     j = attach_total(allowed.join(present, "file_name", "full"), broken)
     status = (
         F.when(F.col("allowed").isNull(), "ignored")
-        .when(F.col("first").isNotNull(), "selected")
+        .when(F.size("copies") > 0, "selected")
         .when(F.col("broken") > 0, "failed")
         .otherwise("missing")
     )
-    return j.select("file_name", status.alias("status"), F.col("first.archive").alias("archive"), F.col("first.member").alias("member"))
+    copies = F.when(F.col("allowed").isNull(), F.slice("copies", 1, 1)).otherwise(F.col("copies"))
+    return j.select("file_name", status.alias("status"), F.explode_outer(copies).alias("copy")).select("file_name", "status", "copy.archive", "copy.member")
 
 
 def _extract(target: str):
@@ -97,7 +99,8 @@ def _extract(target: str):
         for batch in batches:
             out = []
             for archive, member, file_name in zip(batch["archive"], batch["member"], batch["file_name"]):
-                dest = f"{target}/{file_name.rsplit('.', 1)[0]}/{file_name}"
+                copy = hashlib.sha256(f"{archive}\n{member}".encode()).hexdigest()[:16]
+                dest = f"{target}/{file_name.rsplit('.', 1)[0]}/{copy}/{file_name}"
                 try:
                     src_fs, src = _fs(archive)
                     dst_fs, dst = _fs(dest)
@@ -107,19 +110,19 @@ def _extract(target: str):
                         while chunk := m.read(_CHUNK):
                             o.write(chunk)
                             written += len(chunk)
-                    out.append((member, dest, written, None))
+                    out.append((file_name, archive, member, dest, written, None))
                 except Exception as exc:  # reported per member
-                    out.append((member, None, None, f"{type(exc).__name__}: {exc}"))
-            yield pd.DataFrame(out, columns=["member", "staged", "bytes", "error"])
+                    out.append((file_name, archive, member, None, None, f"{type(exc).__name__}: {exc}"))
+            yield pd.DataFrame(out, columns=["file_name", "archive", "member", "staged", "bytes", "error"])
 
     return run
 
 
 def extract_members(selected: DataFrame, target: str) -> DataFrame:
-    """Stream each selected member into ``<target>/<table>/<file>``; one task per member."""
+    """Stream each selected member into ``<target>/<table>/<copy>/<file>``; one task per member."""
     chosen = selected.where("status = 'selected'").select("archive", "member", "file_name")
     n = max(1, chosen.count())
-    return chosen.repartition(n, "file_name").mapInPandas(_extract(target), STAGED_SCHEMA)
+    return chosen.repartition(n, "archive", "member").mapInPandas(_extract(target), STAGED_SCHEMA)
 
 
 def list_files(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFrame:

@@ -138,6 +138,22 @@ def test_multiline_description_survives_gzip(spark, tmp_dir):
     assert dict(spark.read.parquet(f"{tmp_dir}/lake/bronze/acc/accepted").dtypes)["id"] == "string"
 
 
+def test_every_gzip_file_and_archive_copy_lands(spark, tmp_dir):
+    parts = []
+    for i in (1, 2):
+        pd.DataFrame({"a": [i, i + 10]}).to_csv(f"{tmp_dir}/{i}.csv.gz", index=False, compression="gzip")
+        with zipfile.ZipFile(f"{tmp_dir}/{i}.zip", "w") as zf:
+            zf.writestr("bureau.csv", f"a\n{i}\n{i + 10}\n")
+        parts.append(f"{tmp_dir}/{i}")
+    gzip = SourceSpec("g", "gzip_csv", tuple(f"{p}.csv.gz" for p in parts), table="t")
+    archive = SourceSpec("z", "zip", tuple(f"{p}.zip" for p in parts), allow=("bureau.csv",))
+    lake = f"{tmp_dir}/lake"
+    assert ingest_gzip(spark, gzip, lake).first()["rows"] == 4
+    assert [tuple(r) for r in ingest_archive(spark, archive, lake).collect()] == [("bureau", "loaded", 4, 1)]
+    for path in (f"{lake}/bronze/g/t", f"{lake}/bronze/z/bureau"):
+        assert sorted(r["a"] for r in spark.read.parquet(path).collect()) == [1, 2, 11, 12]
+
+
 def test_one_failing_source_does_not_block_others(spark, tmp_dir):
     root = f"{data_root()}/sf0.001"
     good = _table_csv(spark, root, "rejected", f"{tmp_dir}/rej.csv.gz", "gzip")
