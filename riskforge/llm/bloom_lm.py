@@ -1,16 +1,21 @@
 """Language-model scores from n-gram counts in a log-frequency Bloom filter.
 
-A count is kept as its level on a logarithmic scale: the filter holds the n-gram
-together with every level up to its own.  Asking for level 1, 2, 3 and so on
-until the answer is no gives the count back, rounded; a wrong yes is rare and
-can only raise it by a level.  The filter has a fixed largest size; when a corpus
-has more n-grams than fit, the rarest are left out of it and score as unseen.
+A word is scored by how often it follows the word before it, and the less that
+is known of the pair, the more by how often it occurs at all.  Word counts are
+exact.  The count of a pair is kept as its level on a logarithmic scale: the
+filter holds the pair together with every level up to its own.  Asking for level
+1, 2, 3 and so on until the answer is no gives the count back, rounded; a wrong
+yes is rare and can only raise it by a level.
+
+The filter has room for every pair of words in the texts.  It is cut into
+segments, which separate tasks fill.  While the words are few, each
+worker gets their counts and the filter whole; else both stay tables that are joined.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from math import ceil, log
+from math import ceil, log, log2
 
 import numpy as np
 import pandas as pd
@@ -25,19 +30,19 @@ from riskforge.session import run_dir
 
 # A level is this many times the one below it.
 STEP = 2.0
-PROBES = 4
-BITS_PER_ENTRY = 8
-SEGMENTS = 256
-LARGEST_FILTER = 1 << 25  # bytes
-# Words with a bigram history of their own; the others share one class.
-COMMON = 1 << 14
-# Exact word counts up to this many words are looked up in memory, more by a join.
+PROBES = 6
+BITS_PER_ENTRY = 12
+# There are 2**8 segments, and more once each would get this many tokens.
+SEGMENT_BITS = 8
+SEGMENT_TOKENS = 1 << 20
+# Counts are packed for their segments so many at a time.
+PACKED = 1 << 21
+# Up to this many words, each worker holds word counts and filter in memory.
 COUNTS_IN_MEMORY = 8_000_000
 ADDED = 0.1
 # Weight, in words, of a word's overall probability against its bigram counts.
 PRIOR = 50.0
 END = np.uint64(0x5EED)
-_RARE = np.uint64(0x4A4E)
 
 
 def _tokens(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -46,23 +51,28 @@ def _tokens(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.insert(words.hashes, words.offsets[1:], END), words.offsets + np.arange(len(words.offsets))
 
 
-def _classes(tokens: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """Common words as they are, all others as one."""
-    if len(common) == 0:
-        return np.full(len(tokens), _RARE)
-    at = np.minimum(np.searchsorted(common, tokens), len(common) - 1)
-    return np.where(common[at] == tokens, tokens, _RARE)
+def _before(tokens: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """The token before each; an end stands before the first of a text."""
+    before = np.concatenate([[END], tokens[:-1]])
+    before[begins[:-1]] = END
+    return before
 
 
-def _bigrams(classes: np.ndarray, begins: np.ndarray) -> np.ndarray:
-    """Each token with the one before it; an end stands before the first."""
-    before = np.concatenate([[END], classes[:-1]])
-    before[begins[:-1]] = END
-    return mix(before * np.uint64(5) + classes)
+def _bigrams(tokens: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """Each token with the one before it."""
+    return mix(_before(tokens, begins) * np.uint64(5) + tokens)
+
+
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in ascending order, and the sum of each one's counts."""
+    order = np.argsort(keys)
+    keys, counts = keys[order], counts[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    return keys[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
 def _counted(df: DataFrame, keys) -> DataFrame:
-    """``key`` and ``n`` over all texts of ``df``, added up within each batch first."""
+    """``key`` and ``n`` over the texts of ``df``, added up within each batch only."""
 
     def count(batches):
         for batch in batches:
@@ -71,30 +81,35 @@ def _counted(df: DataFrame, keys) -> DataFrame:
             counts = np.diff(np.append(first, len(found)))
             yield pa.RecordBatch.from_arrays([pa.array(found[first].view(np.int64)), pa.array(counts)], names=["key", "n"])
 
-    return df.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    return df.mapInArrow(count, "key long, n long")
 
 
 class CountFilter:
-    """The filter's bits, in segments that separate tasks can fill."""
+    """The filter's bits: segment i, for keys that begin with i, is ``bits[starts[i]:starts[i + 1]]``."""
 
-    def __init__(self, bits: np.ndarray):
-        self.bits = bits
+    def __init__(self, segments: list[bytes]):
+        # A segment without keys still needs a place to look at.
+        segments = [s or b"\0" for s in segments]
+        self.bits = np.frombuffer(b"".join(segments), np.uint8)
+        self.starts = np.cumsum([0, *map(len, segments)])
 
     @staticmethod
-    def places(keys: np.ndarray, level: int | np.ndarray, segment_bits: int) -> np.ndarray:
-        """Bit positions, within its segment, of each key at a level."""
-        seed = mix(keys + np.asarray(level, np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    def places(keys: np.ndarray, level: int, segment_bits: int | np.ndarray):
+        """Bit positions, within its segment, of each key at a level: one array a probe."""
+        seed = mix(keys + np.uint64(level * 0x9E3779B97F4A7C15 % 2**64))
         step = (seed >> np.uint64(32)) | np.uint64(1)
-        return (seed[:, None] + np.arange(PROBES, dtype=np.uint64) * step[:, None]) % np.uint64(segment_bits)
+        for probe in range(PROBES):
+            yield (seed + np.uint64(probe) * step) % segment_bits
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """The level of each key, 0 if the filter doesn't have it."""
         level, left = np.zeros(len(keys), np.int64), np.arange(len(keys))
-        segment_bytes = len(self.bits) // SEGMENTS
-        base = (keys >> np.uint64(56)).astype(np.int64) * segment_bytes
+        segment = (keys >> np.uint64(1) >> np.uint64(64 - (len(self.starts) - 1).bit_length())).astype(np.int64)
+        base, size = self.starts[segment], (np.diff(self.starts)[segment] * 8).astype(np.uint64)
         for step in range(1, 64):
-            at = self.places(keys[left], step, segment_bytes * 8).astype(np.int64)
-            held = (self.bits[base[left][:, None] + (at >> 3)] >> (at & 7).astype(np.uint8) & 1).all(axis=1)
+            held = np.ones(len(left), bool)
+            for at in self.places(keys[left], step, size[left]):
+                held &= (self.bits[base[left] + (at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
             left = left[held]
             if len(left) == 0:
                 break
@@ -106,86 +121,77 @@ class CountFilter:
         return np.where(level > 0, STEP ** (level - 1.0), 0.0)
 
 
-def build_filter(counts: DataFrame) -> CountFilter:
-    """Put ``key`` and ``n`` into a filter that follows their number up to its largest size."""
-    level = (F.floor(F.log("n") / log(STEP) + 0.5) + 1).cast("int")
-    leveled = counts.select("key", level.alias("level"))
-    sizes = sorted(leveled.groupBy("level").count().collect(), reverse=True)
-    entries, lowest = 0, 1
-    for size, count in sizes:
-        if (entries + size * count) * BITS_PER_ENTRY > LARGEST_FILTER * 8:
-            lowest = size + 1
-            break
-        entries += size * count
-    segment_bytes = max(64, ceil(entries * BITS_PER_ENTRY / 8 / SEGMENTS))
+def filter_segments(counts: DataFrame, segment_bits: int = SEGMENT_BITS) -> DataFrame:
+    """``segment`` and ``bits`` of a filter with room for every ``key``; the ``n`` of equal keys are added up."""
+
+    def packed(parts):
+        keys, n = _summed(*(np.concatenate(c) for c in zip(*parts)))
+        segments = (keys >> np.uint64(64 - segment_bits)).view(np.int64)
+        first = np.flatnonzero(np.append(True, segments[1:] != segments[:-1])[: len(segments)])
+        spans = list(zip(first, np.append(first[1:], len(keys))))
+        columns = [pa.array(segments[first]), *(pa.array([c[a:b].tobytes() for a, b in spans], pa.binary()) for c in (keys, n))]
+        return pa.RecordBatch.from_arrays(columns, names=["segment", "keys", "counts"])
+
+    def pack(batches):
+        parts, size = [], 0
+        for batch in batches:
+            parts.append((batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy()))
+            size += batch.num_rows
+            if size >= PACKED:
+                yield packed(parts)
+                parts, size = [], 0
+        if size:
+            yield packed(parts)
 
     def fill(rows: pa.Table) -> pa.Table:
-        keys, levels = rows["key"].to_numpy().view(np.uint64), rows["level"].to_numpy()
-        bits = np.zeros(segment_bytes * 8, bool)
+        keys, n = _summed(*(np.frombuffer(b"".join(rows[c].to_pylist()), t) for c, t in (("keys", np.uint64), ("counts", np.int64))))
+        levels = np.floor(np.log(n) / log(STEP) + 0.5).astype(np.int64) + 1
+        size = max(64, ceil(int(levels.sum()) * BITS_PER_ENTRY / 8))
+        bits = np.zeros(size * 8, bool)
         for step in range(1, int(levels.max()) + 1):
-            bits[CountFilter.places(keys[levels >= step], step, segment_bytes * 8).ravel()] = True
+            for at in CountFilter.places(keys[levels >= step], step, np.uint64(size * 8)):
+                bits[at] = True
         return pa.table({"segment": rows["segment"][:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
 
-    segment = F.shiftrightunsigned("key", 56).cast("int").alias("segment")
-    parts = leveled.where(F.col("level") >= lowest).select(segment, "key", "level").groupBy("segment").applyInArrow(fill, "segment int, bits binary")
-    bits = np.zeros((SEGMENTS, segment_bytes), np.uint8)
-    for row in parts.toLocalIterator():
-        bits[row["segment"]] = np.frombuffer(row["bits"], np.uint8)
-    return CountFilter(bits.ravel())
+    runs = counts.select("key", "n").mapInArrow(pack, "segment long, keys binary, counts binary")
+    return runs.groupBy("segment").applyInArrow(fill, "segment long, bits binary")
+
+
+def gather(segments: DataFrame, segment_bits: int = SEGMENT_BITS) -> CountFilter:
+    """The whole filter in memory."""
+    parts = [b""] * (1 << segment_bits)
+    for row in segments.toLocalIterator():
+        parts[row["segment"]] = bytes(row["bits"])
+    return CountFilter(parts)
+
+
+def build_filter(counts: DataFrame) -> CountFilter:
+    """Put ``key`` and ``n`` into a filter in memory."""
+    return gather(filter_segments(counts))
 
 
 @dataclass
 class Model:
-    """``words`` is the table of exact counts; the rest is what the workers need."""
+    """``words`` is the table of exact word counts, ``pairs`` the filter's table of 2**``segment_bits`` segments."""
 
     words: DataFrame
     tokens: int
     distinct: int
-    common: np.ndarray
-    common_counts: np.ndarray
-    filter: CountFilter
+    pairs: DataFrame
+    segment_bits: int
 
 
 def fit(df: DataFrame, text: str = "text") -> Model:
     """Count the words and bigrams of all texts; null texts count as empty."""
     spark, folder = df.sparkSession, run_dir(df.sparkSession, "bloom_lm")
     texts = df.select(df[text].cast("string").alias("text"))
-    _counted(texts, lambda data, starts: _tokens(data, starts)[0]).write.parquet(f"{folder}/words")
+    _counted(texts, lambda data, starts: _tokens(data, starts)[0]).groupBy("key").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/words")
     words = spark.read.parquet(f"{folder}/words")
     tokens, distinct = words.agg(F.sum("n"), F.count("*")).first()
-    top = words.orderBy(F.desc("n"), "key").limit(COMMON).toPandas()
-    common = top["key"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(common)
-    common = common[order]
-
-    def pairs(data, starts):
-        found, begins = _tokens(data, starts)
-        return _bigrams(_classes(found, common), begins)
-
-    _counted(texts, pairs).write.parquet(f"{folder}/bigrams")
-    counts = words.union(spark.read.parquet(f"{folder}/bigrams"))
-    return Model(words, tokens or 0, distinct, common, top["n"].to_numpy(np.float64)[order], build_filter(counts))
-
-
-def _log_probabilities(model: dict, tokens: np.ndarray, begins: np.ndarray) -> np.ndarray:
-    """log10 probability of each token after the one before it."""
-    common, common_counts, held = model["common"], model["common_counts"], model["filter"]
-    total = model["tokens"] + ADDED * (model["distinct"] + 1)
-    place, distinct = pd.factorize(tokens)
-    alone = ((held.counts(distinct) + ADDED) / total)[place]
-    classes = _classes(tokens, common)
-    at = np.minimum(np.searchsorted(common, tokens), max(0, len(common) - 1))
-    rare = classes == _RARE
-    rare_count = max(ADDED, model["tokens"] - common_counts.sum())
-    class_count = np.where(rare, rare_count, common_counts[at] if len(common) else 0.0)
-    previous = np.concatenate([[0.0], class_count[:-1]])
-    end = np.searchsorted(common, END)
-    previous[begins[:-1]] = common_counts[end] if end < len(common) and common[end] == END else 0.0
-    place, distinct = pd.factorize(_bigrams(classes, begins))
-    together = np.minimum(held.counts(distinct)[place], previous)
-    follows = (together + PRIOR * class_count / total) / (previous + PRIOR)
-    # A rare word has its share of what all rare words get.
-    return np.log10(np.where(rare, follows * np.minimum(1.0, alone * total / rare_count), follows))
+    segment_bits = max(SEGMENT_BITS, ceil(log2(max(1, tokens or 0) / SEGMENT_TOKENS)))
+    pairs = _counted(texts, lambda data, starts: _bigrams(*_tokens(data, starts)))
+    filter_segments(pairs, segment_bits).write.parquet(f"{folder}/pairs")
+    return Model(words, tokens or 0, distinct, spark.read.parquet(f"{folder}/pairs"), segment_bits)
 
 
 def score(df: DataFrame, model: Model, text: str = "text") -> DataFrame:
@@ -196,54 +202,90 @@ def score(df: DataFrame, model: Model, text: str = "text") -> DataFrame:
     counts alone, ``score`` that of the bigram model.  Null texts count as empty.
     Repeated rows stay; columns named as a result are replaced.
     """
-    spark = df.sparkSession
-    names = ["n_tokens", "n_known", "base_score", "score"]
+    if model.distinct > COUNTS_IN_MEMORY:
+        return _score_by_joins(df, model, text)
+    return _score_in_memory(df, model, text)
+
+
+def _score_in_memory(df: DataFrame, model: Model, text: str) -> DataFrame:
     total = model.tokens + ADDED * (model.distinct + 1)
-    in_memory = model.distinct <= COUNTS_IN_MEMORY
-    sent = {k: getattr(model, k) for k in ("tokens", "distinct", "common", "common_counts", "filter")}
-    if in_memory:
-        exact = model.words.toArrow()
-        keys, counts = exact["key"].to_numpy().view(np.uint64), exact["n"].to_numpy()
-        order = np.argsort(keys)
-        sent |= {"keys": keys[order], "logs": np.log10((counts[order] + ADDED) / total).astype(np.float64)}
-    shared = spark.sparkContext.broadcast(sent)
+    exact = model.words.toArrow()
+    keys, counts = exact["key"].to_numpy().view(np.uint64), exact["n"].to_numpy()
+    order = np.argsort(keys)
+    # The largest key has no count of its own, so that every search ends at a key.
+    sent = np.append(keys[order], np.uint64(2**64 - 1)), np.append(counts[order], 0), gather(model.pairs, model.segment_bits)
+    shared = df.sparkSession.sparkContext.broadcast(sent)
 
     def prepare():
-        model = shared.value
+        keys, counts, pairs = shared.value
+
+        def count(words):
+            at = np.searchsorted(keys, words)
+            return np.where(keys[at] == words, counts[at], 0)
+
+        ends = count(np.array([END]))[0]
 
         def compute(data, starts):
             tokens, begins = _tokens(data, starts)
-            values = [np.diff(begins), np.zeros(len(starts) - 1, np.int64), np.zeros(len(starts) - 1)]
-            if in_memory:
-                place, distinct = pd.factorize(tokens)
-                at = np.minimum(np.searchsorted(model["keys"], distinct), max(0, len(model["keys"]) - 1))
-                known = model["keys"][at] == distinct if len(model["keys"]) else np.zeros(len(distinct), bool)
-                logs = np.where(known, model["logs"][at] if len(model["keys"]) else 0.0, np.log10(ADDED / total))
-                values[1:] = [np.add.reduceat(known[place].astype(np.int64), begins[:-1]), np.add.reduceat(logs[place], begins[:-1])]
-            values.append(np.add.reduceat(_log_probabilities(model, tokens, begins), begins[:-1]))
-            return [pa.array(v) for v in values]
+            place, distinct = pd.factorize(tokens)
+            n = count(distinct)[place]
+            before = np.concatenate([[ends], n[:-1]])
+            before[begins[:-1]] = ends
+            place, distinct = pd.factorize(_bigrams(tokens, begins))
+            # A pair is no more frequent than either of its words.
+            together = np.minimum(pairs.counts(distinct)[place], np.minimum(before, n))
+            alone = (n + ADDED) / total
+            follows = (together + PRIOR * alone) / (before + PRIOR)
+            sums = [np.add.reduceat(v, begins[:-1]) for v in ((n > 0).astype(np.int64), np.log10(alone), np.log10(follows))]
+            return [pa.array(v) for v in (np.diff(begins), *sums)]
 
         return compute
 
-    fields = T.StructType.fromDDL("n_tokens long, n_known long, base_score double, score double")
-    if in_memory:
-        return with_text_columns(df, text, fields, prepare)
+    return with_text_columns(df, text, T.StructType.fromDDL("n_tokens long, n_known long, base_score double, score double"), prepare)
+
 
-    folder = run_dir(spark, "bloom_lm_scores")
+def _score_by_joins(df: DataFrame, model: Model, text: str) -> DataFrame:
+    """Look up each distinct pair once, in its segment and among the word counts, and join it to its texts."""
+    names = ["n_tokens", "n_known", "base_score", "score"]
+    spark, folder = df.sparkSession, run_dir(df.sparkSession, "bloom_lm_scores")
     df.drop(*names).withColumn("_row", F.monotonically_increasing_id()).write.parquet(f"{folder}/texts")
     stored = spark.read.parquet(f"{folder}/texts")
 
-    def text_words(batches):
+    def text_pairs(batches):
         for batch in batches:
             for row, end, data, starts in text_chunks(batch.column(1)):
                 tokens, begins = _tokens(data, starts)
-                owner = np.repeat(np.arange(end - row), np.diff(begins))
-                pairs = pd.DataFrame({"row": owner, "key": tokens.view(np.int64)}).value_counts().reset_index()
+                found = {"row": np.repeat(np.arange(end - row), np.diff(begins)), "pair": _bigrams(tokens, begins), "before": _before(tokens, begins), "word": tokens}
+                pairs = pd.DataFrame({k: v.view(np.int64) for k, v in found.items()}).value_counts().reset_index()
                 own = batch.column(0).slice(row, end - row).take(pa.array(pairs["row"]))
-                yield pa.RecordBatch.from_arrays([own, pa.array(pairs["key"]), pa.array(pairs["count"])], names=["_row", "key", "times"])
+                yield pa.RecordBatch.from_arrays([own, *(pa.array(pairs[c]) for c in ("pair", "before", "word", "count"))], names=["_row", "pair", "before", "word", "times"])
 
-    met = stored.select("_row", F.col(text).cast("string")).mapInArrow(text_words, "_row long, key long, times long").join(model.words, "key", "left")
-    each = F.log10((F.coalesce("n", F.lit(0)) + ADDED) / total)
-    exact = met.groupBy("_row").agg(F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("n_known"), F.sum(F.col("times") * each).alias("base_score"))
-    scored = with_text_columns(stored, text, fields, prepare).drop("n_known", "base_score").join(exact, "_row")
-    return scored.select(*[c for c in df.columns if c not in names], *names)
+    def look_up(batches):
+        segment, held = None, None
+        for batch in batches:
+            segments, pairs = batch.column(0).to_numpy(), batch.column(2)
+            edges = np.flatnonzero(np.append(True, segments[1:] != segments[:-1])[: len(segments)])
+            for start, end in zip(edges, np.append(edges[1:], len(segments))):
+                if segments[start] != segment:
+                    segment, held = segments[start], None
+                if batch.column(1)[start].is_valid:
+                    held, start = CountFilter([batch.column(1)[start].as_py()]), start + 1
+                keys = pairs.slice(start, end - start).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+                found = held.counts(keys) if held else np.zeros(len(keys))
+                yield pa.RecordBatch.from_arrays([*(c.slice(start, end - start) for c in batch.columns[2:]), pa.array(found)], names=["pair", "before", "word", "together"])
+
+    met = stored.select("_row", F.col(text).cast("string")).mapInArrow(text_pairs, "_row long, pair long, before long, word long, times long")
+    segment = F.shiftrightunsigned("pair", 64 - model.segment_bits).alias("segment")
+    asked = met.select("pair", "before", "word").distinct().select(segment, F.lit(None).cast("binary").alias("bits"), "pair", "before", "word")
+    # A segment's bits come first, then the pairs to look up in it.
+    placed = asked.unionByName(model.pairs, allowMissingColumns=True).repartition("segment").sortWithinPartitions("segment", F.col("bits").isNull())
+    looked = placed.mapInArrow(look_up, "pair long, before long, word long, together double")
+    for name in ("before", "word"):
+        looked = looked.join(model.words.select(F.col("key").alias(name), F.col("n").alias(f"n_{name}")), name, "left")
+    alone = (F.col("n_word") + ADDED) / (model.tokens + ADDED * (model.distinct + 1))
+    follows = (F.least("together", "n_before", "n_word") + PRIOR * alone) / (F.col("n_before") + PRIOR)
+    each = looked.na.fill(0, ["n_before", "n_word"]).select("pair", (F.col("n_word") > 0).cast("long").alias("known"), F.log10(alone).alias("base"), F.log10(follows).alias("full"))
+    times = F.col("times")
+    sums = [F.sum(times), F.sum(times * F.col("known")), F.sum(times * F.col("base")), F.sum(times * F.col("full"))]
+    scored = met.select("_row", "pair", "times").join(each, "pair").groupBy("_row").agg(*[s.alias(n) for s, n in zip(sums, names)])
+    return stored.join(scored, "_row").select(*[c for c in df.columns if c not in names], *names)

@@ -186,6 +186,15 @@ def test_language_model_base_is_exact_and_the_model_beats_it(documents, rows, em
     assert bloom_lm.score(empty, bloom_lm.fit(empty)).count() == 0
 
 
+def test_language_model_learns_pairs_of_rare_words(spark):
+    # Made-up texts: 20,000 words that all occur three times, each always followed by the same one.
+    pairs = [f"a{i} b{i}" for i in range(10_000)]
+    model = bloom_lm.fit(spark.createDataFrame([(" ".join(pairs[i : i + 100]),) for i in range(0, 10_000, 100)] * 3, "text string"))
+    asked = spark.createDataFrame([(i, f"a{i} b{i + k}") for i in range(9_000, 9_900) for k in (0, 50)], "i int, text string")
+    got = {r.text: r.score for r in bloom_lm.score(asked, model).collect()}
+    assert sum(got[f"a{i} b{i}"] > got[f"a{i} b{i + 50}"] + 1 for i in range(9_000, 9_900)) > 880
+
+
 def test_count_filter_gives_counts_back(spark):
     import numpy as np
 
