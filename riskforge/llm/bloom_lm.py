@@ -8,8 +8,8 @@ filter holds the pair together with every level up to its own.  Asking for level
 yes is rare and can only raise it by a level.
 
 The filter has room for every pair of words in the texts.  It is cut into
-segments, which separate tasks fill.  While the words are few, each
-worker gets their counts and the filter whole; else both stay tables that are joined.
+segments, which separate tasks fill.  While word counts and filter are small,
+each worker gets them whole; larger ones stay tables that are joined.
 """
 
 from __future__ import annotations
@@ -35,10 +35,9 @@ BITS_PER_ENTRY = 12
 # There are 2**8 segments, and more once each would get this many tokens.
 SEGMENT_BITS = 8
 SEGMENT_TOKENS = 1 << 20
-# Counts are packed for their segments so many at a time.
-PACKED = 1 << 21
-# Up to this many words, each worker holds word counts and filter in memory.
+# Up to this many words and bytes, each worker holds word counts and filter in memory.
 COUNTS_IN_MEMORY = 8_000_000
+FILTER_IN_MEMORY = 1 << 27
 ADDED = 0.1
 # Weight, in words, of a word's overall probability against its bigram counts.
 PRIOR = 50.0
@@ -71,27 +70,24 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
-def _counted(df: DataFrame, keys) -> DataFrame:
-    """``key`` and ``n`` over the texts of ``df``, added up within each batch only."""
+def _counter(keys):
+    """A function from batches of texts to the distinct keys of each in ascending order, and their counts."""
 
     def count(batches):
         for batch in batches:
-            found = np.sort(np.concatenate([np.zeros(0, np.uint64), *(keys(data, starts) for _, _, data, starts in text_chunks(batch.column(0)))]))
+            found = np.concatenate([np.zeros(0, np.uint64), *(keys(data, starts) for _, _, data, starts in text_chunks(batch.column(0)))])
+            found.sort()
             first = np.flatnonzero(np.append(True, found[1:] != found[:-1])[: len(found)])
-            counts = np.diff(np.append(first, len(found)))
-            yield pa.RecordBatch.from_arrays([pa.array(found[first].view(np.int64)), pa.array(counts)], names=["key", "n"])
+            yield found[first], np.diff(np.append(first, len(found)))
 
-    return df.mapInArrow(count, "key long, n long")
+    return count
 
 
 class CountFilter:
     """The filter's bits: segment i, for keys that begin with i, is ``bits[starts[i]:starts[i + 1]]``."""
 
-    def __init__(self, segments: list[bytes]):
-        # A segment without keys still needs a place to look at.
-        segments = [s or b"\0" for s in segments]
-        self.bits = np.frombuffer(b"".join(segments), np.uint8)
-        self.starts = np.cumsum([0, *map(len, segments)])
+    def __init__(self, bits: np.ndarray, starts: np.ndarray):
+        self.bits, self.starts = bits, starts
 
     @staticmethod
     def places(keys: np.ndarray, level: int, segment_bits: int | np.ndarray):
@@ -121,27 +117,19 @@ class CountFilter:
         return np.where(level > 0, STEP ** (level - 1.0), 0.0)
 
 
-def filter_segments(counts: DataFrame, segment_bits: int = SEGMENT_BITS) -> DataFrame:
-    """``segment`` and ``bits`` of a filter with room for every ``key``; the ``n`` of equal keys are added up."""
+def filter_segments(df: DataFrame, count, segment_bits: int = SEGMENT_BITS) -> DataFrame:
+    """``segment`` and ``bits`` of a filter with room for every key that ``count`` finds in batches of ``df``.
 
-    def packed(parts):
-        keys, n = _summed(*(np.concatenate(c) for c in zip(*parts)))
-        segments = (keys >> np.uint64(64 - segment_bits)).view(np.int64)
-        first = np.flatnonzero(np.append(True, segments[1:] != segments[:-1])[: len(segments)])
-        spans = list(zip(first, np.append(first[1:], len(keys))))
-        columns = [pa.array(segments[first]), *(pa.array([c[a:b].tobytes() for a, b in spans], pa.binary()) for c in (keys, n))]
-        return pa.RecordBatch.from_arrays(columns, names=["segment", "keys", "counts"])
+    ``count`` gives ascending keys and their counts; those of equal keys are added up.
+    """
 
     def pack(batches):
-        parts, size = [], 0
-        for batch in batches:
-            parts.append((batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy()))
-            size += batch.num_rows
-            if size >= PACKED:
-                yield packed(parts)
-                parts, size = [], 0
-        if size:
-            yield packed(parts)
+        for keys, n in count(batches):
+            segments = (keys >> np.uint64(64 - segment_bits)).view(np.int64)
+            first = np.flatnonzero(np.append(True, segments[1:] != segments[:-1])[: len(segments)])
+            spans = list(zip(first, np.append(first[1:], len(keys))))
+            columns = [pa.array(segments[first]), *(pa.array([c[a:b].tobytes() for a, b in spans], pa.binary()) for c in (keys, n))]
+            yield pa.RecordBatch.from_arrays(columns, names=["segment", "keys", "counts"])
 
     def fill(rows: pa.Table) -> pa.Table:
         keys, n = _summed(*(np.frombuffer(b"".join(rows[c].to_pylist()), t) for c, t in (("keys", np.uint64), ("counts", np.int64))))
@@ -153,21 +141,30 @@ def filter_segments(counts: DataFrame, segment_bits: int = SEGMENT_BITS) -> Data
                 bits[at] = True
         return pa.table({"segment": rows["segment"][:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
 
-    runs = counts.select("key", "n").mapInArrow(pack, "segment long, keys binary, counts binary")
-    return runs.groupBy("segment").applyInArrow(fill, "segment long, bits binary")
+    return df.mapInArrow(pack, "segment long, keys binary, counts binary").groupBy("segment").applyInArrow(fill, "segment long, bits binary")
 
 
 def gather(segments: DataFrame, segment_bits: int = SEGMENT_BITS) -> CountFilter:
     """The whole filter in memory."""
-    parts = [b""] * (1 << segment_bits)
-    for row in segments.toLocalIterator():
-        parts[row["segment"]] = bytes(row["bits"])
-    return CountFilter(parts)
+    # A segment without keys still needs a place to look at.
+    sizes = np.ones(1 << segment_bits, np.int64)
+    for segment, size in segments.select("segment", F.length("bits")).collect():
+        sizes[segment] = size
+    starts = np.concatenate([[0], np.cumsum(sizes)])
+    bits = np.zeros(starts[-1], np.uint8)
+    for segment, part in segments.select("segment", "bits").toLocalIterator():
+        bits[starts[segment] : starts[segment + 1]] = np.frombuffer(part, np.uint8)
+    return CountFilter(bits, starts)
 
 
 def build_filter(counts: DataFrame) -> CountFilter:
     """Put ``key`` and ``n`` into a filter in memory."""
-    return gather(filter_segments(counts))
+
+    def read(batches):
+        for batch in batches:
+            yield _summed(batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy())
+
+    return gather(filter_segments(counts.select("key", "n"), read))
 
 
 @dataclass
@@ -179,19 +176,27 @@ class Model:
     distinct: int
     pairs: DataFrame
     segment_bits: int
+    filter_bytes: int
 
 
 def fit(df: DataFrame, text: str = "text") -> Model:
     """Count the words and bigrams of all texts; null texts count as empty."""
     spark, folder = df.sparkSession, run_dir(df.sparkSession, "bloom_lm")
     texts = df.select(df[text].cast("string").alias("text"))
-    _counted(texts, lambda data, starts: _tokens(data, starts)[0]).groupBy("key").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/words")
+
+    def count_words(batches):
+        for keys, n in _counter(lambda data, starts: _tokens(data, starts)[0])(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], names=["key", "n"])
+
+    texts.mapInArrow(count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/words")
     words = spark.read.parquet(f"{folder}/words")
     tokens, distinct = words.agg(F.sum("n"), F.count("*")).first()
     segment_bits = max(SEGMENT_BITS, ceil(log2(max(1, tokens or 0) / SEGMENT_TOKENS)))
-    pairs = _counted(texts, lambda data, starts: _bigrams(*_tokens(data, starts)))
-    filter_segments(pairs, segment_bits).write.parquet(f"{folder}/pairs")
-    return Model(words, tokens or 0, distinct, spark.read.parquet(f"{folder}/pairs"), segment_bits)
+    pairs = _counter(lambda data, starts: _bigrams(*_tokens(data, starts)))
+    filter_segments(texts, pairs, segment_bits).write.parquet(f"{folder}/pairs")
+    segments = spark.read.parquet(f"{folder}/pairs")
+    filter_bytes = segments.agg(F.sum(F.length("bits"))).first()[0] or 0
+    return Model(words, tokens or 0, distinct, segments, segment_bits, filter_bytes)
 
 
 def score(df: DataFrame, model: Model, text: str = "text") -> DataFrame:
@@ -202,26 +207,38 @@ def score(df: DataFrame, model: Model, text: str = "text") -> DataFrame:
     counts alone, ``score`` that of the bigram model.  Null texts count as empty.
     Repeated rows stay; columns named as a result are replaced.
     """
-    if model.distinct > COUNTS_IN_MEMORY:
+    if model.distinct > COUNTS_IN_MEMORY or model.filter_bytes > FILTER_IN_MEMORY:
         return _score_by_joins(df, model, text)
     return _score_in_memory(df, model, text)
 
 
+def _gather_words(model: Model) -> tuple[np.ndarray, np.ndarray]:
+    """All words in ascending order with their counts, fetched piece by piece.
+
+    The last key has no count of its own, so that every search ends at a key.
+    """
+
+    def pack(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([c.to_numpy().tobytes()], pa.binary()) for c in batch.columns], names=["keys", "counts"])
+
+    keys, counts, at = np.full(model.distinct + 1, 2**63 - 1), np.zeros(model.distinct + 1, np.int64), 0
+    for some, n in model.words.select("key", "n").orderBy("key").mapInArrow(pack, "keys binary, counts binary").toLocalIterator():
+        end = at + len(some) // 8
+        keys[at:end], counts[at:end], at = np.frombuffer(some, np.int64), np.frombuffer(n, np.int64), end
+    return keys, counts
+
+
 def _score_in_memory(df: DataFrame, model: Model, text: str) -> DataFrame:
     total = model.tokens + ADDED * (model.distinct + 1)
-    exact = model.words.toArrow()
-    keys, counts = exact["key"].to_numpy().view(np.uint64), exact["n"].to_numpy()
-    order = np.argsort(keys)
-    # The largest key has no count of its own, so that every search ends at a key.
-    sent = np.append(keys[order], np.uint64(2**64 - 1)), np.append(counts[order], 0), gather(model.pairs, model.segment_bits)
-    shared = df.sparkSession.sparkContext.broadcast(sent)
+    shared = df.sparkSession.sparkContext.broadcast((*_gather_words(model), gather(model.pairs, model.segment_bits)))
 
     def prepare():
         keys, counts, pairs = shared.value
 
         def count(words):
-            at = np.searchsorted(keys, words)
-            return np.where(keys[at] == words, counts[at], 0)
+            at = np.searchsorted(keys, words.view(np.int64))
+            return np.where(keys[at] == words.view(np.int64), counts[at], 0)
 
         ends = count(np.array([END]))[0]
 
@@ -269,7 +286,8 @@ def _score_by_joins(df: DataFrame, model: Model, text: str) -> DataFrame:
                 if segments[start] != segment:
                     segment, held = segments[start], None
                 if batch.column(1)[start].is_valid:
-                    held, start = CountFilter([batch.column(1)[start].as_py()]), start + 1
+                    bits = np.frombuffer(batch.column(1)[start].as_py(), np.uint8)
+                    held, start = CountFilter(bits, np.array([0, len(bits)])), start + 1
                 keys = pairs.slice(start, end - start).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
                 found = held.counts(keys) if held else np.zeros(len(keys))
                 yield pa.RecordBatch.from_arrays([*(c.slice(start, end - start) for c in batch.columns[2:]), pa.array(found)], names=["pair", "before", "word", "together"])

@@ -195,6 +195,15 @@ def test_language_model_learns_pairs_of_rare_words(spark):
     assert sum(got[f"a{i} b{i}"] > got[f"a{i} b{i + 50}"] + 1 for i in range(9_000, 9_900)) > 880
 
 
+def test_language_model_keeps_every_pair_when_its_filter_outgrows_memory(documents, monkeypatch):
+    model = bloom_lm.fit(documents.where("doc_id % 3 <> 0"))
+    result = lambda: sorted((str(r.doc_id), r.n_tokens, r.n_known, round(r.base_score, 6), round(r.score, 6)) for r in bloom_lm.score(documents, model).collect())
+    in_memory = result()
+    monkeypatch.setattr(bloom_lm, "FILTER_IN_MEMORY", model.filter_bytes - 1)
+    monkeypatch.setattr(bloom_lm, "_score_in_memory", None)
+    assert result() == in_memory
+
+
 def test_count_filter_gives_counts_back(spark):
     import numpy as np
 
