@@ -14,9 +14,9 @@ from riskforge.session import run_dir
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents in no language: without letters, or no likelier in one than in all others together."""
+    """Drop documents in no language, which have no letters; short and mixed ones stay."""
     told = language_id.predict(docs, language_id.fit(docs))
-    return told.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= 0.5)).select(*docs.columns)
+    return told.where(F.col("lang_pred") != language_id.UNDETERMINED).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

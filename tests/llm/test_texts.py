@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 import tiktoken
 
+import corpus_pipeline
 from riskforge.llm import bloom_lm, byte_bpe, jaccard_join, language_id, license_scan, mixture, token_files, warc_derivatives
 from riskforge.session import run_dir
 from pyspark.sql import functions as F
@@ -227,6 +228,13 @@ def test_languages_of_held_out_texts(spark, sf001, empty):
     assert (language_id.codewords(12) @ language_id.codewords(12).T < 40).sum() == 12 * 11
 
 
+def test_pipeline_keeps_documents_that_no_language_stands_out_in(spark):
+    # Made-up texts; two letters alone are as likely in any language.
+    texts = [("the cat and the dog", "en"), ("der Hund und die Katze", "de"), ("le chien et le chat", "fr"), ("zq", None), ("12 !?", None), (None, None)]
+    docs = spark.createDataFrame(texts, "text string, lang string")
+    assert {r.text for r in corpus_pipeline.identify_language(spark, docs, "").collect()} == {t for t, _ in texts[:4]}
+
+
 def test_mixture_passes_shortage_to_siblings_first(spark):
     leaves = spark.createDataFrame([("a", "x", 10.0), ("a", "y", 100.0), ("b", "x", 30.0), ("b", "y", 500.0)], "top string, low string, capacity double")
     got = {(r.top, r.low): r.budget for r in mixture.budgets(leaves, ["top", "low"], {}, 200.0).collect()}
