@@ -2,7 +2,8 @@
 
 Each response gives a ``metadata`` record (its headers, title and links as JSON)
 and a ``conversion`` record (its text).  Both refer to the response by its record
-id and keep its address, date and digest, so a derived archive can be traced back.
+id and keep its address, date and digest, so a derived archive can be traced back;
+the conversion record also names the metadata record, which has the headers.
 """
 
 from __future__ import annotations
@@ -61,16 +62,18 @@ def _records(record_id: str, address: str, date: str, headers: str, page: str, s
         "title": html.unescape(re.sub(r"\s+", " ", title[1])).strip() if title else None,
         "links": page_links(_HIDDEN.sub(lambda m: m[0].partition(">")[0] + ">" if m[1] else " ", page), address),
     }
+    ids = {kind: f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{record_id} {kind}')}>" for kind in ("metadata", "conversion")}
     for kind, mime, content in (
         ("metadata", "application/json", json.dumps(metadata, ensure_ascii=False)),
         ("conversion", "text/plain; charset=utf-8", page_text(page)),
     ):
         block = content.encode("utf-8", "replace")
-        own = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{record_id} {kind}')}>"
         header = {
             "WARC-Type": kind,
-            "WARC-Record-ID": own,
+            "WARC-Record-ID": ids[kind],
             "WARC-Refers-To": record_id,
+            "WARC-Refers-To-Digest": source_digest,
+            "WARC-Refers-To-Metadata": ids["metadata"] if kind == "conversion" else None,
             "WARC-Target-URI": address,
             "WARC-Date": date,
             "WARC-Block-Digest": digest(block),
@@ -78,7 +81,7 @@ def _records(record_id: str, address: str, date: str, headers: str, page: str, s
             "Content-Length": str(len(block)),
         }
         lines = "".join(f"{k}: {v}\r\n" for k, v in header.items() if v)
-        yield own, kind, record_id, address, date, source_digest, header["WARC-Block-Digest"], f"WARC/1.1\r\n{lines}\r\n", content
+        yield ids[kind], kind, record_id, address, date, source_digest, header["WARC-Block-Digest"], f"WARC/1.1\r\n{lines}\r\n", content
 
 
 def derive(responses: DataFrame) -> DataFrame:

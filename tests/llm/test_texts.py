@@ -269,3 +269,13 @@ def test_derived_records_refer_to_their_response(spark):
         assert f"WARC-Block-Digest: {warc_derivatives.digest(record.content.encode())}\r\n" in record.header
         assert f"Content-Length: {len(record.content.encode())}\r\n" in record.header
     assert warc_derivatives.derive(df).count() == 4 and warc_derivatives.derive(df.limit(0)).count() == 0
+
+
+def test_derived_records_keep_digest_and_headers_of_their_response_in_an_archive(spark):
+    # A made-up response; its digest is not that of the payload.
+    rows = [("<urn:a>", "http://e.org/", "HTTP/1.1 200 OK\r\nX-Test: 1", "<p>One", "sha1:GIVEN")]
+    df = spark.createDataFrame(rows, "record_id string, target_uri string, http_headers string, payload string, payload_digest string").selectExpr("*", "'2024-01-01T00:00:00Z' AS warc_date")
+    records = {r.warc_type: r for r in warc_derivatives.derive(df).collect()}
+    assert all("WARC-Refers-To-Digest: sha1:GIVEN\r\n" in r.header for r in records.values())
+    assert f"WARC-Refers-To-Metadata: {records['metadata'].record_id}\r\n" in records["conversion"].header
+    assert '"X-Test"' in records["metadata"].content
