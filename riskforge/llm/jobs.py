@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskforge.llm import bloom_lm, byte_bpe, cap_filters, jaccard_join, language_id, license_scan, mixture, rotated_codes, token_files
+from riskforge.llm import bloom_lm, byte_bpe, cap_filters, decontamination, jaccard_join, language_id, license_scan, mixture, rotated_codes, token_files
 from riskforge.session import run_dir
 
 
@@ -113,3 +113,17 @@ def training_mixture(spark: SparkSession, root: str) -> DataFrame:
     documents = spark.read.parquet(f"{root}/documents.parquet")
     mixed = mixture.mix_sources(documents, mixture_levels(), MIXTURE_WEIGHTS, share=1.0, max_epochs=4)
     return mixed.select("doc_id", mixture_levels()["form"].alias("form"), "lang", "source", "n_tokens", "epoch")
+
+
+def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document that stand in a passage of ten words or more of a benchmark item."""
+    documents = spark.read.parquet(f"{root}/documents.parquet")
+    found = decontamination.find_passages(documents, spark.read.parquet(f"{root}/benchmark.parquet"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
