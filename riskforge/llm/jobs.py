@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskforge.llm import bloom_lm, byte_bpe, cap_filters, decontamination, jaccard_join, language_id, license_scan, mixture, rotated_codes, token_files
+from riskforge.llm import bloom_lm, byte_bpe, cap_filters, decontamination, divergence, jaccard_join, language_id, license_scan, mixture, rotated_codes, token_files
 from riskforge.session import run_dir
 
 
@@ -127,3 +127,8 @@ def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms that mark each of them."""
+    return divergence.audit(spark.read.parquet(f"{root}/documents.parquet"))

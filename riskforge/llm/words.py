@@ -19,16 +19,16 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 
-def _class_table(separators: bytes) -> np.ndarray:
+def class_table(separators: bytes) -> np.ndarray:
     table = np.ones(256, dtype=bool)
     table[list(separators)] = False
     return table
 
 
 # Words are runs of anything but white space.
-NON_SPACE = _class_table(b"\x20\x09\x0a\x0b\x0c\x0d")
+NON_SPACE = class_table(b"\x20\x09\x0a\x0b\x0c\x0d")
 # Words are runs of ASCII letters and digits and of any character beyond ASCII.
-ALPHANUMERIC = _class_table(bytes(b for b in range(128) if not chr(b).isalnum()))
+ALPHANUMERIC = class_table(bytes(b for b in range(128) if not chr(b).isalnum()))
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
