@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskforge.llm import bloom_lm, byte_bpe, cap_filters, decontamination, divergence, jaccard_join, language_id, license_scan, mixture, rotated_codes, token_files
+from riskforge.llm import bloom_lm, byte_bpe, cap_filters, decontamination, divergence, jaccard_join, language_id, license_scan, mixture, ranked_search, rotated_codes, token_files
 from riskforge.session import run_dir
 
 
@@ -132,3 +132,8 @@ def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
 def source_divergence(spark: SparkSession, root: str) -> DataFrame:
     """How far the sources of each language are apart, and the terms that mark each of them."""
     return divergence.audit(spark.read.parquet(f"{root}/documents.parquet"))
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents closest to each benchmark item by their words."""
+    return ranked_search.search(spark.read.parquet(f"{root}/documents.parquet"), spark.read.parquet(f"{root}/benchmark.parquet"), k=10)
