@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -16,6 +17,24 @@ from riskforge.llm.words import text_chunks
 Compute = Callable[[np.ndarray, np.ndarray], list[pa.Array]]
 
 
+# What this Python worker keeps from one task to the next, by the stage that made it.
+_kept: dict[int, object] = {}
+
+
+def kept_for_stage(make: Callable[[], object]) -> object:
+    """What ``make`` gives; later tasks of the same stage get it again, and those of others let it go."""
+    stage = TaskContext.get().stageId()
+    _let_go(stage)
+    if stage not in _kept:
+        _kept[stage] = make()
+    return _kept[stage]
+
+
+def _let_go(stage: int) -> None:
+    for other in [s for s in _kept if s != stage]:
+        del _kept[other]
+
+
 def with_text_columns(df: DataFrame, text: str, fields: T.StructType, prepare: Callable[[], Compute]) -> DataFrame:
     """``df`` with the columns ``fields``, which ``compute`` makes from the column ``text``.
 
@@ -24,10 +43,13 @@ def with_text_columns(df: DataFrame, text: str, fields: T.StructType, prepare: C
     longest text and not the size of a partition.  Null texts count as empty.
     Columns of ``df`` that bear a new column's name are replaced; all others stay.
     """
-    source = df.withColumn("_text", df[text].cast("string")).drop(*[c for c in df.columns if c in fields.names])
-    kept = T.StructType([f for f in source.schema.fields if f.name != "_text"])
+    old = [c for c in df.columns if c not in fields.names]
+    # A name longer than all others is nobody else's.
+    source = df.select(*[df[c] for c in old], df[text].cast("string").alias(max(df.columns, key=len) + "_"))
+    kept = T.StructType([df.schema[c] for c in old])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _let_go(TaskContext.get().stageId())
         compute = prepare()
         for batch in batches:
             texts = batch.column(batch.num_columns - 1)

@@ -4,8 +4,9 @@ A word is scored by how often it follows the word before it, and the less that
 is known of the pair, the more by how often it occurs at all.  Word counts are
 exact.  The count of a pair is kept as its level on a logarithmic scale: the
 filter holds the pair together with every level up to its own.  Asking for level
-1, 2, 3 and so on until the answer is no gives the count back, rounded; a wrong
-yes is rare and can only raise it by a level.
+1, 2, 3 and so on until the answer is no gives the count back, rounded down, so
+that what follows a word adds up to no more than the word; a wrong yes is rare
+and can only raise a count by a level.
 
 The filter has room for every pair of words in the texts.  It is cut into
 segments, which separate tasks fill.  While word counts and filter are small,
@@ -133,7 +134,7 @@ def filter_segments(df: DataFrame, count, segment_bits: int = SEGMENT_BITS) -> D
 
     def fill(rows: pa.Table) -> pa.Table:
         keys, n = _summed(*(np.frombuffer(b"".join(rows[c].to_pylist()), t) for c, t in (("keys", np.uint64), ("counts", np.int64))))
-        levels = np.floor(np.log(n) / log(STEP) + 0.5).astype(np.int64) + 1
+        levels = np.floor(np.log(n) / log(STEP) + 1e-9).astype(np.int64) + 1
         size = max(64, ceil(int(levels.sum()) * BITS_PER_ENTRY / 8))
         bits = np.zeros(size * 8, bool)
         for step in range(1, int(levels.max()) + 1):

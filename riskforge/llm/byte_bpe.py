@@ -10,8 +10,8 @@ from __future__ import annotations
 
 import base64
 import json
+import os
 from array import array
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from riskforge.llm.batches import Compute, with_text_columns
+from riskforge.llm.batches import Compute, kept_for_stage, with_text_columns
 from riskforge.llm.words import hash_spans
 
 # Split pattern of the rank files; the same as the ByteLevel pre-tokenizer's own.
@@ -123,10 +123,11 @@ class Encoder:
         return ids, ends[np.searchsorted(edges, starts)]
 
 
-@lru_cache(maxsize=1)
 def worker_encoder(definition: str) -> Encoder:
-    """The encoder of this Python worker, which keeps its pieces from one task to the next."""
-    return Encoder(definition)
+    """The encoder of this Python worker, which keeps its pieces for the tasks of one stage."""
+    # A task has one core; more threads would only hold memory of their own.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return kept_for_stage(lambda: Encoder(definition))
 
 
 class Decoder:

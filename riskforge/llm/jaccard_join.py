@@ -71,6 +71,13 @@ def _marks(grams: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(begins.astype(np.int32), np.packbits(odd.astype(np.uint8)).view(np.int64))
 
 
+def _short_marks(grams: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Marks of 128 bits whatever a set's size, as two 64-bit columns."""
+    places = np.repeat(128 * np.arange(len(offsets) - 1), np.diff(offsets)) + (grams & np.uint64(127)).astype(np.int64)
+    odd = np.bincount(places, minlength=128 * (len(offsets) - 1)) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(-1, 2)
+
+
 def _unlike_bits(x: str, y: str) -> str:
     """In how many bits two marks differ, the longer one folded to the length of the other."""
     even = f"aggregate(zip_with({x}, {y}, (p, q) -> bit_count(p ^ q)), 0, (s, n) -> s + n)"
@@ -149,9 +156,10 @@ def _signatures(grams: np.ndarray, offsets: np.ndarray, frequent: np.ndarray, pe
 
 
 def _could_be_similar(percent: int) -> str:
-    """Whether sizes and places of a shared n-gram leave room for a similar pair (x, y)."""
+    """Whether sizes, places of a shared n-gram and short marks leave room for a similar pair (x, y)."""
     shared = "least(least(x.place, y.place) + least(x.size - x.place, y.size - y.place), x.most, y.most)"
-    return f"100 * {shared} >= {percent} * (x.size + y.size - {shared})"
+    unlike = "bit_count(x.low ^ y.low) + bit_count(x.high ^ y.high)"
+    return f"100 * {shared} >= {percent} * (x.size + y.size - {shared}) and {100 + percent} * ({unlike}) <= {100 - percent} * (x.size + y.size)"
 
 
 def linked_groups(df: DataFrame, percent: int = 80, size: int = 5, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -190,12 +198,13 @@ def linked_groups(df: DataFrame, percent: int = 80, size: int = 5, doc_id: str =
                 grams = grams[np.repeat(new, np.diff(offsets))]
                 offsets = np.concatenate([np.zeros(1, np.int64), np.cumsum(sizes)])
                 owner, signature, place, most = _signatures(grams, offsets, frequent.value, percent, boundary)
-                columns = [signature.view(np.int64), keys[new][owner], sizes[owner].astype(np.int32), place.astype(np.int32), most.astype(np.int32)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["signature", "key", "size", "place", "most"])
+                marks = _short_marks(grams, offsets)[owner]
+                columns = [signature.view(np.int64), keys[new][owner], sizes[owner].astype(np.int32), place.astype(np.int32), most.astype(np.int32), marks[:, 0], marks[:, 1]]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["signature", "key", "size", "place", "most", "low", "high"])
 
-    signed = texts.select("text").mapInArrow(sign, "signature long, key long, size int, place int, most int")
+    signed = texts.select("text").mapInArrow(sign, "signature long, key long, size int, place int, most int, low long, high long")
     by_size = Window.partitionBy("signature").orderBy("size", "key")
-    member = F.struct("key", "size", "place", "most")
+    member = F.struct("key", "size", "place", "most", "low", "high")
     lists = signed.select("*", F.lag(member).over(by_size).alias("before"), F.first(member).over(by_size).alias("least"), F.lead("key").over(by_size).alias("after"))
     lists = store(lists.where("before.key <> key or after <> key"), "lists")
 

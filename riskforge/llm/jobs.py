@@ -96,7 +96,9 @@ def license_notices(spark: SparkSession, root: str) -> DataFrame:
 def document_scores(spark: SparkSession, root: str) -> DataFrame:
     """Language-model score of every document, learned from nine in ten of them."""
     documents = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text", _held_out(10).alias("held_out"))
-    return bloom_lm.score(documents, bloom_lm.fit(documents.where("not held_out"))).drop("text")
+    model = bloom_lm.fit(documents.where("not held_out"))
+    scored = bloom_lm.score(documents, model).withColumn("train_tokens", F.lit(model.tokens).cast("long"))
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 # Wanted shares of the training mixture: long texts before short ones, then languages; sources count alike.

@@ -78,25 +78,25 @@ def mix_sources(df: DataFrame, levels: dict[str, Column], weights: dict[str, dic
     total = leaves.agg(F.sum("tokens")).first()[0] or 0
     by_level = {n: weights.get(level, {}) for n, level in zip(names, levels)}
     plan = leaves.join(budgets(leaves, names, by_level, share * total), names)
-    plan = plan.withColumn("whole", F.floor(F.col("budget") / F.col("tokens") + 1e-9).cast("int"))
-    plan = plan.withColumn("rest", F.greatest(F.lit(0.0), F.col("budget") - F.col("whole") * F.col("tokens"))).select(*names, "whole", "rest")
+    plan = plan.withColumn("_whole", F.floor(F.col("budget") / F.col("tokens") + 1e-9).cast("int"))
+    plan = plan.withColumn("_rest", F.greatest(F.lit(0.0), F.col("budget") - F.col("_whole") * F.col("tokens"))).select(*names, "_whole", "_rest")
     plan.write.parquet(f"{folder}/plan")
     # One row a leaf: Spark knows the size of the stored plan and sends it to the rows where it is small.
     plan = spark.read.parquet(f"{folder}/plan")
 
-    turn = F.xxhash64(F.lit(seed), F.col("whole"), F.col("_row"))
+    turn = F.xxhash64(F.lit(seed), F.col("_whole"), F.col("_row"))
     ordered = placed.join(plan, names).withColumn("_turn", turn).withColumn("_slice", F.pmod("_turn", F.lit(SLICES)).cast("int"))
-    slices = ordered.groupBy(*names, "_slice", "rest").agg(F.sum("n_tokens").alias("tokens"))
+    slices = ordered.groupBy(*names, "_slice", "_rest").agg(F.sum("n_tokens").alias("tokens"))
     upto = F.sum("tokens").over(Window.partitionBy(*names).orderBy("_slice"))
-    ends = slices.withColumn("upto", upto).where("upto > rest")
-    ends = ends.groupBy(*names).agg(F.min(F.struct("_slice", (F.col("rest") - F.col("upto") + F.col("tokens")).alias("left"))).alias("end"))
+    ends = slices.withColumn("upto", upto).where("upto > _rest")
+    ends = ends.groupBy(*names).agg(F.min(F.struct("_slice", (F.col("_rest") - F.col("upto") + F.col("tokens")).alias("left"))).alias("end"))
     ends.select(*names, F.col("end._slice").alias("_end"), F.col("end.left").alias("_left")).write.parquet(f"{folder}/ends")
     # Every pass that isn't whole ends in one slice of its leaf.
     ordered = ordered.join(spark.read.parquet(f"{folder}/ends"), names, "left")
 
-    certain = ordered.withColumn("_times", F.col("whole") + F.when(F.col("_slice") < F.col("_end"), 1).otherwise(0))
+    certain = ordered.withColumn("_times", F.col("_whole") + F.when(F.col("_slice") < F.col("_end"), 1).otherwise(0))
     sure = certain.where("_slice <> _end or _end is null")
     running = F.sum("n_tokens").over(Window.partitionBy(*names).orderBy("_turn", "_row").rowsBetween(Window.unboundedPreceding, 0))
-    last = certain.where("_slice = _end").withColumn("_times", F.col("whole") + F.when(running <= F.col("_left"), 1).otherwise(0))
+    last = certain.where("_slice = _end").withColumn("_times", F.col("_whole") + F.when(running <= F.col("_left"), 1).otherwise(0))
     taken = sure.unionByName(last).where("_times > 0").withColumn("epoch", F.explode(F.sequence(F.lit(1), F.col("_times"))))
     return taken.select(*[c for c in df.columns if c not in ("n_tokens", "epoch")], "n_tokens", "epoch")

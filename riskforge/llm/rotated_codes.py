@@ -94,7 +94,7 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int = 20, vec_id: str = "vec
                 new = [pa.array([c.tobytes() for c in packed], pa.binary()), pa.array(scale), pa.array(error)]
                 yield pa.RecordBatch.from_arrays(part.columns + new, names=batch.schema.names + ["code", "scale", "error"])
 
-    rows, queries = clean(rows), clean(queries).groupBy("vec_id").agg(F.min("vector").alias("vector"), F.min("size").alias("size"))
+    rows, queries = clean(rows), clean(queries).groupBy("vec_id").agg(F.min(F.struct("size", "vector")).alias("first")).select("vec_id", "first.vector", "first.size")
     row_blocks = max(1, ceil(rows.count() / ROWS_PER_BLOCK))
     query_blocks = max(1, ceil(queries.count() / QUERIES_PER_BLOCK))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))

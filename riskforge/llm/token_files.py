@@ -189,7 +189,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 with filesystem.open_input_file(f"{root}/{path}") as file:
                     yield from _documents(file, start)
 
-    return files.select("path", "start").repartition("path").mapInArrow(read, "doc_id long, start long, tokens binary")
+    # A number keeps Spark from merging the few small rows into one task.
+    return files.select("path", "start").repartition(max(1, manifest.count()), "path").mapInArrow(read, "doc_id long, start long, tokens binary")
 
 
 def _documents(file, start: int):

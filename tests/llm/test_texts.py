@@ -213,7 +213,8 @@ def test_count_filter_gives_counts_back(spark):
     held = bloom_lm.build_filter(counts)
     found = held.counts(keys.view(np.uint64))
     true = 1 + np.arange(5000) % 1000
-    assert (found >= true / 1.5).all() and (found <= true * 1.5).mean() > 0.9
+    # Rounded down to a power of two, so counts after a word never add up to more than the word's own.
+    assert (found > true / 2).all() and (found <= true).mean() > 0.95
     assert (held.levels(np.random.default_rng(2).integers(0, 2**63, 5000, dtype=np.uint64)) > 0).mean() < 0.1
 
 
@@ -279,3 +280,11 @@ def test_derived_records_keep_digest_and_headers_of_their_response_in_an_archive
     assert all("WARC-Refers-To-Digest: sha1:GIVEN\r\n" in r.header for r in records.values())
     assert f"WARC-Refers-To-Metadata: {records['metadata'].record_id}\r\n" in records["conversion"].header
     assert '"X-Test"' in records["metadata"].content
+
+
+def test_columns_with_the_names_of_helper_columns_stay(spark, definition):
+    df = spark.createDataFrame([("a b", "mine", "x", 3)], "text string, _text string, text_ string, whole int").withColumn("rest", F.lit(7)).withColumn("doc_id", F.lit(1))
+    row = byte_bpe.encode(df, definition).first()
+    assert (row.text, row._text, row.text_, row.rest, len(row.ids)) == ("a b", "mine", "x", 7, 2)
+    mixed = mixture.mix_sources(df, {"source": F.col("_text")}, {}).first()
+    assert (mixed.whole, mixed.rest) == (3, 7)
