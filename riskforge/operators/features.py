@@ -600,11 +600,11 @@ def customer_features(
     one-to-one left joins, so the row count of ``application`` is kept.
     """
     key = "sk_id_curr"
-    exposure = bureau_exposure(bureau).where(F.col("credit_currency") == currency).select(
-        key,
-        F.col("credits").alias("bureau_credits"),
-        F.col("active_credits").alias("bureau_active"),
-        F.col("debt_ratio").alias("bureau_debt_ratio"),
+    # Credits count in every currency; amounts, and so the ratio, belong to one.
+    exposure = bureau_exposure(bureau).groupBy(key).agg(
+        F.sum("credits").alias("bureau_credits"),
+        F.sum("active_credits").alias("bureau_active"),
+        F.max(F.when(F.col("credit_currency") == currency, F.col("debt_ratio"))).alias("bureau_debt_ratio"),
     )
     delinquency = customer_delinquency(bureau, balance).select(key, F.col("arrears_share").alias("bureau_arrears_share"))
     outcomes = application_outcomes(prev).select(

@@ -371,7 +371,9 @@ GROUP BY GROUPING SETS ((credit_currency, credit_type, credit_active), (credit_c
 """
 
 CUSTOMER_FEATURES_SQL = """
-WITH ex AS (""" + BUREAU_EXPOSURE_SQL + """),
+WITH ex AS (SELECT sk_id_curr, sum(credits) AS credits, sum(active_credits) AS active_credits,
+                   max(debt_ratio) FILTER (WHERE credit_currency = 'currency 1') AS debt_ratio
+            FROM (""" + BUREAU_EXPOSURE_SQL + """) GROUP BY sk_id_curr),
 dl AS (""" + CUSTOMER_DELINQUENCY_SQL + """),
 ao AS (""" + APPLICATION_OUTCOMES_SQL + """),
 pb AS (""" + PAYMENT_BEHAVIOR_SQL + """),
@@ -385,7 +387,7 @@ SELECT a.sk_id_curr, a.target,
        coalesce(cu.months, 0) AS card_months, cu.mean_utilization AS card_utilization,
        coalesce(pp.loans, 0) AS pos_loans, pp.mean_progress AS pos_progress
 FROM application_train a
-LEFT JOIN ex ON ex.sk_id_curr = a.sk_id_curr AND ex.credit_currency = 'currency 1'
+LEFT JOIN ex ON ex.sk_id_curr = a.sk_id_curr
 LEFT JOIN dl ON dl.sk_id_curr = a.sk_id_curr
 LEFT JOIN ao ON ao.sk_id_curr = a.sk_id_curr
 LEFT JOIN pb ON pb.sk_id_curr = a.sk_id_curr

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskforge.operators import profile as P
+from riskforge.session import run_dir
 from riskforge.tables import ALL_TABLES, read_table
 
 # Candidate keys examined when profiling the panel and payment tables.
@@ -15,10 +17,21 @@ PANEL_KEY_CANDIDATES = {
     "bureau_balance": [["sk_id_bureau"], ["sk_id_bureau", "months_balance"]],
     "installments_payments": [
         ["sk_id_prev"],
-        ["sk_id_prev", "num_instalment_number"],
-        ["sk_id_prev", "num_instalment_version", "num_instalment_number"],
+        ["sk_id_curr"],
+        ["sk_id_prev", "num_instalment_number", "num_instalment_version"],
     ],
-    "pos_cash_balance": [["sk_id_prev"], ["sk_id_prev", "months_balance"]],
+    "pos_cash_balance": [["sk_id_prev"], ["sk_id_curr"], ["sk_id_prev", "months_balance"]],
+}
+
+# Candidate keys of every table; requests that were rejected have none.
+KEY_CANDIDATES = {
+    "application_train": [["sk_id_curr"]],
+    "bureau": [["sk_id_bureau"], ["sk_id_curr"]],
+    "previous_application": [["sk_id_prev"], ["sk_id_curr"]],
+    **PANEL_KEY_CANDIDATES,
+    "credit_card_balance": [["sk_id_prev"], ["sk_id_curr"], ["sk_id_prev", "months_balance"]],
+    "accepted": [["id"], ["member_id"]],
+    "rejected": [],
 }
 
 # Foreign keys of the lender's child tables.
@@ -51,6 +64,11 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def _per_table(spark: SparkSession, root: str, tables: Iterable[str], report: Callable[[str, DataFrame], DataFrame]) -> DataFrame:
+    """The reports of several tables as one, each row with its ``table_name``."""
+    return _union([report(t, read_table(spark, root, t)).select(F.lit(t).alias("table_name"), "*") for t in tables])
+
+
 def bronze_null_report(spark: SparkSession, root: str) -> DataFrame:
     """Missing values of every column of the nine raw tables, banded and ranked per table."""
     frames = [
@@ -89,13 +107,13 @@ def schema_info(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dtype_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Columns per type of the current applications."""
-    return P.dtype_counts(read_table(spark, root, "application_train"))
+    """Columns per type of the current applications and of the funded loans."""
+    return _per_table(spark, root, ["application_train", "accepted"], lambda _, df: P.dtype_counts(df))
 
 
 def key_profile(spark: SparkSession, root: str) -> DataFrame:
-    """Candidate keys of the bureau month panel."""
-    return P.key_profile(read_table(spark, root, "bureau_balance"), PANEL_KEY_CANDIDATES["bureau_balance"])
+    """Candidate keys of the panels and of the payment log."""
+    return _per_table(spark, root, PANEL_KEY_CANDIDATES, lambda t, df: P.key_profile(df, PANEL_KEY_CANDIDATES[t]))
 
 
 def duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -134,13 +152,13 @@ def preview_rows(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
 
 
 def approx_distinct_counts(spark: SparkSession, root: str, rsd: float = 0.05) -> DataFrame:
-    """Approximate distinct values per column of the payment log."""
-    return P.approx_distinct_counts(read_table(spark, root, "installments_payments"), rsd)
+    """Approximate distinct values per column of the two longest tables."""
+    return _per_table(spark, root, ["installments_payments", "rejected"], lambda _, df: P.approx_distinct_counts(df, rsd))
 
 
 def cardinality_classes(spark: SparkSession, root: str, low: int = 10, high: int = 100) -> DataFrame:
-    """Cardinality class of each column of the earlier applications."""
-    return P.cardinality_classes(read_table(spark, root, "previous_application"), low, high)
+    """Cardinality class of each column of the earlier applications and of the funded loans."""
+    return _per_table(spark, root, ["previous_application", "accepted"], lambda _, df: P.cardinality_classes(df, low, high))
 
 
 def table_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -149,6 +167,13 @@ def table_profile(spark: SparkSession, root: str) -> DataFrame:
     return P.table_profile(read_table(spark, root, "bureau"), keys)
 
 
+def profile_all_tables(spark: SparkSession, root: str) -> DataFrame:
+    """The full profile of each of the nine tables, written and read back as one long table."""
+    folder = run_dir(spark, "profile_all_tables")
+    _per_table(spark, root, ALL_TABLES, lambda t, df: P.table_profile(df, KEY_CANDIDATES[t])).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 # Each job's result stated as a DuckDB statement over the raw tables (registered as views
 # under their names); the tests compare the job with it.
 
@@ -180,21 +205,15 @@ PREVIEW_ROWS_SQL = f"""
 SELECT {", ".join(BUREAU_PREVIEW_COLUMNS)} FROM bureau ORDER BY sk_id_bureau LIMIT 5
 """
 
-KEY_PROFILE_SQL = """
-WITH k AS (
-  SELECT 'sk_id_bureau' AS key_columns, count(*) AS rows,
-         (SELECT count(*) FROM (SELECT DISTINCT sk_id_bureau FROM bureau_balance)) AS "distinct",
-         count(*) FILTER (WHERE sk_id_bureau IS NULL) AS null_rows
-  FROM bureau_balance
-  UNION ALL
-  SELECT 'sk_id_bureau,months_balance', count(*),
-         (SELECT count(*) FROM (SELECT DISTINCT sk_id_bureau, months_balance FROM bureau_balance)),
-         count(*) FILTER (WHERE sk_id_bureau IS NULL OR months_balance IS NULL)
-  FROM bureau_balance)
-SELECT key_columns, rows, "distinct", rows - "distinct" AS duplicates, null_rows,
+KEY_PROFILE_SQL = "\nUNION ALL".join(
+    f"""
+SELECT '{t}' AS table_name, '{",".join(k)}' AS key_columns, rows, "distinct", rows - "distinct" AS duplicates, null_rows,
        rows = "distinct" AND null_rows = 0 AS is_key
-FROM k
-"""
+FROM (SELECT count(*) AS rows, (SELECT count(*) FROM (SELECT DISTINCT {", ".join(k)} FROM {t})) AS "distinct",
+             count(*) FILTER (WHERE {" OR ".join(f"{c} IS NULL" for c in k)}) AS null_rows FROM {t})"""
+    for t, keys in PANEL_KEY_CANDIDATES.items()
+    for k in keys
+)
 
 
 def null_counts_sql(table: str) -> str:
@@ -251,11 +270,13 @@ SELECT bands.band, CAST(count(b.column_name) AS INTEGER) AS columns,
 FROM bands LEFT JOIN b ON b.band = bands.band GROUP BY bands.band, bands.ord
 """
 
-DTYPE_COUNTS_SQL = """
-SELECT CASE column_type WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double' WHEN 'VARCHAR' THEN 'string'
-            ELSE lower(column_type) END AS dtype, CAST(count(*) AS INTEGER) AS columns
-FROM (DESCRIBE application_train) GROUP BY 1
-"""
+DTYPE_COUNTS_SQL = "\nUNION ALL".join(
+    f"""
+SELECT '{t}' AS table_name, CASE column_type WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double' WHEN 'VARCHAR' THEN 'string'
+                             ELSE lower(column_type) END AS dtype, CAST(count(*) AS INTEGER) AS columns
+FROM (DESCRIBE {t}) GROUP BY ALL"""
+    for t in ("application_train", "accepted")
+)
 
 
 def distinct_values_sql(table: str) -> str:
@@ -273,12 +294,14 @@ CATEGORICAL_CARDINALITY_SQL = f"""
 SELECT column_name, distinct_values, null_count FROM ({distinct_values_sql("accepted")}) WHERE column_type = 'VARCHAR'
 """
 
-CARDINALITY_CLASSES_SQL = f"""
-SELECT column_name, distinct_values,
+CARDINALITY_CLASSES_SQL = "\nUNION ALL".join(
+    f"""
+SELECT '{t}' AS table_name, column_name, distinct_values,
        CASE WHEN table_rows > 0 AND null_count = 0 AND distinct_values = table_rows THEN 'identifier'
             WHEN distinct_values <= 10 THEN 'low' WHEN distinct_values <= 100 THEN 'medium' ELSE 'high' END AS class
-FROM ({distinct_values_sql("previous_application")})
-"""
+FROM ({distinct_values_sql(t)})"""
+    for t in ("previous_application", "accepted")
+)
 
 
 def _key_sql(table: str, cols: list[str]) -> str:
@@ -290,11 +313,14 @@ SELECT 'keys', '{key}', 'duplicates', CAST((SELECT count(*) FROM {table}) - coun
 FROM (SELECT DISTINCT {key} FROM {table})"""
 
 
-TABLE_PROFILE_SQL = f"""
-WITH s AS ({distinct_values_sql("bureau")}),
+def profile_sql(table: str, candidates: list[list[str]]) -> str:
+    """The full profile of ``table`` with its candidate keys."""
+    keys = "".join(f"UNION ALL {_key_sql(table, k)}" for k in candidates)
+    return f"""
+WITH s AS ({distinct_values_sql(table)}),
 p AS (SELECT *, 100.0 * null_count / nullif(table_rows, 0) AS pct FROM s)
 SELECT 'shape' AS section, CAST(NULL AS VARCHAR) AS column_name, 'rows' AS metric,
-       CAST((SELECT count(*) FROM bureau) AS DOUBLE) AS value, CAST(NULL AS VARCHAR) AS text_value
+       CAST((SELECT count(*) FROM {table}) AS DOUBLE) AS value, CAST(NULL AS VARCHAR) AS text_value
 UNION ALL SELECT 'shape', NULL, 'columns', CAST(count(*) AS DOUBLE), NULL FROM p
 UNION ALL SELECT 'types', column_name, 'dtype', NULL,
        CASE column_type WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double' WHEN 'VARCHAR' THEN 'string'
@@ -305,11 +331,13 @@ UNION ALL SELECT 'nulls', column_name, 'null_pct', pct, NULL FROM p
 UNION ALL SELECT 'bands', NULL, 'high', CAST(count(*) FILTER (WHERE pct > 50) AS DOUBLE), NULL FROM p
 UNION ALL SELECT 'bands', NULL, 'medium', CAST(count(*) FILTER (WHERE pct > 20 AND pct <= 50) AS DOUBLE), NULL FROM p
 UNION ALL SELECT 'bands', NULL, 'low', CAST(count(*) FILTER (WHERE pct > 0 AND pct <= 20) AS DOUBLE), NULL FROM p
-UNION ALL {_key_sql("bureau", ["sk_id_bureau"])}
-UNION ALL {_key_sql("bureau", ["sk_id_curr"])}
-UNION ALL {_key_sql("bureau", ["sk_id_curr", "sk_id_bureau"])}
+{keys}
 UNION ALL SELECT 'duplicates', NULL, 'duplicate_rows',
-       CAST((SELECT count(*) FROM bureau) - (SELECT count(*) FROM (SELECT DISTINCT * FROM bureau)) AS DOUBLE), NULL
+       CAST((SELECT count(*) FROM {table}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS DOUBLE), NULL
 UNION ALL SELECT 'cardinality', column_name, 'distinct_values', CAST(distinct_values AS DOUBLE), NULL
-FROM p WHERE column_type = 'VARCHAR'
-"""
+FROM p WHERE column_type = 'VARCHAR'"""
+
+
+TABLE_PROFILE_SQL = profile_sql("bureau", [["sk_id_bureau"], ["sk_id_curr"], ["sk_id_curr", "sk_id_bureau"]])
+
+PROFILE_ALL_TABLES_SQL = "\nUNION ALL".join(f"\nSELECT '{t}' AS table_name, * FROM ({profile_sql(t, KEY_CANDIDATES[t])})" for t in ALL_TABLES)

@@ -108,7 +108,10 @@ def check_month_continuity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def null_patterns(spark: SparkSession, root: str) -> DataFrame:
-    return Q.null_patterns(read_table(spark, root, "previous_application"))
+    """Which columns go missing together among the earlier and among the current applications."""
+    tables = ["previous_application", "application_train"]
+    earlier, current = (Q.null_patterns(read_table(spark, root, t)).select(F.lit(t).alias("table_name"), "*") for t in tables)
+    return earlier.unionByName(current)
 
 
 def check_freshness(spark: SparkSession, root: str, as_of: str = "2019-01-31", max_age_days: int = 45) -> DataFrame:
@@ -269,9 +272,10 @@ QUALITY_REPORT_SQL = "\nUNION ALL".join(_report_row_sql(t) for t in ALL_TABLES)
 
 # Patterns over every column equal patterns over the columns that have gaps:
 # a column with no missing value never appears in a pattern.
-NULL_PATTERNS_SQL = """
-WITH t AS (SELECT row_number() OVER () AS __rid, * FROM previous_application),
-cols AS (SELECT row_number() OVER () AS position, column_name FROM (DESCRIBE previous_application)),
+def _null_patterns_sql(table: str) -> str:
+    return f"""
+WITH t AS (SELECT row_number() OVER () AS __rid, * FROM {table}),
+cols AS (SELECT row_number() OVER () AS position, column_name FROM (DESCRIBE {table})),
 tv AS (SELECT __rid, coalesce(CASE WHEN coalesce(isnan(TRY_CAST(COLUMNS(* EXCLUDE (__rid)) AS DOUBLE)), false) THEN '<missing>'
                                   ELSE CAST(COLUMNS(* EXCLUDE (__rid)) AS VARCHAR) END, '<missing>') FROM t),
 u AS (UNPIVOT tv ON COLUMNS(* EXCLUDE (__rid)) INTO NAME column_name VALUE v),
@@ -279,7 +283,10 @@ m AS (SELECT u.__rid, u.column_name, cols.position FROM u JOIN cols USING (colum
 p AS (SELECT t.__rid, coalesce(string_agg(m.column_name, ',' ORDER BY m.position), '') AS pattern,
              count(m.column_name) AS k
       FROM t LEFT JOIN m USING (__rid) GROUP BY t.__rid)
-SELECT pattern, CAST(k AS INTEGER) AS missing_columns, count(*) AS rows,
-       count(*) * 100.0 / (SELECT count(*) FROM previous_application) AS pct
+SELECT '{table}' AS table_name, pattern, CAST(k AS INTEGER) AS missing_columns, count(*) AS rows,
+       count(*) * 100.0 / (SELECT count(*) FROM {table}) AS pct
 FROM p GROUP BY pattern, k
 """
+
+
+NULL_PATTERNS_SQL = "UNION ALL".join(f"\nSELECT * FROM ({_null_patterns_sql(t)})" for t in ("previous_application", "application_train"))

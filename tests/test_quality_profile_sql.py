@@ -21,19 +21,20 @@ CASES = [
     (P.rows_per_parent, P.ROWS_PER_PARENT_SQL, ["table_name", "fk_column"]),
     (P.value_shares, P.VALUE_SHARES_SQL, ["table_name", "column_name", "value"]),
     (P.preview_rows, P.PREVIEW_ROWS_SQL, ["sk_id_bureau"]),
-    (P.key_profile, P.KEY_PROFILE_SQL, ["key_columns"]),
+    (P.key_profile, P.KEY_PROFILE_SQL, ["table_name", "key_columns"]),
     (P.null_profile, P.NULL_PROFILE_SQL, ["column_name"]),
     (P.top_null_columns, P.TOP_NULL_COLUMNS_SQL, ["column_name"]),
     (P.bronze_null_report, P.BRONZE_NULL_REPORT_SQL, ["table_name", "column_name"]),
     (P.schema_info, P.SCHEMA_INFO_SQL, ["position"]),
     (P.null_bands, P.NULL_BANDS_SQL, ["band"]),
-    (P.dtype_counts, P.DTYPE_COUNTS_SQL, ["dtype"]),
+    (P.dtype_counts, P.DTYPE_COUNTS_SQL, ["table_name", "dtype"]),
     (P.categorical_cardinality, P.CATEGORICAL_CARDINALITY_SQL, ["column_name"]),
-    (P.cardinality_classes, P.CARDINALITY_CLASSES_SQL, ["column_name"]),
+    (P.cardinality_classes, P.CARDINALITY_CLASSES_SQL, ["table_name", "column_name"]),
     (P.table_profile, P.TABLE_PROFILE_SQL, ["section", "column_name", "metric"]),
+    (P.profile_all_tables, P.PROFILE_ALL_TABLES_SQL, ["table_name", "section", "column_name", "metric"]),
     (Q.check_contract, Q.CHECK_CONTRACT_SQL, ["column_name"]),
     (Q.quality_report, Q.QUALITY_REPORT_SQL, ["table_name"]),
-    (Q.null_patterns, Q.NULL_PATTERNS_SQL, ["pattern"]),
+    (Q.null_patterns, Q.NULL_PATTERNS_SQL, ["table_name", "pattern"]),
 ]
 
 
