@@ -19,7 +19,7 @@ from riskforge.functions.missing import clean_numeric, is_missing, nan_to_null
 from riskforge.functions.text import emp_years, month_year_date, normalize_title, snake_case, term_months, trim_text
 from riskforge.functions.text import parse_percent as pct_text
 from riskforge.operators.common import parameter_table, qcol, unpivot
-from riskforge.operators.order_stats import lower_median
+from riskforge.operators.order_stats import lower_median, totals_before
 from riskforge.operators.profile import column_stats
 
 OTHER = "other"
@@ -262,35 +262,23 @@ def group_rare_categories(df: DataFrame, col: str, min_count: int = 50, key: str
     return joined.select(qcol(key), qcol(col), F.col(f"{col}_group"))
 
 
-def sorted_positions(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
-    """``df`` plus a 0-based position in a total ``order``, computed without a single-partition window.
-
-    The rows are range-partitioned and sorted by Spark; ``zipWithIndex`` then
-    numbers them partition by partition (one extra pass counts the rows per
-    partition), so no task ever holds more than its own range.
-    """
-    ordered = df.orderBy(*order)
-    indexed = ordered.rdd.zipWithIndex().map(lambda pair: (*pair[0], pair[1]))
-    return df.sparkSession.createDataFrame(indexed, ordered.schema.add(name, "long", False))
-
-
 def category_codes(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Code table: per (column, value) the frequency, share and a code from 1 by frequency.
 
-    Ties are broken by value in binary order.  Codes come from one global sort
-    of (column, frequency, value) with positions offset by each column's first
-    position, so a column with very many distinct values is spread over tasks.
+    Ties are broken by value in binary order.  Codes are ranks from
+    :func:`riskforge.operators.order_stats.totals_before`, so a column with very
+    many distinct values is spread over tasks.
     """
     cols = list(cols) if cols is not None else [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
     stacked = unpivot(df, [[F.lit(c), qcol(c)] for c in cols], ["column_name", "value"])
     freq = stacked.where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("frequency"))
-    positioned = sorted_positions(freq, [F.col("column_name"), F.col("frequency").desc(), F.col("value")])
-    per_col = positioned.groupBy("column_name").agg(F.min("position").alias("first"), F.sum("frequency").alias("non_null"))
-    out = positioned.join(per_col, "column_name")
+    ranked = totals_before(freq.withColumn("values", F.lit(1)), ["column_name"], [F.col("frequency").desc(), F.col("value")], ["values"])
+    per_col = ranked.groupBy("column_name").agg(F.sum("frequency").alias("non_null"))
+    out = ranked.join(per_col, "column_name")
     return out.select(
         "column_name",
         "value",
-        (F.col("position") - F.col("first") + 1).cast("int").alias("code"),
+        (F.col("values_before") + 1).cast("int").alias("code"),
         "frequency",
         (F.col("frequency") / F.col("non_null")).alias("share"),
     )
@@ -305,8 +293,3 @@ def apply_codes(df: DataFrame, codes: DataFrame, cols: Sequence[str]) -> DataFra
     return out.select(
         *[F.coalesce(F.col(f"__c_{c}"), F.lit(0)).alias(c) if c in cols else qcol(c) for c in df.columns]
     )
-
-
-def snake_case_columns(df: DataFrame) -> DataFrame:
-    """Rename every column to snake_case."""
-    return df.select(*[qcol(c).alias(snake_case(c)) for c in df.columns])

@@ -1,70 +1,48 @@
-"""Exact order statistics without gathering a column into one task.
+"""Exact ranks and order statistics without gathering a column into one task.
 
-The k-th smallest value is found by narrowing a value bracket: a quantile
-sketch (``percentile_approx``) proposes bounds around the wanted rank, exact
-counts confirm which side the value is on, and only when the bracket holds at
-most ``max_collect`` values are those values fetched and sorted.  Each round
-is three aggregate passes; the bracket shrinks by about the sketch's accuracy
-per round, so a few rounds suffice at any size.
+Rows are first counted per distinct value.  The counts are cut into value ranges,
+one a task, and stored; the total of each range then tells where the next one
+starts, and a running sum within each range does the rest.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskforge.session import run_dir
+
+
+def totals_before(counts: DataFrame, group: Sequence[str], order: Sequence[Column], totals: Sequence[str]) -> DataFrame:
+    """``counts`` with ``<total>_before``: the sum of each of ``totals`` over the rows before it in its group.
+
+    ``order`` must tell all rows of a group apart.  Group columns must not be null.
+    """
+    spark, folder = counts.sparkSession, run_dir(counts.sparkSession, "totals_before")
+    ranged = counts.repartitionByRange(*[F.col(g) for g in group], *order)
+    # Stored, as ranges could be cut elsewhere when they are made again.
+    ranged.withColumn("_range", F.spark_partition_id()).write.parquet(folder)
+    ranged = spark.read.parquet(folder)
+
+    def earlier(columns: Sequence[str], within: Sequence[str], by: Sequence[Column]) -> list[Column]:
+        rows = Window.partitionBy(*within).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
+        return [F.coalesce(F.sum(c).over(rows), F.lit(0)) for c in columns]
+
+    # One row for each group and range.
+    starts = ranged.groupBy(*group, "_range").agg(*[F.sum(t).alias(f"_{t}") for t in totals])
+    starts = starts.select(*group, "_range", *[c.alias(f"_{t}") for t, c in zip(totals, earlier([f"_{t}" for t in totals], group, [F.col("_range")]))])
+    inside = ranged.select("*", *[c.alias(f"{t}_before") for t, c in zip(totals, earlier(totals, [*group, "_range"], order))])
+    summed = inside.join(starts, [*group, "_range"])
+    return summed.select(*counts.columns, *[(F.col(f"{t}_before") + F.col(f"_{t}")).alias(f"{t}_before") for t in totals])
+
 
-def kth_smallest(
-    df: DataFrame,
-    value: Column,
-    k: int,
-    accuracy: int = 10_000,
-    max_collect: int = 50_000,
-    max_rounds: int = 12,
-):
+def kth_smallest(df: DataFrame, value: Column, k: int):
     """The k-th smallest (0-based) non-null value of ``value`` in ``df``; None when k is out of range."""
-    values = df.select(value.alias("v")).where(F.col("v").isNotNull())
-    lo = hi = None
-    below = 0
-    for _ in range(max_rounds):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.col("v") > F.lit(lo))
-        if hi is not None:
-            cond = cond & (F.col("v") <= F.lit(hi))
-        sub = values.where(cond)
-        target = k - below
-        stats = sub.agg(F.count(F.lit(1)).alias("m"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
-        m = stats["m"]
-        if target < 0 or target >= m:
-            return None
-        if stats["lo"] == stats["hi"]:
-            return stats["lo"]
-        if m <= max_collect:
-            ordered = sorted(r["v"] for r in sub.collect())
-            return ordered[target]
-        slack = 2.0 / accuracy
-        rel = target / m
-        qs = [max(0.0, rel - slack), min(1.0, rel + slack)]
-        a, b = sub.agg(F.percentile_approx("v", qs, accuracy).alias("q")).first()["q"]
-        counts = sub.agg(
-            F.count_if(F.col("v") < F.lit(a)).alias("la"),
-            F.count_if(F.col("v") <= F.lit(a)).alias("ca"),
-            F.count_if(F.col("v") < F.lit(b)).alias("lb"),
-            F.count_if(F.col("v") <= F.lit(b)).alias("cb"),
-        ).first()
-        la, ca, lb, cb = counts["la"], counts["ca"], counts["lb"], counts["cb"]
-        if la <= target < ca:
-            return a
-        if lb <= target < cb:
-            return b
-        if target < ca:
-            hi = a
-        elif target < cb:
-            lo, hi, below = a, b, below + ca
-        else:
-            lo, below = b, below + cb
-    raise RuntimeError(f"no exact value found in {max_rounds} rounds; raise max_collect or accuracy")
+    counts = df.select(F.lit(0).alias("all"), value.alias("value")).where(F.col("value").isNotNull()).groupBy("all", "value").agg(F.count("*").alias("n"))
+    found = totals_before(counts, ["all"], [F.col("value")], ["n"]).where((F.col("n_before") <= k) & (F.col("n_before") + F.col("n") > k)).first()
+    return found["value"] if found else None
 
 
 def lower_median(df: DataFrame, value: Column):

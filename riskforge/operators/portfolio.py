@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from riskforge.functions.missing import nan_to_null
 from riskforge.functions.ratios import band, edge_labels, exact_avg, exact_sum, guarded_corr, safe_ratio
 from riskforge.functions.text import emp_years, month_year_date, parse_percent, term_months, zip3
-from riskforge.operators.common import unpivot
+from riskforge.operators.common import parameter_table, unpivot
+from riskforge.operators.order_stats import totals_before
 
 # Loan statuses counted as bad, and the statuses that are final outcomes.
 BAD_STATUSES = ("Charged Off", "Default", "Policy exception. Status:Charged Off")
@@ -499,3 +500,78 @@ def application_trend(apps: DataFrame) -> DataFrame:
         "mean_score",
         (safe_ratio(F.col("applications"), F.col("_before")) - 1).alias("yoy_change"),
     )
+
+
+# What is known of a loan when it is funded.
+FUNDING_FEATURES = (
+    "loan_amnt",
+    "int_rate",
+    "installment",
+    "annual_inc",
+    "dti",
+    "delinq_2yrs",
+    "fico_range_low",
+    "fico_range_high",
+    "inq_last_6mths",
+    "mths_since_last_delinq",
+    "open_acc",
+    "pub_rec",
+    "revol_bal",
+    "revol_util",
+    "total_acc",
+)
+
+
+def default_drivers(
+    accepted: DataFrame,
+    features: Sequence[str] = FUNDING_FEATURES,
+    bad: Sequence[str] = BAD_STATUSES,
+    final: Sequence[str] = FINAL_STATUSES,
+) -> DataFrame:
+    """How well each feature tells bad loans from repaid ones, strongest first.
+
+    ``auc`` is the share of all (bad, good) pairs in which the bad loan has the
+    higher value, ties counting half.  It is exact: loans are counted per value,
+    and a running count over the values gives the good loans below each.
+    """
+    loans = funded_loans(accepted).where(F.col("loan_status").isin(*final))
+    is_bad = F.col("loan_status").isin(*bad).cast("long").alias("bad")
+    values = unpivot(loans.select(is_bad, *features), [[F.lit(f), F.col(f).cast("double")] for f in features], ["feature", "value"], ["bad"])
+    counts = values.where(nan_to_null(F.col("value")).isNotNull()).groupBy("feature", "value").agg(F.sum("bad").alias("bad"), F.sum(1 - F.col("bad")).alias("good"))
+    ranked = totals_before(counts, ["feature"], [F.col("value")], ["good"])
+
+    # Twice the pairs won, so that halves stay whole numbers.
+    won = F.sum(F.col("bad").cast("decimal(19,0)") * (2 * F.col("good_before") + F.col("good")))
+    mean = lambda n: F.try_divide(F.sum(F.col("value") * F.col(n)), F.sum(n))
+    found = ranked.groupBy("feature").agg(F.sum("bad").alias("bad_loans"), F.sum("good").alias("good_loans"), mean("bad").alias("mean_bad"), mean("good").alias("mean_good"), won.alias("won"))
+    pairs = 2 * F.col("bad_loans").cast("double") * F.col("good_loans")
+    found = parameter_table(accepted.sparkSession, [(f,) for f in features], "feature string").join(found, "feature", "left")
+    found = found.withColumn("auc", safe_ratio(F.col("won"), pairs)).withColumn("strength", F.abs(2 * F.col("auc") - 1))
+    # One row a feature.
+    order = Window.orderBy(F.round("strength", 9).desc_nulls_last(), "feature")
+    return found.select(
+        "feature",
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("bad_loans", "good_loans")],
+        "mean_bad",
+        "mean_good",
+        "auc",
+        "strength",
+        F.row_number().over(order).alias("rank"),
+    )
+
+
+def collections_fact(accepted: DataFrame, bad: Sequence[str] = BAD_STATUSES) -> DataFrame:
+    """One row per funded loan in default, recovery or settlement, with what is still unpaid."""
+    amount = lambda c: nan_to_null(F.col(c))
+    collected = F.col("loan_status").isin(*bad) | (amount("recoveries") > 0) | (amount("collection_recovery_fee") > 0) | F.col("settlement_status").isNotNull()
+    return accepted.where(collected).select(
+        "id",
+        "loan_status",
+        month_year_date(F.col("last_pymnt_d")).alias("last_payment_date"),
+        (amount("funded_amnt") - amount("total_rec_prncp")).alias("unpaid_principal"),
+        "recoveries",
+        "collection_recovery_fee",
+        (amount("recoveries") - amount("collection_recovery_fee")).alias("net_recoveries"),
+        "settlement_status",
+        "settlement_amount",
+    )

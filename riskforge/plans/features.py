@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskforge.operators import features as Fe
+from riskforge.operators import history as H
 from riskforge.session import run_dir
 from riskforge.tables import read_table
 
@@ -118,6 +119,14 @@ def customer_features(spark: SparkSession, root: str, out: str | None = None) ->
     return written
 
 
+def history_at_application(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write and return each earlier application with what was known about the customer before its decision day."""
+    path = out or run_dir(spark, "history_at_application")
+    tables = (_t(spark, root, t) for t in ("previous_application", "bureau", "installments_payments"))
+    H.history_at_application(*tables).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 # Each job's result stated as a DuckDB statement over the raw tables (registered as views
 # under their names); the tests compare the job with it.
 
@@ -394,3 +403,24 @@ LEFT JOIN pb ON pb.sk_id_curr = a.sk_id_curr
 LEFT JOIN cu ON cu.sk_id_curr = a.sk_id_curr
 LEFT JOIN pp ON pp.sk_id_curr = a.sk_id_curr
 """
+
+HISTORY_AT_APPLICATION_SQL = """
+WITH p AS (
+  SELECT a.sk_id_prev, count(*) AS n, count(*) FILTER (WHERE b.name_contract_status = 'Approved') AS approved,
+         count(*) FILTER (WHERE b.name_contract_status = 'Refused') AS refused
+  FROM previous_application a JOIN previous_application b ON a.sk_id_curr = b.sk_id_curr AND b.days_decision < a.days_decision
+  GROUP BY ALL),
+c AS (
+  SELECT a.sk_id_prev, count(*) AS n
+  FROM previous_application a JOIN bureau b ON a.sk_id_curr = b.sk_id_curr AND b.days_credit < a.days_decision GROUP BY ALL),
+i AS (
+  SELECT a.sk_id_prev, count(*) AS n, CAST(sum(CAST(b.amt_payment AS DECIMAL(28, 6))) AS DOUBLE) AS paid,
+         count(*) FILTER (WHERE b.days_entry_payment > b.days_instalment AND NOT isnan(b.days_instalment)) AS late
+  FROM previous_application a JOIN installments_payments b
+    ON a.sk_id_curr = b.sk_id_curr AND b.days_entry_payment < a.days_decision AND NOT isnan(b.days_entry_payment)
+  WHERE b.amt_payment IS NOT NULL AND NOT isnan(b.amt_payment) GROUP BY ALL)
+SELECT a.sk_id_prev, a.sk_id_curr, a.days_decision, a.name_contract_status, coalesce(p.n, 0) AS prior_applications,
+       coalesce(p.approved, 0) AS prior_approved, coalesce(p.refused, 0) AS prior_refused, coalesce(c.n, 0) AS prior_bureau_credits,
+       coalesce(i.n, 0) AS prior_payments, coalesce(i.paid, 0) AS prior_paid, coalesce(i.late, 0) AS prior_late_payments
+FROM previous_application a LEFT JOIN p USING (sk_id_prev) LEFT JOIN c USING (sk_id_prev) LEFT JOIN i USING (sk_id_prev)
+"""

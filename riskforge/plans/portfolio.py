@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskforge.operators import portfolio as L
+from riskforge.session import run_dir
 from riskforge.tables import read_table
 
 
@@ -84,6 +85,21 @@ def application_trend(spark: SparkSession, root: str) -> DataFrame:
     return L.application_trend(_apps(spark, root))
 
 
+def default_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Which features known at funding tell bad loans from repaid ones, strongest first."""
+    return L.default_drivers(_acc(spark, root))
+
+
+def collections_fact(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the collections fact and return it; fails when a loan is in it twice."""
+    path = out or run_dir(spark, "collections_fact")
+    L.collections_fact(_acc(spark, root)).write.mode("overwrite").parquet(path)
+    fact = spark.read.parquet(path)
+    if not fact.groupBy("id").count().where("count > 1").isEmpty():
+        raise ValueError(f"{path} has a loan id more than once")
+    return fact
+
+
 # Each job's result stated as a DuckDB statement over the raw tables (registered as views
 # under their names); the tests compare the job with it.
 
@@ -295,3 +311,33 @@ FROM r GROUP BY 2
 UNION ALL
 SELECT 'employment', employment, NULL, count(*), avg(score) FROM r GROUP BY employment
 """
+
+_FEATURE_PAIRS_SQL = """
+SELECT '{0}' AS feature, count(*) FILTER (WHERE bad) AS bad_loans, count(*) FILTER (WHERE NOT bad) AS good_loans,
+       avg({0}) FILTER (WHERE bad) AS mean_bad, avg({0}) FILTER (WHERE NOT bad) AS mean_good,
+       (SELECT avg(CASE WHEN b.{0} > g.{0} THEN 1 WHEN b.{0} = g.{0} THEN 0.5 ELSE 0 END)
+        FROM final b JOIN final g ON b.bad AND NOT g.bad
+        WHERE b.{0} IS NOT NULL AND NOT isnan(b.{0}) AND g.{0} IS NOT NULL AND NOT isnan(g.{0})) AS auc
+FROM final WHERE {0} IS NOT NULL AND NOT isnan({0})"""
+
+DEFAULT_DRIVERS_SQL = """
+WITH final AS (
+  SELECT *, loan_status IN ('Charged Off', 'Default', 'Policy exception. Status:Charged Off') AS bad FROM accepted
+  WHERE loan_amnt IS NOT NULL AND loan_status IN ('Charged Off', 'Default', 'Policy exception. Status:Charged Off',
+                                                  'Fully Paid', 'Policy exception. Status:Fully Paid')),
+f AS (""" + "\nUNION ALL".join(_FEATURE_PAIRS_SQL.format(f) for f in L.FUNDING_FEATURES) + """)
+SELECT *, abs(2 * auc - 1) AS strength,
+       CAST(row_number() OVER (ORDER BY round(abs(2 * auc - 1), 9) DESC NULLS LAST, feature) AS INTEGER) AS rank
+FROM f
+"""
+
+COLLECTIONS_FACT_SQL = """
+SELECT id, loan_status, CAST(try_strptime(trim(last_pymnt_d), '%b-%Y') AS DATE) AS last_payment_date,
+       CASE WHEN isnan(funded_amnt) OR isnan(total_rec_prncp) THEN NULL ELSE funded_amnt - total_rec_prncp END AS unpaid_principal,
+       recoveries, collection_recovery_fee,
+       CASE WHEN isnan(recoveries) OR isnan(collection_recovery_fee) THEN NULL ELSE recoveries - collection_recovery_fee END AS net_recoveries,
+       settlement_status, settlement_amount
+FROM accepted
+WHERE loan_status IN ('Charged Off', 'Default', 'Policy exception. Status:Charged Off') OR settlement_status IS NOT NULL
+   OR (recoveries > 0 AND NOT isnan(recoveries)) OR (collection_recovery_fee > 0 AND NOT isnan(collection_recovery_fee))
+"""

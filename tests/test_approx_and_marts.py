@@ -37,11 +37,13 @@ def test_sketch_quantiles_are_actual_scores_near_their_rank(spark, folder):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_hll_counts_within_bounds(spark, folder):
     root = f"{data_root()}/{folder}"
-    pdf = read_table(spark, root, "installments_payments").toPandas()
-    got = {r["column_name"]: r["approx_distinct"] for r in profiling.approx_distinct_counts(spark, root).collect()}
-    for c in pdf.columns:
-        exact = pdf[c].dropna().nunique()
-        assert abs(got[c] - exact) <= 0.15 * exact, (c, got[c], exact)
+    got = {(r["table_name"], r["column_name"]): r["approx_distinct"] for r in profiling.approx_distinct_counts(spark, root).collect()}
+    for table in ("installments_payments", "rejected"):
+        pdf = read_table(spark, root, table).toPandas()
+        for c in pdf.columns:
+            exact = pdf[c].dropna().nunique()
+            assert abs(got.pop((table, c)) - exact) <= 0.15 * exact, (table, c, exact)
+    assert not got
 
 
 def test_fact_keys_resolve_in_dimensions(spark, tmp_dir):

@@ -1,4 +1,4 @@
-"""Exact order statistics against a full sort, with small collection limits to force several rounds."""
+"""Exact ranks and order statistics against a full sort."""
 
 from __future__ import annotations
 
@@ -15,8 +15,8 @@ def test_kth_smallest_matches_sort(spark):
     df = spark.createDataFrame([(v,) for v in vals], "x double")
     ordered = sorted(v for v in vals if v is not None)
     for k in (0, 1, 999, 11_500, len(ordered) - 1):
-        assert kth_smallest(df, F.col("x"), k, accuracy=100, max_collect=500) == ordered[k]
-    assert kth_smallest(df, F.col("x"), len(ordered), max_collect=500) is None
+        assert kth_smallest(df, F.col("x"), k) == ordered[k]
+    assert kth_smallest(df, F.col("x"), len(ordered)) is None
 
 
 def test_lower_median_is_an_actual_value(spark):

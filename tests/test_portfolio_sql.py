@@ -23,6 +23,8 @@ CASES = [
     (J.rejection_rates, J.REJECTION_RATES_SQL, ["dimension", "band"]),
     (J.score_comparison, J.SCORE_COMPARISON_SQL, ["approved"]),
     (J.application_trend, J.APPLICATION_TREND_SQL, ["month", "approved"]),
+    (J.default_drivers, J.DEFAULT_DRIVERS_SQL, ["feature"]),
+    (J.collections_fact, J.COLLECTIONS_FACT_SQL, ["id"]),
     (J.geographic_performance, J.GEOGRAPHIC_PERFORMANCE_SQL, ["table_name", "level", "state", "zip3"]),
 ]
 

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskforge.functions.missing import nan_to_null
+from riskforge.sources import landing
 from riskforge.sources.csv import NULL_TOKENS, csv_scan, csv_scan_report
 from riskforge.sources.ingest import ACCEPTED_DECLARED, LENDER_FILES, SourceMissing, SourceSpec, ingest_archive, ingest_gzip, ingest_report
 from riskforge.sources.landing import LandingError, assert_landed, manifest, validate_landing
@@ -211,15 +212,38 @@ def test_stream_loads_each_file_once(spark, tmp_dir):
 
 
 def test_publish_then_validate(spark, tmp_dir):
-    from riskforge.sources.landing import bronze_publish
-
-    root = f"{data_root()}/sf0.001"
-    tables = {t: read_table(spark, root, t) for t in ("bureau", "rejected")}
-    m = bronze_publish(spark, tables, f"{tmp_dir}/lake", "demo")
-    assert {r["table"] for r in m.collect()} == {"bureau", "rejected"}
+    root, lake = f"{data_root()}/sf0.001", f"{tmp_dir}/lake"
+    tables = {t: ("demo", read_table(spark, root, t)) for t in ("bureau", "rejected")}
+    m = landing.publish(spark, tables, lake)
+    assert {r["table_name"] for r in m.collect()} == {"bureau", "rejected"}
     report = validate_landing(m)
     assert_landed(report)
-    assert report.agg(F.sum("rows")).first()[0] == sum(df.count() for df in tables.values())
+    assert report.agg(F.sum("rows")).first()[0] == sum(df.count() for _, df in tables.values())
+
+
+def test_a_failed_publication_leaves_the_version_before_in_force(spark, tmp_dir, monkeypatch):
+    lake, rows = f"{tmp_dir}/lake", lambda n: {"t": ("demo", spark.range(n))}
+    landing.publish(spark, rows(3), lake)
+    landing.publish(spark, rows(5), lake)
+    assert landing.read_published(spark, lake, "t").count() == 5
+    assert landing.published(spark, lake).select("version").distinct().count() == 1
+
+    # Dies between the tables and the manifest.
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(landing, "validate_landing", lambda listed: 1 / 0)
+        landing.publish(spark, rows(7), lake)
+    assert landing.read_published(spark, lake, "t").count() == 5
+
+    # Objects that can't be found: the manifest is stored with them, and the job fails.
+    def lose(session, table, path):
+        return manifest(session, table, path).withColumn("path", F.concat("path", F.lit(".lost")))
+
+    with monkeypatch.context() as patch, pytest.raises(landing.LandingError):
+        patch.setattr(landing, "manifest", lose)
+        landing.publish(spark, rows(9), lake)
+    stored = spark.read.parquet(f"{lake}/bronze/manifests")
+    assert stored.where("status = 'missing'").count() > 0
+    assert landing.read_published(spark, lake, "t").count() == 5
 
 
 def test_select_source_files(spark, tmp_dir):
