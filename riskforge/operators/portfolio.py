@@ -227,16 +227,21 @@ def recovery_effectiveness(accepted: DataFrame, charged_off: Sequence[str] = CHA
     )
 
 
-def vintage_performance(accepted: DataFrame, bad: Sequence[str] = BAD_STATUSES) -> DataFrame:
-    """Per issue-month cohort: cumulative default rate by months from issue to last payment."""
+def _loans_by_age(accepted: DataFrame, bad: Sequence[str]) -> DataFrame:
+    """Loans and defaults per issue month and months from issue to last payment."""
     cohort = month_year_date(F.col("issue_d"))
     last = month_year_date(F.col("last_pymnt_d"))
     loans = funded_loans(accepted).select(cohort.alias("cohort"), last.alias("last"), "loan_status").where("cohort is not null")
     months = F.months_between(F.col("last"), F.col("cohort")).cast("int")
     mob = F.when(F.col("last").isNull() | (months < 0), F.lit(0)).otherwise(months)
-    per_mob = loans.groupBy("cohort", mob.alias("mob")).agg(
+    return loans.groupBy("cohort", mob.cast("int").alias("mob")).agg(
         F.count(F.lit(1)).alias("_loans"), F.count_if(F.col("loan_status").isin(*bad)).alias("defaults_at_mob")
     )
+
+
+def vintage_performance(accepted: DataFrame, bad: Sequence[str] = BAD_STATUSES) -> DataFrame:
+    """Per issue-month cohort: cumulative default rate by months from issue to last payment."""
+    per_mob = _loans_by_age(accepted, bad)
     # At most one row per month on book of each cohort: a small window.
     by_cohort = Window.partitionBy("cohort")
     running = by_cohort.orderBy("mob").rowsBetween(Window.unboundedPreceding, 0)
@@ -257,6 +262,27 @@ def vintage_performance(accepted: DataFrame, bad: Sequence[str] = BAD_STATUSES)
     )
 
 
+def loan_survival(accepted: DataFrame, bad: Sequence[str] = BAD_STATUSES) -> DataFrame:
+    """Per issue-month cohort and months on book, the share of loans still free of default.
+
+    The product-limit estimate: a loan that was repaid or still runs is at risk as
+    long as it was seen and then leaves, so young cohorts don't look safer than
+    they are.
+    """
+    # At most one row per month on book of each cohort: a small window.
+    months = Window.partitionBy("cohort").orderBy("mob")
+    known = _loans_by_age(accepted, bad).withColumn("at_risk", F.sum("_loans").over(months.rowsBetween(0, Window.unboundedFollowing)))
+    kept = 1 - F.col("defaults_at_mob") / F.col("at_risk")
+    return known.select(
+        "cohort",
+        "mob",
+        "at_risk",
+        F.col("defaults_at_mob").alias("defaults"),
+        (F.col("_loans") - F.col("defaults_at_mob")).alias("exits"),
+        F.product(kept).over(months.rowsBetween(Window.unboundedPreceding, 0)).alias("survival"),
+    )
+
+
 def _geo_rollup(rows: DataFrame, table: str, with_rate: bool) -> DataFrame:
     agg = rows.rollup("state", "zip3").agg(
         F.grouping_id().alias("gid"),

@@ -90,6 +90,11 @@ def default_drivers(spark: SparkSession, root: str) -> DataFrame:
     return L.default_drivers(_acc(spark, root))
 
 
+def loan_survival(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each issue month's loans still free of default by months on book."""
+    return L.loan_survival(_acc(spark, root))
+
+
 def collections_fact(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the collections fact and return it; fails when a loan is in it twice."""
     path = out or run_dir(spark, "collections_fact")
@@ -219,6 +224,22 @@ SELECT cohort, CAST(mob AS INTEGER) AS mob, sum(n) OVER (PARTITION BY cohort) AS
 FROM g
 """
 
+LOAN_SURVIVAL_SQL = f"""
+WITH v AS ({VINTAGE_PERFORMANCE_SQL}),
+n AS (
+  SELECT CAST(try_strptime(trim(issue_d), '%b-%Y') AS DATE) AS cohort,
+         greatest(0, coalesce(datediff('month', CAST(try_strptime(trim(issue_d), '%b-%Y') AS DATE),
+                                       CAST(try_strptime(trim(last_pymnt_d), '%b-%Y') AS DATE)), 0)) AS mob, count(*) AS n
+  FROM {_LOANS} GROUP BY ALL),
+r AS (
+  SELECT v.cohort, v.mob, v.defaults_at_mob AS defaults, n.n,
+         sum(n.n) OVER (PARTITION BY v.cohort ORDER BY v.mob DESC) AS at_risk
+  FROM v JOIN n ON v.cohort = n.cohort AND v.mob = n.mob)
+SELECT a.cohort, a.mob, a.at_risk, a.defaults, a.n - a.defaults AS exits,
+       (SELECT product(1 - b.defaults / b.at_risk) FROM r b WHERE b.cohort = a.cohort AND b.mob <= a.mob) AS survival
+FROM r a
+"""
+
 LOAN_STATUS_MIX_SQL = f"""
 WITH c AS (SELECT CAST(year(CAST(try_strptime(trim(issue_d), '%b-%Y') AS DATE)) AS INTEGER) AS issue_year, loan_status,
                   count(*) AS loans

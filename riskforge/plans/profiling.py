@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskforge.operators import profile as P
+from riskforge.operators.load_profiles import profile_to_date, summarise_loads
+from riskforge.operators.null_sets import missing_together_by_table
 from riskforge.session import run_dir
 from riskforge.tables import ALL_TABLES, read_table
 
@@ -174,6 +176,19 @@ def profile_all_tables(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+def missing_together(spark: SparkSession, root: str, min_support: float = 0.1) -> DataFrame:
+    """Groups of columns that go missing together in the three wide tables."""
+    wide = ("application_train", "previous_application", "accepted")
+    return missing_together_by_table({t: read_table(spark, root, t) for t in wide}, min_support)
+
+
+def stored_profile(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Summarise the rejected requests by year of application, and profile every year with all before it."""
+    store = store or run_dir(spark, "stored_profile")
+    summarise_loads(read_table(spark, root, "rejected").withColumn("load", F.substring("application_date", 1, 4)), "load", store)
+    return profile_to_date(spark, store)
+
+
 # Each job's result stated as a DuckDB statement over the raw tables (registered as views
 # under their names); the tests compare the job with it.
 
