@@ -642,3 +642,61 @@ def customer_features(
             )
         ],
     )
+
+
+def portfolio_at_risk(panel: DataFrame) -> DataFrame:
+    """Per month of a loan panel: loans past due by how long, newly late ones and cured ones.
+
+    A loan without a row in the month directly before is neither newly late nor
+    cured.  The window holds the months of one loan.
+    """
+    before = Window.partitionBy("sk_id_prev").orderBy("months_balance").rangeBetween(-1, -1)
+    rows = panel.select("months_balance", "sk_dpd", F.max("sk_dpd").over(before).alias("before"))
+    late = lambda days: F.count_if(F.col("sk_dpd") > days)
+    months = rows.groupBy("months_balance").agg(
+        F.count(F.lit(1)).alias("loans"),
+        late(0).alias("late"),
+        late(30).alias("late_30"),
+        late(90).alias("late_90"),
+        F.count_if((F.col("sk_dpd") > 0) & (F.col("before") <= 0)).alias("newly_late"),
+        F.count_if((F.col("sk_dpd") <= 0) & (F.col("before") > 0)).alias("cured"),
+    )
+    shares = [(F.col(c) / F.col("loans")).alias(f"{c}_share") for c in ("late", "late_30", "late_90")]
+    return months.select("months_balance", "loans", "late", "late_30", "late_90", *shares, "newly_late", "cured")
+
+
+def first_payment_default(prev: DataFrame, payments: DataFrame, allowed_days: int = 30) -> DataFrame:
+    """Share of loans whose first instalment was paid over ``allowed_days`` late or not at all, by channel and contract type.
+
+    An unpaid instalment is as late as its due day is before the extract.
+    """
+    paid = F.when(_num("amt_payment").isNotNull(), _num("days_entry_payment"))
+    instalments = payments.groupBy("sk_id_prev", "num_instalment_version", "num_instalment_number").agg(F.max(_num("days_instalment")).alias("due"), F.max(paid).alias("paid"))
+    order = F.struct("due", "num_instalment_version", "num_instalment_number", "paid")
+    first = instalments.where("due is not null").groupBy("sk_id_prev").agg(F.min(order).alias("first"))
+    missed = F.coalesce(F.col("first.paid"), F.lit(0)) - F.col("first.due") > allowed_days
+    loans = prev.select("sk_id_prev", "channel_type", "name_contract_type", "amt_credit").join(first.select("sk_id_prev", missed.alias("missed")), "sk_id_prev")
+    return loans.groupBy("channel_type", "name_contract_type").agg(
+        F.count(F.lit(1)).alias("loans"),
+        F.count_if("missed").alias("missed"),
+        (F.count_if("missed") / F.count(F.lit(1))).alias("missed_share"),
+        F.coalesce(exact_sum(F.when(F.col("missed"), _num("amt_credit"))), F.lit(0.0)).alias("missed_credit"),
+    )
+
+
+def simultaneous_credits(bureau: DataFrame) -> DataFrame:
+    """The largest number of credits that each customer had open on one day, and the first such day.
+
+    Openings and closings are added up per day before they are ordered, so the
+    running count goes over a customer's days and not over single credits.
+    """
+    start, end = F.col("days_credit").cast("double"), F.coalesce(_num("days_enddate_fact"), F.lit(0.0))
+    steps = F.array(F.struct(start.alias("day"), F.lit(1).alias("step")), F.struct((F.floor(end) + 1).cast("double").alias("day"), F.lit(-1).alias("step")))
+    days = bureau.where(start <= end).select("sk_id_curr", F.inline(steps)).groupBy("sk_id_curr", "day").agg(F.sum("step").alias("step"))
+    running = Window.partitionBy("sk_id_curr").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    open_credits = days.select("sk_id_curr", F.struct(F.sum("step").over(running).alias("open"), (-F.col("day")).alias("earlier")).alias("at"))
+    peaks = open_credits.groupBy("sk_id_curr").agg(F.max("at").alias("peak"))
+    credits = bureau.groupBy("sk_id_curr").agg(F.count(F.lit(1)).alias("credits"))
+    return credits.join(peaks, "sk_id_curr", "left").select(
+        "sk_id_curr", "credits", F.coalesce("peak.open", F.lit(0)).cast("bigint").alias("peak_open"), (-F.col("peak.earlier")).cast("bigint").alias("peak_day")
+    )

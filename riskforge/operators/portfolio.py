@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskforge.functions.missing import nan_to_null
-from riskforge.functions.ratios import band, edge_labels, exact_avg, exact_sum, guarded_corr, safe_ratio
+from riskforge.functions.ratios import MONEY_DECIMAL, band, edge_labels, exact_avg, exact_sum, guarded_corr, safe_ratio
 from riskforge.functions.text import emp_years, month_year_date, parse_percent, term_months, zip3
 from riskforge.operators.common import parameter_table, unpivot
 from riskforge.operators.order_stats import totals_before
@@ -364,18 +364,21 @@ def loan_status_mix(accepted: DataFrame) -> DataFrame:
 # --- funded and rejected applications together ------------------------------
 
 
+def fico_midpoint() -> Column:
+    return (nan_to_null(F.col("fico_range_low")) + nan_to_null(F.col("fico_range_high"))) / 2
+
+
 def unify_applications(accepted: DataFrame, rejected: DataFrame) -> DataFrame:
     """Funded loans and rejected requests on their shared columns, with an approved flag.
 
     The issue month stands in for the application date and the FICO midpoint
     for the risk score; both are approximations.
     """
-    fico = (nan_to_null(F.col("fico_range_low")) + nan_to_null(F.col("fico_range_high"))) / 2
     acc = funded_loans(accepted).select(
         F.lit(True).alias("approved"),
         nan_to_null(F.col("loan_amnt")).alias("amount"),
         month_year_date(F.col("issue_d")).alias("app_date"),
-        fico.alias("score"),
+        fico_midpoint().alias("score"),
         nan_to_null(F.col("dti")).alias("dti"),
         F.trim(F.col("addr_state")).alias("state"),
         zip3(F.col("zip_code")).alias("zip3"),
@@ -601,3 +604,49 @@ def collections_fact(accepted: DataFrame, bad: Sequence[str] = BAD_STATUSES) ->
         "settlement_status",
         "settlement_amount",
     )
+
+
+def origination_policy(
+    accepted: DataFrame,
+    rejected: DataFrame,
+    min_scores: Sequence[int] = tuple(range(600, 801, 20)),
+    max_dtis: Sequence[int] = (10, 20, 30, 40, 50),
+    bad: Sequence[str] = BAD_STATUSES,
+    final: Sequence[str] = FINAL_STATUSES,
+) -> DataFrame:
+    """What each pair of a lowest score and a highest debt-to-income ratio would have let in, and how that went.
+
+    Requests are added up once per step of both limits that they pass; policies
+    then only add up these few cells.
+    """
+    amount = lambda c: nan_to_null(F.col(c)).cast(MONEY_DECIMAL)
+    funded = funded_loans(accepted).select(fico_midpoint().alias("score"), nan_to_null(F.col("dti")).alias("dti"), F.lit(1).alias("funded"), "loan_status", amount("total_pymnt").alias("paid"), amount("funded_amnt").alias("lent"))
+    refused = unify_applications(accepted.limit(0), rejected).select("score", "dti", F.lit(0).alias("funded"))
+    requests = funded.unionByName(refused, allowMissingColumns=True)
+    # How many score limits a request passes, and how many debt limits.
+    passed = lambda limits: sum((limit.cast("int") for limit in limits), F.lit(0))
+    steps = [passed(F.coalesce(F.col("score") >= s, F.lit(False)) for s in sorted(min_scores)).alias("scores"), passed(F.coalesce(F.col("dti") <= d, F.lit(False)) for d in max_dtis).alias("dtis")]
+    is_final = F.col("loan_status").isin(*final)
+    known = is_final & F.col("paid").isNotNull() & F.col("lent").isNotNull()
+    totals = {
+        "funded_loans": F.sum("funded"),
+        "final_loans": F.count_if(is_final),
+        "bad_loans": F.count_if(F.col("loan_status").isin(*bad)),
+        "rejected_admitted": F.sum(1 - F.col("funded")),
+        "paid": F.sum(F.when(known, F.col("paid"))),
+        "lent": F.sum(F.when(known, F.col("lent"))),
+    }
+    cells = requests.groupBy(*steps).agg(*[c.alias(n) for n, c in totals.items()])
+    # The i-th lowest score limit is passed by those that pass i or more; debt limits from the highest down.
+    policies = [(s, d, i + 1, j + 1) for i, s in enumerate(sorted(min_scores)) for j, d in enumerate(sorted(max_dtis, reverse=True))]
+    policies = parameter_table(accepted.sparkSession, policies, "min_score int, max_dti int, least_scores int, least_dtis int")
+    admitted = policies.join(cells, F.expr("scores >= least_scores and dtis >= least_dtis"), "left").groupBy("min_score", "max_dti").agg(*[F.sum(n).alias(n) for n in totals])
+    count = lambda c: F.coalesce(c, F.lit(0)).alias(c)
+    return admitted.select(
+        "min_score",
+        "max_dti",
+        *map(count, ("funded_loans", "final_loans", "bad_loans")),
+        _default_rate(),
+        safe_ratio(F.col("paid"), F.col("lent")).alias("return_ratio"),
+        count("rejected_admitted"),
+    )

@@ -119,6 +119,22 @@ def customer_features(spark: SparkSession, root: str, out: str | None = None) ->
     return written
 
 
+def portfolio_at_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Loans past due, newly late and cured per month of the card and the instalment panel."""
+    pos, cards = (Fe.portfolio_at_risk(_t(spark, root, t)).select(F.lit(t).alias("table_name"), "*") for t in ("pos_cash_balance", "credit_card_balance"))
+    return pos.union(cards)
+
+
+def first_payment_default(spark: SparkSession, root: str) -> DataFrame:
+    """Loans whose very first instalment went badly late, by sales channel and contract type."""
+    return Fe.first_payment_default(_t(spark, root, "previous_application"), _t(spark, root, "installments_payments"))
+
+
+def simultaneous_credits(spark: SparkSession, root: str) -> DataFrame:
+    """How many credits at other lenders each customer had open at once at most, and since when."""
+    return Fe.simultaneous_credits(_t(spark, root, "bureau"))
+
+
 def history_at_application(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write and return each earlier application with what was known about the customer before its decision day."""
     path = out or run_dir(spark, "history_at_application")
@@ -424,3 +440,40 @@ SELECT a.sk_id_prev, a.sk_id_curr, a.days_decision, a.name_contract_status, coal
        coalesce(i.n, 0) AS prior_payments, coalesce(i.paid, 0) AS prior_paid, coalesce(i.late, 0) AS prior_late_payments
 FROM previous_application a LEFT JOIN p USING (sk_id_prev) LEFT JOIN c USING (sk_id_prev) LEFT JOIN i USING (sk_id_prev)
 """
+
+PORTFOLIO_AT_RISK_SQL = "\nUNION ALL".join(
+    f"""
+SELECT '{t}' AS table_name, a.months_balance, count(*) AS loans, count(*) FILTER (WHERE a.sk_dpd > 0) AS late,
+       count(*) FILTER (WHERE a.sk_dpd > 30) AS late_30, count(*) FILTER (WHERE a.sk_dpd > 90) AS late_90,
+       count(*) FILTER (WHERE a.sk_dpd > 0) / count(*) AS late_share, count(*) FILTER (WHERE a.sk_dpd > 30) / count(*) AS late_30_share,
+       count(*) FILTER (WHERE a.sk_dpd > 90) / count(*) AS late_90_share,
+       count(*) FILTER (WHERE a.sk_dpd > 0 AND b.dpd = 0) AS newly_late, count(*) FILTER (WHERE a.sk_dpd = 0 AND b.dpd > 0) AS cured
+FROM {t} a LEFT JOIN (SELECT sk_id_prev, months_balance, max(sk_dpd) AS dpd FROM {t} GROUP BY ALL) b
+  ON a.sk_id_prev = b.sk_id_prev AND b.months_balance = a.months_balance - 1
+GROUP BY a.months_balance"""
+    for t in ("pos_cash_balance", "credit_card_balance")
+)
+
+FIRST_PAYMENT_DEFAULT_SQL = """
+WITH i AS (
+  SELECT sk_id_prev, num_instalment_version AS v, num_instalment_number AS n, max(days_instalment) AS due,
+         max(days_entry_payment) FILTER (WHERE NOT isnan(days_entry_payment) AND amt_payment IS NOT NULL AND NOT isnan(amt_payment)) AS paid
+  FROM installments_payments GROUP BY ALL),
+f AS (SELECT sk_id_prev, coalesce(paid, 0) - due > 30 AS missed FROM i
+      QUALIFY row_number() OVER (PARTITION BY sk_id_prev ORDER BY due, v, n) = 1)
+SELECT channel_type, name_contract_type, count(*) AS loans, count(*) FILTER (WHERE missed) AS missed,
+       count(*) FILTER (WHERE missed) / count(*) AS missed_share,
+       coalesce(sum(amt_credit) FILTER (WHERE missed AND NOT isnan(amt_credit)), 0) AS missed_credit
+FROM previous_application JOIN f USING (sk_id_prev) GROUP BY ALL
+"""
+
+SIMULTANEOUS_CREDITS_SQL = """
+WITH c AS (SELECT sk_id_curr, days_credit AS a, CASE WHEN days_enddate_fact IS NULL OR isnan(days_enddate_fact) THEN 0 ELSE days_enddate_fact END AS b
+           FROM bureau),
+o AS (SELECT x.sk_id_curr, x.day, count(*) AS n
+      FROM (SELECT DISTINCT sk_id_curr, a AS day FROM c WHERE a <= b) x JOIN c ON c.sk_id_curr = x.sk_id_curr AND x.day BETWEEN c.a AND c.b
+      GROUP BY ALL),
+p AS (SELECT * FROM o QUALIFY row_number() OVER (PARTITION BY sk_id_curr ORDER BY n DESC, day) = 1)
+SELECT c.sk_id_curr, count(*) AS credits, coalesce(any_value(p.n), 0) AS peak_open, any_value(p.day) AS peak_day
+FROM c LEFT JOIN p USING (sk_id_curr) GROUP BY c.sk_id_curr
+"""

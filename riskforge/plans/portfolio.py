@@ -95,6 +95,11 @@ def loan_survival(spark: SparkSession, root: str) -> DataFrame:
     return L.loan_survival(_acc(spark, root))
 
 
+def origination_policy(spark: SparkSession, root: str) -> DataFrame:
+    """Loans kept, their defaults and return, and rejected requests let in under other score and debt limits."""
+    return L.origination_policy(_acc(spark, root), read_table(spark, root, "rejected"))
+
+
 def collections_fact(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the collections fact and return it; fails when a loan is in it twice."""
     path = out or run_dir(spark, "collections_fact")
@@ -362,3 +367,19 @@ FROM accepted
 WHERE loan_status IN ('Charged Off', 'Default', 'Policy exception. Status:Charged Off') OR settlement_status IS NOT NULL
    OR (recoveries > 0 AND NOT isnan(recoveries)) OR (collection_recovery_fee > 0 AND NOT isnan(collection_recovery_fee))
 """
+
+ORIGINATION_POLICY_SQL = f"""
+WITH p AS (SELECT CAST(s AS INTEGER) AS min_score, CAST(d AS INTEGER) AS max_dti FROM range(600, 801, 20) a(s), range(10, 51, 10) b(d)),
+f AS (SELECT (fico_range_low + fico_range_high) / 2 AS score, dti, loan_status, total_pymnt, funded_amnt,
+             loan_status IN {_BAD} AS bad, loan_status IN {_BAD} OR loan_status IN ('Fully Paid', 'Policy exception. Status:Fully Paid') AS final
+      FROM {_LOANS}),
+k AS (SELECT min_score, max_dti, count(f.score) AS funded_loans, count(*) FILTER (WHERE final) AS final_loans, count(*) FILTER (WHERE bad) AS bad_loans,
+             sum(total_pymnt) FILTER (WHERE final AND NOT isnan(total_pymnt) AND NOT isnan(funded_amnt))
+             / nullif(sum(funded_amnt) FILTER (WHERE final AND NOT isnan(total_pymnt) AND NOT isnan(funded_amnt)), 0) AS return_ratio
+      FROM p LEFT JOIN f ON f.score >= min_score AND NOT isnan(f.score) AND f.dti <= max_dti AND NOT isnan(f.dti) GROUP BY ALL),
+r AS (SELECT min_score, max_dti, count(u.score) AS rejected_admitted
+      FROM p LEFT JOIN (SELECT * FROM ({UNIFIED_APPLICATIONS_SQL}) WHERE NOT approved) u
+        ON u.score >= min_score AND NOT isnan(u.score) AND u.dti <= max_dti GROUP BY ALL)
+SELECT min_score, max_dti, funded_loans, final_loans, bad_loans, bad_loans / nullif(final_loans, 0) AS default_rate, return_ratio, rejected_admitted
+FROM k JOIN r USING (min_score, max_dti)
+"""

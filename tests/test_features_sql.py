@@ -27,6 +27,9 @@ CASES = [
     (J.pos_progress, J.POS_PROGRESS_SQL, ["sk_id_curr"]),
     (J.risk_by_contract_status, J.RISK_BY_CONTRACT_STATUS_SQL, ["table_name", "name_contract_status"]),
     (J.exposure_by_product, J.EXPOSURE_BY_PRODUCT_SQL, ["level", "credit_currency", "credit_type", "credit_active"]),
+    (J.portfolio_at_risk, J.PORTFOLIO_AT_RISK_SQL, ["table_name", "months_balance"]),
+    (J.first_payment_default, J.FIRST_PAYMENT_DEFAULT_SQL, ["channel_type", "name_contract_type"]),
+    (J.simultaneous_credits, J.SIMULTANEOUS_CREDITS_SQL, ["sk_id_curr"]),
     (J.history_at_application, J.HISTORY_AT_APPLICATION_SQL, ["sk_id_prev"]),
     (J.customer_feature_frame, J.CUSTOMER_FEATURES_SQL, ["sk_id_curr"]),
 ]

@@ -19,6 +19,7 @@ CASES = [
     (J.portfolio_return, J.PORTFOLIO_RETURN_SQL, ["level", "grade"]),
     (J.vintage_performance, J.VINTAGE_PERFORMANCE_SQL, ["cohort", "mob"]),
     (J.loan_survival, J.LOAN_SURVIVAL_SQL, ["cohort", "mob"]),
+    (J.origination_policy, J.ORIGINATION_POLICY_SQL, ["min_score", "max_dti"]),
     (J.loan_status_mix, J.LOAN_STATUS_MIX_SQL, ["issue_year", "loan_status"]),
     (J.rejected_profile, J.REJECTED_PROFILE_SQL, ["section", "band"]),
     (J.rejection_rates, J.REJECTION_RATES_SQL, ["dimension", "band"]),
