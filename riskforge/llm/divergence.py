@@ -26,7 +26,7 @@ LETTERS = class_table(bytes(b for b in range(128) if not chr(b).isalpha()))
 # Shares are counted in parts of this.
 UNIT = 1_000_000_000
 # A range holds about so many terms times sources (4 bytes each).
-CELLS = 1 << 23
+CELLS = 1 << 20
 # Leaf of the places behind the last term.
 NO_TERM = -1
 
