@@ -75,3 +75,12 @@ def test_risk_segments_cover_every_applicant(spark):
     root = f"{data_root()}/sf0.01"
     seg = models.risk_segments(spark, root).collect()
     assert sum(r["customers"] for r in seg) == read_table(spark, root, "application_train").count()
+
+
+def test_risk_profile_scores_every_applicant_and_ranks_held_out_ones(spark, sf001):
+    profile = models.customer_risk_profile(spark, sf001).toPandas()
+    assert profile["default_score"].between(0, 1).all() and profile["sk_id_curr"].is_unique
+    assert (profile["in_training"] == (profile["sk_id_curr"] % 5 != 0)).all()
+    held_out = profile[~profile["in_training"]]
+    bad, good = (held_out.loc[held_out["target"] == t, "default_score"].to_numpy() for t in (1, 0))
+    assert ((bad[:, None] > good).mean() + (bad[:, None] == good).mean() / 2) >= 0.62
