@@ -27,6 +27,8 @@ LETTERS = class_table(bytes(b for b in range(128) if not chr(b).isalpha()))
 UNIT = 1_000_000_000
 # A range holds about so many terms times sources (4 bytes each).
 CELLS = 1 << 20
+# Terms are counted in this many bytes of text at a time; working memory is about 30 times as much.
+COUNTED_BYTES = (1 << 21) - 1
 # Leaf of the places behind the last term.
 NO_TERM = -1
 
@@ -40,7 +42,7 @@ def _count_terms(batches):
         number = pairs.join(firsts, ["lang", "source"]).sort_by("row")["row_min"].to_numpy()
         none = pa.nulls(len(firsts), pa.int64())
         yield pa.RecordBatch.from_arrays([*(firsts[c].combine_chunks() for c in ("lang", "source")), none.cast(pa.string()), none, none], names=["lang", "source", "term", "n", "docs"])
-        for row, end, data, starts in text_chunks(batch.column(2), 1 << 22):
+        for row, end, data, starts in text_chunks(batch.column(2), COUNTED_BYTES):
             words = Words(data, starts, LETTERS)
             if len(words.hashes) == 0:
                 continue
