@@ -58,6 +58,11 @@ def deduplicate(spark: SparkSession, root: str) -> DataFrame:
     return C.deduplicate(read_table(spark, root, "bureau_balance"), ["sk_id_bureau", "months_balance"], ["status"])
 
 
+def distinct_requests(spark: SparkSession, root: str) -> DataFrame:
+    """The rejected requests without exact repeats."""
+    return C.deduplicate(read_table(spark, root, "rejected"))
+
+
 def surrogate_key(spark: SparkSession, root: str) -> DataFrame:
     """Payment events with a repeatable row key that is unique across exact copies."""
     return C.surrogate_key(read_table(spark, root, "installments_payments"))
@@ -154,10 +159,11 @@ def _silver_column(name: str, dtype, table: str):
         return F.when(~t.isin(*PLACEHOLDER_TOKENS) | t.isNull(), t).alias(out)
     if isinstance(dtype, (DoubleType, FloatType)):
         v = nan_to_null(c)
+        # Inquiries are counts, whatever their name says.
+        if out.startswith(("cnt_", "amt_req_")):
+            return F.when(v == F.floor(v), v.cast("bigint")).alias(out)
         if out.startswith("amt_"):
             return v.cast("decimal(18,3)").alias(out)
-        if out.startswith("cnt_"):
-            return F.when(v == F.floor(v), v.cast("bigint")).alias(out)
         return v.alias(out)
     return c.alias(out)
 
@@ -187,18 +193,18 @@ def _silver_table(bronze: DataFrame, deduped: DataFrame, table: str) -> tuple[Da
 def silver_lender_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the seven Silver lender tables and report rows in/out, duplicates, placeholders and NaN nulled.
 
-    The deduplicated rows are cached while they are both counted and written,
+    The deduplicated rows are stored before they are both counted and written,
     so the deduplicating shuffle runs once per table.
     """
-    base = out or run_dir(spark, "silver_lender_tables")
+    base, staging = out or run_dir(spark, "silver_lender_tables"), run_dir(spark, "distinct_rows")
     rows = []
     for t in LENDER_TABLES:
         bronze = read_table(spark, root, t)
-        deduped = bronze.distinct().cache()
+        bronze.distinct().write.parquet(f"{staging}/{t}")
+        deduped = spark.read.parquet(f"{staging}/{t}")
         silver, counts = _silver_table(bronze, deduped, t)
         silver.write.mode("overwrite").parquet(f"{base}/{t}")
         c = counts.first()
-        deduped.unpersist()
         rows_in = bronze.count()
         rows.append((t, rows_in, c["rows_out"], rows_in - c["rows_out"], c["placeholders_nulled"], c["nan_nulled"]))
     return parameter_table(
@@ -287,6 +293,10 @@ DEDUPLICATE_SQL = """
 SELECT sk_id_bureau, months_balance, min(status) AS status FROM bureau_balance GROUP BY sk_id_bureau, months_balance
 """
 
+DISTINCT_REQUESTS_SQL = """
+SELECT DISTINCT * FROM rejected
+"""
+
 CLASSIFY_NULLS_SQL = """
 SELECT 'bureau' AS table_name, 'days_enddate_fact' AS column_name, count(*) AS rows,
        count(*) FILTER (WHERE days_enddate_fact IS NULL OR isnan(days_enddate_fact)) AS null_total,

@@ -39,3 +39,9 @@ def test_normalize_status_matches_sql_rows(spark, folder):
 def test_standardize_schema_matches_sql_rows(spark, folder):
     root = f"{data_root()}/{folder}"
     assert_same_rows(C.standardize_schema(spark, root), C.STANDARDIZE_SCHEMA_SQL, root)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_distinct_requests_match_sql_rows(spark, folder):
+    root = f"{data_root()}/{folder}"
+    assert_same_rows(C.distinct_requests(spark, root), C.DISTINCT_REQUESTS_SQL, root)
