@@ -15,7 +15,7 @@ from riskforge.sources import landing
 from riskforge.sources.csv import NULL_TOKENS, csv_scan, csv_scan_report
 from riskforge.sources.ingest import ACCEPTED_DECLARED, LENDER_FILES, SourceMissing, SourceSpec, ingest_archive, ingest_gzip, ingest_report
 from riskforge.sources.landing import LandingError, assert_landed, manifest, validate_landing
-from riskforge.streaming.incremental import incremental_ingest
+from riskforge.streaming.incremental import incremental_ingest, misfit_records
 from riskforge.tables import LENDER_TABLES, read_table
 from tests.conftest import data_root
 
@@ -62,6 +62,17 @@ def test_declared_schema_counts_failed_casts(spark, tmp_dir):
     assert fails == {"a": 1, "b": 1}
 
 
+def test_fields_beyond_the_header_are_counted(spark, tmp_dir):
+    # Made-up records: one too long, one too short, one with a comma and a line break in quotes.
+    path = _write(f"{tmp_dir}/t.csv", 'a,b,\n1,x,,more\n2\n3,"y,\n",\n')
+    df, report = csv_scan_report(spark, path)
+    assert df.columns == ["a", "b", "_c2"]
+    assert sorted((r["a"], r["b"]) for r in df.collect()) == [(1, "x"), (2, None), (3, "y,\n")]
+    assert {r["column_name"]: r["failed_casts"] for r in report.collect()} == {"a": 0, "_c2": 0, None: 1}
+    with pytest.raises(OSError, match="exist"):
+        csv_scan(spark, f"{tmp_dir}/none.csv")
+
+
 def test_header_only_file_gives_no_rows(spark, tmp_dir):
     df = csv_scan(spark, _write(f"{tmp_dir}/t.csv", "a,b\n"))
     assert df.count() == 0 and df.columns == ["a", "b"]
@@ -170,6 +181,23 @@ def test_one_failing_source_does_not_block_others(spark, tmp_dir):
     )
     status = {r["table_name"]: r["status"] for r in report.collect()}
     assert status == {"accepted": "failed", "rejected": "loaded", "gone": "missing"}
+    stored = {r["table_name"]: r["cause"] for r in spark.read.parquet(f"{tmp_dir}/lake/reports/run").collect()}
+    assert "gzip" in stored["accepted"] and stored["rejected"] is None and "gone.csv.gz" in stored["gone"]
+
+
+def test_a_load_stores_its_manifest_and_what_did_not_fit(spark, tmp_dir):
+    # Made-up records: the second has a field too many, the third no number.
+    with zipfile.ZipFile(f"{tmp_dir}/a.zip", "w") as zf:
+        zf.writestr("bureau.csv", "a,b\n1,x\n2,y,z\nmany,w\n")
+    spec = SourceSpec("s", "zip", (f"{tmp_dir}/a.zip",), allow=("bureau.csv",), schema={"bureau": {"a": "bigint"}})
+    lake = f"{tmp_dir}/lake"
+    assert [tuple(r) for r in ingest_archive(spark, spec, lake).collect()] == [("bureau", "loaded", 2, 2)]
+    (table,) = spark.read.parquet(f"{lake}/reports/s/tables").collect()
+    assert (table["quarantined"], table["failed_casts"], table["cause"]) == (1, 1, None)
+    assert [r["record"] for r in spark.read.parquet(f"{lake}/quarantine/s/bureau/records").collect()] == ["2,y,z"]
+    assert [r["value"] for r in spark.read.parquet(f"{lake}/quarantine/s/bureau/values").collect()] == ["many"]
+    objects = spark.read.parquet(f"{lake}/reports/s/objects").collect()
+    assert {(r["table"], r["status"]) for r in objects} == {("bureau", "ok")} and sum(r["rows"] for r in objects) == 2
 
 
 def test_landing_validation_tells_missing_from_empty(spark, tmp_dir):
@@ -211,6 +239,15 @@ def test_stream_loads_each_file_once(spark, tmp_dir):
     assert out.exceptAll(rej).count() == 0 and rej.exceptAll(out).count() == 0
 
 
+def test_stream_keeps_the_text_of_records_that_do_not_fit(spark, tmp_dir):
+    # Made-up records: the second has no number, the third a field too many.
+    os.makedirs(f"{tmp_dir}/landing")
+    _write(f"{tmp_dir}/landing/a.csv", "n,t\n1,a\nmany,b\n3,c,d\n")
+    out = incremental_ingest(spark, f"{tmp_dir}/landing", f"{tmp_dir}/bronze", f"{tmp_dir}/ckpt", "n double, t string")
+    assert out.columns == ["n", "t"] and {tuple(r) for r in out.collect()} == {(1.0, "a"), (None, "b"), (3.0, "c")}
+    assert {r["record"].strip() for r in misfit_records(spark, f"{tmp_dir}/bronze").collect()} == {"many,b", "3,c,d"}
+
+
 def test_publish_then_validate(spark, tmp_dir):
     root, lake = f"{data_root()}/sf0.001", f"{tmp_dir}/lake"
     tables = {t: ("demo", read_table(spark, root, t)) for t in ("bureau", "rejected")}
