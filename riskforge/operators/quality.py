@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskforge.functions.missing import missing_flags, nan_to_null
 from riskforge.functions.ratios import exact_sum
-from riskforge.operators.common import attach_total, parameter_table, qcol
+from riskforge.operators.common import attach_total, parameter_table, qcol, unpivot
 from riskforge.operators.profile import column_stats
 
 
@@ -79,41 +80,49 @@ def check(rule_id: str, table: str, predicate: Column) -> Rule:
     return Rule(rule_id, table, "predicate", None, predicate)
 
 
-def rule_failures(df: DataFrame, rule: Rule) -> DataFrame:
-    """The failing rows of ``rule`` as (rule_id, table_name, row as JSON)."""
-    if rule.kind == "unique":
+def _fails(rule: Rule) -> Column:
+    return ~F.coalesce(rule.predicate, F.lit(False))
+
+
+def rule_failures(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The rows of one table that fail ``rules``, as (rule_id, table_name, row as JSON), one for each rule failed.
+
+    All predicates are tested in one scan; each rule on unique values adds a join of its own.
+    """
+    row = F.to_json(F.struct(*[qcol(x) for x in df.columns]), {"ignoreNullFields": "false"}).alias("row")
+    found = []
+    predicates = [r for r in rules if r.kind != "unique"]
+    if predicates:
+        failed = F.array_compact(F.array(*[F.when(_fails(r), F.lit(r.rule_id)) for r in predicates]))
+        found.append(df.select(F.explode(failed).alias("rule_id"), F.lit(predicates[0].table).alias("table_name"), row))
+    for rule in (r for r in rules if r.kind == "unique"):
         c = qcol(rule.column)
         repeated = df.groupBy(c.alias("__v")).agg(F.count(F.lit(1)).alias("__n")).where("__n > 1").select("__v")
         failing = df.join(repeated, c.eqNullSafe(F.col("__v")), "left_semi")
-    else:
-        failing = df.where(~F.coalesce(rule.predicate, F.lit(False)))
-    return failing.select(
-        F.lit(rule.rule_id).alias("rule_id"),
-        F.lit(rule.table).alias("table_name"),
-        F.to_json(F.struct(*[qcol(x) for x in df.columns]), {"ignoreNullFields": "false"}).alias("row"),
-    )
+        found.append(failing.select(F.lit(rule.rule_id).alias("rule_id"), F.lit(rule.table).alias("table_name"), row))
+    return reduce(DataFrame.unionByName, found)
 
 
-def rule_summary(df: DataFrame, rule: Rule) -> DataFrame:
-    """One row: rule_id, table_name, checked, failed, passed."""
-    if rule.kind == "unique":
+def rule_summary(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """One row for each of the ``rules`` of one table: rule_id, table_name, checked, failed, passed.
+
+    One aggregate counts the failures of all predicates; each rule on unique values has one of its own.
+    """
+    counts = []
+    predicates = [r for r in rules if r.kind != "unique"]
+    if predicates:
+        totals = df.agg(F.count(F.lit(1)).alias("checked"), *[F.count_if(_fails(r)).alias(f"f{i}") for i, r in enumerate(predicates)])
+        rows = [[F.lit(r.rule_id), F.lit(r.table), F.col("checked"), F.col(f"f{i}")] for i, r in enumerate(predicates)]
+        counts.append(unpivot(totals, rows, ["rule_id", "table_name", "checked", "failed"]))
+    for rule in (r for r in rules if r.kind == "unique"):
         per_value = df.groupBy(qcol(rule.column)).agg(F.count(F.lit(1)).alias("n"))
-        agg = per_value.agg(
-            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("checked"),
-            F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).cast("bigint").alias("failed"),
-        )
-    else:
-        agg = df.agg(
-            F.count(F.lit(1)).alias("checked"),
-            F.count_if(~F.coalesce(rule.predicate, F.lit(False))).alias("failed"),
+        counts.append(
+            per_value.agg(
+                F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("checked"),
+                F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).cast("bigint").alias("failed"),
+            ).select(F.lit(rule.rule_id).alias("rule_id"), F.lit(rule.table).alias("table_name"), "checked", "failed")
         )
-    return agg.select(
-        F.lit(rule.rule_id).alias("rule_id"),
-        F.lit(rule.table).alias("table_name"),
-        "checked",
-        "failed",
-        (F.col("failed") == 0).alias("passed"),
-    )
+    return reduce(DataFrame.unionByName, counts).withColumn("passed", F.col("failed") == 0)
 
 
 def check_references(child: DataFrame, fk: str, parent: DataFrame, pk: str | None = None) -> DataFrame:
@@ -144,20 +153,19 @@ def month_continuity(panel: DataFrame, entity: str, month: str = "months_balance
     """Per entity: distinct months, first and last, missing months, gap runs, repeats, null months.
 
     A gap run starts at each present month whose next month is absent (except
-    the last); that test is an equi-join on (entity, month), never a window
-    over a whole entity.
+    the last).  Rows are counted per month first, so the window that looks for
+    the next month holds one row a month, however many rows an entity has.
     """
     cells = panel.groupBy(qcol(entity).alias("entity_id"), qcol(month).alias("m")).agg(F.count(F.lit(1)).alias("n"))
-    present = cells.where("m is not null")
-    nxt = present.select("entity_id", (F.col("m") - 1).alias("m"), F.lit(True).alias("has_next"))
-    flagged = cells.join(nxt, ["entity_id", "m"], "left")
+    following = F.lead("m").over(Window.partitionBy("entity_id").orderBy("m"))
+    flagged = cells.withColumn("has_next", following == F.col("m") + 1)
     agg = flagged.groupBy("entity_id").agg(
         F.count("m").alias("months"),
         F.min("m").alias("first_month"),
         F.max("m").alias("last_month"),
         F.coalesce(F.sum(F.when(F.col("m").isNotNull(), F.col("n"))), F.lit(0)).alias("_rows"),
         F.coalesce(F.sum(F.when(F.col("m").isNull(), F.col("n"))), F.lit(0)).alias("null_month_rows"),
-        F.count_if(F.col("m").isNotNull() & F.col("has_next").isNull()).alias("_ends"),
+        F.count_if(F.col("m").isNotNull() & ~F.coalesce("has_next", F.lit(False))).alias("_ends"),
     )
     return agg.select(
         F.col("entity_id").cast("bigint"),

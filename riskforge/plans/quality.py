@@ -82,11 +82,12 @@ def check_contract(spark: SparkSession, root: str) -> DataFrame:
 
 def check_rules(spark: SparkSession, root: str) -> DataFrame:
     """Rule results; the failing rows are written with their rule id under ``failures``."""
-    rules = _quality_rules()
-    tables = {t: read_table(spark, root, t) for t in {r.table for r in rules}}
+    rules: dict[str, list[Q.Rule]] = {}
+    for rule in _quality_rules():
+        rules.setdefault(rule.table, []).append(rule)
     base = run_dir(spark, "check_rules")
-    _union([Q.rule_failures(tables[r.table], r) for r in rules]).write.mode("overwrite").parquet(f"{base}/failures")
-    return _union([Q.rule_summary(tables[r.table], r) for r in rules])
+    _union([Q.rule_failures(read_table(spark, root, t), of_table) for t, of_table in rules.items()]).write.mode("overwrite").parquet(f"{base}/failures")
+    return _union([Q.rule_summary(read_table(spark, root, t), of_table) for t, of_table in rules.items()])
 
 
 def check_references(spark: SparkSession, root: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from riskforge.operators import quality as R
 from riskforge.plans import models as Mo
 from riskforge.plans import profiling as P
 from riskforge.plans import quality as Q
@@ -44,3 +45,14 @@ def test_job_matches_sql_statement(spark, job, sql, keys, folder):
     root = f"{data_root()}/{folder}"
     got = job(spark, root)
     assert_matches(got, sql, root, keys, rel=1e-9, abs_=1e-9)
+
+
+def test_failing_rows_are_listed_for_each_rule_they_fail(spark):
+    df = spark.createDataFrame([(1, "a"), (1, None), (2, "b")], "k long, v string")
+    rules = [R.not_null("present", "t", "v"), R.allowed("known", "t", "v", ["a"]), R.unique("single", "t", "k")]
+    failed = sorted((r["rule_id"], r["row"]) for r in R.rule_failures(df, rules).collect())
+    assert failed == [
+        ("known", '{"k":1,"v":null}'), ("known", '{"k":2,"v":"b"}'), ("present", '{"k":1,"v":null}'),
+        ("single", '{"k":1,"v":"a"}'), ("single", '{"k":1,"v":null}'),
+    ]
+    assert {(r["rule_id"], r["checked"], r["failed"]) for r in R.rule_summary(df, rules).collect()} == {("present", 3, 1), ("known", 3, 2), ("single", 3, 2)}
