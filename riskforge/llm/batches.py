@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from riskforge.llm.words import text_chunks
+from riskforge.llm.words import CHUNK_BYTES, text_chunks
 
 # Takes the UTF-8 bytes of some texts and where each begins (ending with their
 # number of bytes); returns one array a new column.
@@ -35,11 +35,23 @@ def _let_go(stage: int) -> None:
         del _kept[other]
 
 
-def with_text_columns(df: DataFrame, text: str, fields: T.StructType, prepare: Callable[[], Compute]) -> DataFrame:
+def _joined(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Batches put together until they have ``size`` bytes."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.nbytes for b in held) >= size:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
+def with_text_columns(df: DataFrame, text: str, fields: T.StructType, prepare: Callable[[], Compute], chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """``df`` with the columns ``fields``, which ``compute`` makes from the column ``text``.
 
     ``prepare`` runs once in each task and returns ``compute``.  Texts are
-    handed over whole, about 256 KB of them at a time, so memory follows the
+    handed over whole, about ``chunk_bytes`` of them at a time, so memory follows the
     longest text and not the size of a partition.  Null texts count as empty.
     Columns of ``df`` that bear a new column's name are replaced; all others stay.
     """
@@ -51,9 +63,9 @@ def with_text_columns(df: DataFrame, text: str, fields: T.StructType, prepare: C
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _let_go(TaskContext.get().stageId())
         compute = prepare()
-        for batch in batches:
+        for batch in batches if chunk_bytes <= CHUNK_BYTES else _joined(batches, chunk_bytes):
             texts = batch.column(batch.num_columns - 1)
-            for row, end, data, starts in text_chunks(texts):
+            for row, end, data, starts in text_chunks(texts, chunk_bytes):
                 old = [c.slice(row, end - row) for c in batch.columns[:-1]]
                 yield pa.RecordBatch.from_arrays(old + compute(data, starts), names=kept.names + fields.names)
 

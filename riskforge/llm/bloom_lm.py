@@ -10,17 +10,20 @@ and can only raise a count by a level.
 
 The filter has room for every pair of words in the texts.  It is cut into
 segments, which separate tasks fill.  While word counts and filter are small,
-each worker gets them whole; larger ones stay tables that are joined.
+each worker gets them whole; larger ones stay stored, and tasks read them in slices.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from math import ceil, log, log2
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +31,7 @@ from pyspark.sql import types as T
 from riskforge.llm.batches import with_text_columns
 from riskforge.llm.words import NON_SPACE, Words, mix, text_chunks
 from riskforge.session import run_dir
+from riskforge.sources.archive import _fs
 
 # A level is this many times the one below it.
 STEP = 2.0
@@ -39,10 +43,14 @@ SEGMENT_TOKENS = 1 << 20
 # Up to this many words and bytes, each worker holds word counts and filter in memory.
 COUNTS_IN_MEMORY = 8_000_000
 FILTER_IN_MEMORY = 1 << 27
+# A larger model is read in slices of this size, once for every so many bytes of text.
+SLICE_BYTES = 1 << 24
+TEXT_AT_ONCE = 1 << 24
 ADDED = 0.1
 # Weight, in words, of a word's overall probability against its bigram counts.
 PRIOR = 50.0
 END = np.uint64(0x5EED)
+SCORES = T.StructType().add("n_tokens", "long").add("n_known", "long").add("base_score", "double").add("score", "double")
 
 
 def _tokens(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -209,7 +217,7 @@ def score(df: DataFrame, model: Model, text: str = "text") -> DataFrame:
     Repeated rows stay; columns named as a result are replaced.
     """
     if model.distinct > COUNTS_IN_MEMORY or model.filter_bytes > FILTER_IN_MEMORY:
-        return _score_by_joins(df, model, text)
+        return _score_by_slices(df, model, text)
     return _score_in_memory(df, model, text)
 
 
@@ -230,6 +238,25 @@ def _gather_words(model: Model) -> tuple[np.ndarray, np.ndarray]:
     return keys, counts
 
 
+def _sums(tokens: np.ndarray, begins: np.ndarray, total: float, count, count_pairs) -> list[pa.Array]:
+    """For each text its tokens, known tokens, and log10 probability by words and by pairs.
+
+    ``count`` and ``count_pairs`` give the counts of distinct words and pairs.
+    """
+    place, distinct = pd.factorize(np.append(tokens, END))
+    n = count(distinct)[place]
+    ends, n = n[-1], n[:-1]
+    before = np.concatenate([[ends], n[:-1]])
+    before[begins[:-1]] = ends
+    place, distinct = pd.factorize(_bigrams(tokens, begins))
+    # A pair is no more frequent than either of its words.
+    together = np.minimum(count_pairs(distinct)[place], np.minimum(before, n))
+    alone = (n + ADDED) / total
+    follows = (together + PRIOR * alone) / (before + PRIOR)
+    sums = [np.add.reduceat(v, begins[:-1]) for v in ((n > 0).astype(np.int64), np.log10(alone), np.log10(follows))]
+    return [pa.array(v) for v in (np.diff(begins), *sums)]
+
+
 def _score_in_memory(df: DataFrame, model: Model, text: str) -> DataFrame:
     total = model.tokens + ADDED * (model.distinct + 1)
     shared = df.sparkSession.sparkContext.broadcast((*_gather_words(model), gather(model.pairs, model.segment_bits)))
@@ -241,70 +268,66 @@ def _score_in_memory(df: DataFrame, model: Model, text: str) -> DataFrame:
             at = np.searchsorted(keys, words.view(np.int64))
             return np.where(keys[at] == words.view(np.int64), counts[at], 0)
 
-        ends = count(np.array([END]))[0]
+        return lambda data, starts: _sums(*_tokens(data, starts), total, count, pairs.counts)
 
-        def compute(data, starts):
-            tokens, begins = _tokens(data, starts)
-            place, distinct = pd.factorize(tokens)
-            n = count(distinct)[place]
-            before = np.concatenate([[ends], n[:-1]])
-            before[begins[:-1]] = ends
-            place, distinct = pd.factorize(_bigrams(tokens, begins))
-            # A pair is no more frequent than either of its words.
-            together = np.minimum(pairs.counts(distinct)[place], np.minimum(before, n))
-            alone = (n + ADDED) / total
-            follows = (together + PRIOR * alone) / (before + PRIOR)
-            sums = [np.add.reduceat(v, begins[:-1]) for v in ((n > 0).astype(np.int64), np.log10(alone), np.log10(follows))]
-            return [pa.array(v) for v in (np.diff(begins), *sums)]
+    return with_text_columns(df, text, SCORES, prepare)
 
-        return compute
 
-    return with_text_columns(df, text, T.StructType.fromDDL("n_tokens long, n_known long, base_score double, score double"), prepare)
+def _slices(files: list[str]) -> Iterator[dict[int, list[bytes]]]:
+    """Stored segments with their columns, about ``SLICE_BYTES`` at a time."""
+    held, size = {}, 0
+    for path in files:
+        filesystem, p = _fs(path)
+        with filesystem.open_input_file(p) as file:
+            for batch in pq.ParquetFile(file, buffer_size=1 << 20).iter_batches(1):
+                segment, *columns = (c[0].as_py() for c in batch.columns)
+                held[segment], size = columns, size + batch.nbytes
+                if size >= SLICE_BYTES:
+                    yield held
+                    held, size = {}, 0
+    if held:
+        yield held
 
 
-def _score_by_joins(df: DataFrame, model: Model, text: str) -> DataFrame:
-    """Look up each distinct pair once, in its segment and among the word counts, and join it to its texts."""
-    names = ["n_tokens", "n_known", "base_score", "score"]
-    spark, folder = df.sparkSession, run_dir(df.sparkSession, "bloom_lm_scores")
-    df.drop(*names).withColumn("_row", F.monotonically_increasing_id()).write.parquet(f"{folder}/texts")
-    stored = spark.read.parquet(f"{folder}/texts")
+def _look_up(files: list[str], segment_bits: int, keys: np.ndarray, find) -> np.ndarray:
+    """What ``find`` gives for each key in the slice that holds its segment, 0 where there is none."""
+    order = np.argsort(keys)
+    keys, found = keys[order], np.zeros(len(keys))
+    edges = np.searchsorted(keys >> np.uint64(64 - segment_bits), np.arange((1 << segment_bits) + 1, dtype=np.uint64))
+    for held in _slices(files):
+        asked = np.concatenate([np.arange(edges[s], edges[s + 1]) for s in held])
+        if len(asked):
+            found[order[asked]] = find(held, keys[asked])
+    return found
 
-    def text_pairs(batches):
-        for batch in batches:
-            for row, end, data, starts in text_chunks(batch.column(1)):
-                tokens, begins = _tokens(data, starts)
-                found = {"row": np.repeat(np.arange(end - row), np.diff(begins)), "pair": _bigrams(tokens, begins), "before": _before(tokens, begins), "word": tokens}
-                pairs = pd.DataFrame({k: v.view(np.int64) for k, v in found.items()}).value_counts().reset_index()
-                own = batch.column(0).slice(row, end - row).take(pa.array(pairs["row"]))
-                yield pa.RecordBatch.from_arrays([own, *(pa.array(pairs[c]) for c in ("pair", "before", "word", "count"))], names=["_row", "pair", "before", "word", "times"])
-
-    def look_up(batches):
-        segment, held = None, None
-        for batch in batches:
-            segments, pairs = batch.column(0).to_numpy(), batch.column(2)
-            edges = np.flatnonzero(np.append(True, segments[1:] != segments[:-1])[: len(segments)])
-            for start, end in zip(edges, np.append(edges[1:], len(segments))):
-                if segments[start] != segment:
-                    segment, held = segments[start], None
-                if batch.column(1)[start].is_valid:
-                    bits = np.frombuffer(batch.column(1)[start].as_py(), np.uint8)
-                    held, start = CountFilter(bits, np.array([0, len(bits)])), start + 1
-                keys = pairs.slice(start, end - start).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
-                found = held.counts(keys) if held else np.zeros(len(keys))
-                yield pa.RecordBatch.from_arrays([*(c.slice(start, end - start) for c in batch.columns[2:]), pa.array(found)], names=["pair", "before", "word", "together"])
-
-    met = stored.select("_row", F.col(text).cast("string")).mapInArrow(text_pairs, "_row long, pair long, before long, word long, times long")
-    segment = F.shiftrightunsigned("pair", 64 - model.segment_bits).alias("segment")
-    asked = met.select("pair", "before", "word").distinct().select(segment, F.lit(None).cast("binary").alias("bits"), "pair", "before", "word")
-    # A segment's bits come first, then the pairs to look up in it.
-    placed = asked.unionByName(model.pairs, allowMissingColumns=True).repartition("segment").sortWithinPartitions("segment", F.col("bits").isNull())
-    looked = placed.mapInArrow(look_up, "pair long, before long, word long, together double")
-    for name in ("before", "word"):
-        looked = looked.join(model.words.select(F.col("key").alias(name), F.col("n").alias(f"n_{name}")), name, "left")
-    alone = (F.col("n_word") + ADDED) / (model.tokens + ADDED * (model.distinct + 1))
-    follows = (F.least("together", "n_before", "n_word") + PRIOR * alone) / (F.col("n_before") + PRIOR)
-    each = looked.na.fill(0, ["n_before", "n_word"]).select("pair", (F.col("n_word") > 0).cast("long").alias("known"), F.log10(alone).alias("base"), F.log10(follows).alias("full"))
-    times = F.col("times")
-    sums = [F.sum(times), F.sum(times * F.col("known")), F.sum(times * F.col("base")), F.sum(times * F.col("full"))]
-    scored = met.select("_row", "pair", "times").join(each, "pair").groupBy("_row").agg(*[s.alias(n) for s, n in zip(sums, names)])
-    return stored.join(scored, "_row").select(*[c for c in df.columns if c not in names], *names)
+
+def _score_by_slices(df: DataFrame, model: Model, text: str) -> DataFrame:
+    """Each task takes many texts at once and reads the stored model past them, a slice at a time.
+
+    Only the model moves, which is much smaller than the pairs of all texts.
+    """
+    bits, total = model.segment_bits, model.tokens + ADDED * (model.distinct + 1)
+    folder = run_dir(df.sparkSession, "bloom_lm_words")
+
+    def pack(rows: pa.Table) -> pa.Table:
+        keys, n = _summed(rows["key"].to_numpy().view(np.uint64), rows["n"].to_numpy())
+        return pa.table({"segment": rows["segment"][:1], **{c: pa.array([v.tobytes()], pa.binary()) for c, v in (("keys", keys), ("counts", n))}})
+
+    words = model.words.select(F.shiftrightunsigned("key", 64 - bits).alias("segment"), "key", "n")
+    words.groupBy("segment").applyInArrow(pack, "segment long, keys binary, counts binary").write.option("parquet.block.size", SLICE_BYTES).parquet(folder)
+    word_files, pair_files = df.sparkSession.read.parquet(folder).inputFiles(), model.pairs.inputFiles()
+
+    def find_words(held, asked):
+        keys, counts = (np.concatenate([np.frombuffer(held[s][i], t) for s in sorted(held)]) for i, t in enumerate((np.uint64, np.int64)))
+        at = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
+        return np.where(keys[at] == asked, counts[at], 0)
+
+    def find_pairs(held, asked):
+        starts = np.cumsum([0, *(len(held[s][0]) if s in held else 0 for s in range(1 << bits))])
+        return CountFilter(np.frombuffer(b"".join(held[s][0] for s in sorted(held)), np.uint8), starts).counts(asked)
+
+    def prepare():
+        count, count_pairs = (partial(_look_up, files, bits, find=find) for files, find in ((word_files, find_words), (pair_files, find_pairs)))
+        return lambda data, starts: _sums(*_tokens(data, starts), total, count, count_pairs)
+
+    return with_text_columns(df, text, SCORES, prepare, TEXT_AT_ONCE)

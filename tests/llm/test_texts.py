@@ -205,6 +205,13 @@ def test_language_model_keeps_every_pair_when_its_filter_outgrows_memory(documen
     assert result() == in_memory
 
 
+def test_a_model_beyond_memory_scores_texts_where_they_are(documents, monkeypatch):
+    model = bloom_lm.fit(documents)
+    monkeypatch.setattr(bloom_lm, "FILTER_IN_MEMORY", 0)
+    plan = bloom_lm.score(documents, model)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
+
+
 def test_count_filter_gives_counts_back(spark):
     import numpy as np
 
