@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import shutil
+import threading
 import zipfile
 
 import pandas as pd
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskforge.functions.missing import nan_to_null
-from riskforge.sources import landing
+from riskforge.sources import ingest, landing
 from riskforge.sources.csv import NULL_TOKENS, csv_scan, csv_scan_report
 from riskforge.sources.ingest import ACCEPTED_DECLARED, LENDER_FILES, SourceMissing, SourceSpec, ingest_archive, ingest_gzip, ingest_report
 from riskforge.sources.landing import LandingError, assert_landed, manifest, validate_landing
@@ -309,3 +310,14 @@ def test_single_table_scans(spark, tmp_dir):
     assert sorted(r["a"] for r in got.collect()) == [1, 2]
     with pytest.raises(SourceMissing):
         zip_csv_scan(spark, [f"{tmp_dir}/a.zip"], "bureau_balance.csv", f"{tmp_dir}/staging2")
+
+
+def test_tables_of_an_archive_load_side_by_side(spark, tmp_dir, monkeypatch):
+    with zipfile.ZipFile(f"{tmp_dir}/two.zip", "w") as archive:
+        archive.writestr("a.csv", "x,y\n1,2\n")
+        archive.writestr("b.csv", "x\n1\n2\n")
+    # Each load waits until the other has begun too.
+    both, land = threading.Barrier(2, timeout=30), ingest._land
+    monkeypatch.setattr(ingest, "_land", lambda *args: (both.wait(), land(*args))[1])
+    spec = SourceSpec("two", "zip", (f"{tmp_dir}/two.zip",), allow=("a.csv", "b.csv"))
+    assert [tuple(r) for r in ingest_archive(spark, spec, f"{tmp_dir}/lake").collect()] == [("a", "loaded", 1, 2), ("b", "loaded", 2, 1)]
