@@ -10,12 +10,17 @@ and can only raise a count by a level.
 
 The filter has room for every pair of words in the texts.  It is cut into
 segments, which separate tasks fill.  While word counts and filter are small,
-each worker gets them whole; larger ones stay stored, and tasks read them in slices.
+each machine gets them whole, as files that its workers map into memory together;
+larger ones stay stored, and tasks read them in slices.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import atexit
+import shutil
+import tempfile
+import uuid
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from math import ceil, log, log2
@@ -24,7 +29,8 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark import SparkFiles
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,7 +46,9 @@ BITS_PER_ENTRY = 12
 # There are 2**8 segments, and more once each would get this many tokens.
 SEGMENT_BITS = 8
 SEGMENT_TOKENS = 1 << 20
-# Up to this many words and bytes, each worker holds word counts and filter in memory.
+# Texts are counted this many bytes at a time; the counts are added up after that.
+COUNTED_AT_ONCE = 1 << 22
+# Up to this many words and bytes, word counts and filter are held in memory.
 COUNTS_IN_MEMORY = 8_000_000
 FILTER_IN_MEMORY = 1 << 27
 # A larger model is read in slices of this size, once for every so many bytes of text.
@@ -80,14 +88,15 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _counter(keys):
-    """A function from batches of texts to the distinct keys of each in ascending order, and their counts."""
+    """A function from batches of texts to the distinct keys of some texts at a time, in ascending order, and their counts."""
 
     def count(batches):
         for batch in batches:
-            found = np.concatenate([np.zeros(0, np.uint64), *(keys(data, starts) for _, _, data, starts in text_chunks(batch.column(0)))])
-            found.sort()
-            first = np.flatnonzero(np.append(True, found[1:] != found[:-1])[: len(found)])
-            yield found[first], np.diff(np.append(first, len(found)))
+            for row, end, _, _ in text_chunks(batch.column(0), COUNTED_AT_ONCE):
+                found = np.concatenate([keys(data, starts) for _, _, data, starts in text_chunks(batch.column(0).slice(row, end - row))])
+                found.sort()
+                first = np.flatnonzero(np.append(True, found[1:] != found[:-1])[: len(found)])
+                yield found[first], np.diff(np.append(first, len(found)))
 
     return count
 
@@ -257,12 +266,25 @@ def _sums(tokens: np.ndarray, begins: np.ndarray, total: float, count, count_pai
     return [pa.array(v) for v in (np.diff(begins), *sums)]
 
 
+def _share(spark: SparkSession, *arrays: np.ndarray) -> Callable[[], list[np.ndarray]]:
+    """A function that gives tasks these arrays, which all workers of a machine hold in memory together."""
+    folder, names = tempfile.mkdtemp(prefix="bloom_lm-"), [f"{uuid.uuid4().hex}.npy" for _ in arrays]
+    # Executors fetch the files when their first task starts, so they stay until the program ends.
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    for name, array in zip(names, arrays):
+        np.save(f"{folder}/{name}", array)
+        spark.sparkContext.addFile(f"{folder}/{name}")
+    return lambda: [np.asarray(np.load(SparkFiles.get(name), mmap_mode="r")) for name in names]
+
+
 def _score_in_memory(df: DataFrame, model: Model, text: str) -> DataFrame:
     total = model.tokens + ADDED * (model.distinct + 1)
-    shared = df.sparkSession.sparkContext.broadcast((*_gather_words(model), gather(model.pairs, model.segment_bits)))
+    held = gather(model.pairs, model.segment_bits)
+    shared = _share(df.sparkSession, *_gather_words(model), held.bits, held.starts)
 
     def prepare():
-        keys, counts, pairs = shared.value
+        keys, counts, *filter_parts = shared()
+        pairs = CountFilter(*filter_parts)
 
         def count(words):
             at = np.searchsorted(keys, words.view(np.int64))

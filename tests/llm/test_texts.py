@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -212,6 +213,14 @@ def test_a_model_beyond_memory_scores_texts_where_they_are(documents, monkeypatc
     assert "Exchange" not in plan and "Join" not in plan
 
 
+def test_a_large_batch_of_texts_is_counted_in_parts():
+    # Made-up texts of 12 MB in one batch.
+    batch = pa.record_batch({"text": [f"w{i % 3} " * 1000 for i in range(4000)]})
+    found = list(bloom_lm._counter(lambda data, starts: bloom_lm._tokens(data, starts)[0])([batch]))
+    assert max(n.sum() for _, n in found) < 1_500_000
+    assert sum(n.sum() for _, n in found) == 4_004_000 and all(len(keys) == 4 for keys, _ in found)
+
+
 def test_count_filter_gives_counts_back(spark):
     import numpy as np
 
